@@ -22,53 +22,54 @@ LABEL = "y"
 FORECAST = "yhat"
 SPLIT = "split"
 
-# The model's inputs, in the order in which feature tables store them.
-FEATURE_COLUMNS = [
-    "date_block_num",
-    "month",
-    "year",
-    "month_sin",
-    "month_cos",
-    "shop_id",
-    "item_id",
-    "global_mean",
-    "global_sum",
-    "global_pairs",
-    "item_mean",
-    "item_shops",
-    "shop_mean",
-    "shop_items",
-    "log_price_last",
-    "item_log_price_mean",
-    "price_gap_item",
-    "price_missing_last",
-    "cnt_lag_1",
-    "cnt_lag_2",
-    "cnt_lag_3",
-    "cnt_lag_4",
-    "cnt_lag_5",
-    "cnt_lag_6",
-    "cnt_lag_12",
-    "sum_3",
-    "mean_3",
-    "std_3",
-    "max_3",
-    "nz_3",
-    "sum_6",
-    "mean_6",
-    "std_6",
-    "max_6",
-    "nz_6",
-    "rate_6",
-    "mean_nonzero_6",
-    "interval_6",
-    "active_1",
-    "dead_6",
-    "recency",
-    "trend_1_3",
-    "trend_1_12",
-    "ratio_1_12",
-    "sold_cum_lag1",
-    "log_sales_cum_lag1",
-    "never_sold_before",
-]
+# The model's inputs and their types, in the order in which feature tables store them.
+FEATURE_TYPES = {
+    "date_block_num": "int",
+    "month": "int",
+    "year": "int",
+    "month_sin": "double",
+    "month_cos": "double",
+    "shop_id": "bigint",
+    "item_id": "bigint",
+    "global_mean": "double",
+    "global_sum": "double",
+    "global_pairs": "double",
+    "item_mean": "double",
+    "item_shops": "double",
+    "shop_mean": "double",
+    "shop_items": "double",
+    "log_price_last": "double",
+    "item_log_price_mean": "double",
+    "price_gap_item": "double",
+    "price_missing_last": "int",
+    "cnt_lag_1": "double",
+    "cnt_lag_2": "double",
+    "cnt_lag_3": "double",
+    "cnt_lag_4": "double",
+    "cnt_lag_5": "double",
+    "cnt_lag_6": "double",
+    "cnt_lag_12": "double",
+    "sum_3": "double",
+    "mean_3": "double",
+    "std_3": "double",
+    "max_3": "double",
+    "nz_3": "int",
+    "sum_6": "double",
+    "mean_6": "double",
+    "std_6": "double",
+    "max_6": "double",
+    "nz_6": "int",
+    "rate_6": "double",
+    "mean_nonzero_6": "double",
+    "interval_6": "double",
+    "active_1": "int",
+    "dead_6": "int",
+    "recency": "int",
+    "trend_1_3": "double",
+    "trend_1_12": "double",
+    "ratio_1_12": "double",
+    "sold_cum_lag1": "int",
+    "log_sales_cum_lag1": "double",
+    "never_sold_before": "int",
+}
+FEATURE_COLUMNS = list(FEATURE_TYPES)

@@ -20,7 +20,7 @@ from shelfcast.operators.histograms import histogram
 from shelfcast.operators.history import history_at, with_history
 from shelfcast.operators.monthly import block_literal, blocks_in, last_block, monthly_sales
 from shelfcast.operators.panel import Demand, dense_panel
-from shelfcast.operators.quantiles import estimated_quantiles, exact_quantiles_by
+from shelfcast.operators.quantiles import quantiles_by, sketched_quantiles
 from shelfcast.rows import fan_out, summary_rows, totals
 
 Forecasts = Mapping[str, Column | str]
@@ -102,7 +102,7 @@ def decile_calibration(scored: DataFrame, forecasts: Forecasts, bins: int = 10)
     stacked = scored.select(
         LABEL, fan_out({"model": model, FORECAST: as_column(forecast)} for model, forecast in forecasts.items())
     ).dropna()
-    edges = exact_quantiles_by(stacked, FORECAST, [Fraction(k, bins) for k in range(bins + 1)], by="model")
+    edges = quantiles_by(stacked, FORECAST, [Fraction(k, bins) for k in range(bins + 1)], by="model")
     below = (F.when(F.col("model") == model, _edges_below(found.values)) for model, found in edges.items())
     decile = F.greatest(F.coalesce(*below, F.lit(0)) - 1, F.lit(0))
     return stacked.groupBy("model", decile.alias("decile")).agg(*_bin_means())
@@ -111,7 +111,7 @@ def decile_calibration(scored: DataFrame, forecasts: Forecasts, bins: int = 10)
 def estimated_decile_calibration(scored: DataFrame, bins: int = 10, rank_error: float = 0.002) -> DataFrame:
     """Calibration of ``yhat`` with cuts from a one-pass sketch; each bin reports its exact range."""
     usable = scored.select(LABEL, FORECAST).dropna()
-    (cuts,) = totals(usable, estimated_quantiles(FORECAST, [k / bins for k in range(1, bins)], rank_error))
+    (cuts,) = totals(usable, sketched_quantiles(FORECAST, [k / bins for k in range(1, bins)], rank_error))
     filled = usable.groupBy(_edges_below(cuts or []).alias("decile")).agg(
         F.min(FORECAST).alias("yhat_min"), F.max(FORECAST).alias("yhat_max"), *_bin_means()
     )

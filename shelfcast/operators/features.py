@@ -1,57 +1,67 @@
 """The feature matrix.
 
-The steps run in the order that moves the fewest bytes: windows while the panel is still partitioned by pair, then the
-joins with last month's statistics on narrow rows, then the row-wise arithmetic that makes the rows wide.
+The dense panel is the largest table there is, so it is built where it is needed: partitioned by item, with hot items
+sliced by shop. There the windows over each pair and the join with the item's statistics need no shuffle. Shop
+statistics are broadcast while they are small enough and joined in slices beyond that. The arithmetic that makes the
+rows wide comes last, after any sorting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FEATURE_COLUMNS, ITEM, LABEL, SHOP, SPLIT
+from shelfcast.columns import BLOCK, FEATURE_COLUMNS, ITEM, LABEL, PAIR, SHOP, SPLIT
 from shelfcast.concurrency import run_together
 from shelfcast.functions import demand as derived
 from shelfcast.functions.calendar import calendar_features, cyclic_month
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.history import history_at, with_history
 from shelfcast.operators.monthly import block_literal, global_month_stats, item_month_stats, shop_month_stats
-from shelfcast.operators.panel import Demand, dense_panel, time_split
+from shelfcast.operators.panel import Demand, dense_panel, with_labels
 from shelfcast.operators.prices import effective_price_cap
-from shelfcast.operators.skew import HotKeys, find_hot_keys, join_lookup
+from shelfcast.operators.skew import SLICE, find_hot_keys, join_lookup
 from shelfcast.settings import FeatureSettings
 
-_STATS_BY_KEY = {ITEM: item_month_stats, SHOP: shop_month_stats}
+CHAIN_STATS = ["global_mean", "global_sum", "global_pairs"]
+ITEM_STATS = ["item_mean", "item_shops", "item_price_mean"]
+SHOP_STATS = ["shop_mean", "shop_items"]
 
 
-def hot_shops_and_items(pairs: DataFrame, months: int, keys: Sequence[str] = (ITEM, SHOP)) -> dict[str, HotKeys]:
-    """The shops and items that are hot in a panel of ``months`` rows per pair, found without building it."""
-    found = run_together(pairs.sparkSession, (partial(find_hot_keys, pairs, [key], months) for key in keys))
-    return dict(zip(keys, found))
+def _zero_filled(rows: DataFrame, statistics: list[str]) -> DataFrame:
+    return rows.withColumns({name: or_zero(name).cast("double") for name in statistics})
 
 
-def attach_prior_month(rows: DataFrame, monthly: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    """Give each row the previous month's statistics of the chain and of each key in ``hot``; 0 where there are none."""
-    joined = rows.join(F.broadcast(global_month_stats(monthly)), BLOCK, "left")
-    for key, hot_values in hot.items():
-        joined = join_lookup(joined, _STATS_BY_KEY[key](monthly), [BLOCK, key], hot_values)
-    statistics = [name for name in joined.columns if name not in rows.columns]
-    return joined.withColumns({name: or_zero(name).cast("double") for name in statistics})
+def panel_with_item_stats(demand: Demand) -> DataFrame:
+    """The dense panel with its history columns and the item's statistics of the previous month, 0 without any."""
+    hot = find_hot_keys(demand.pairs, [ITEM], weight=demand.n_months)
+    # One entry per month, so the calendar bounds an item's map however many shops sell it.
+    by_month = F.map_from_entries(F.collect_list(F.struct(BLOCK, F.struct(*ITEM_STATS))))
+    items = item_month_stats(demand.monthly).groupBy(ITEM).agg(by_month.alias("by_month"))
+    joined = with_history(dense_panel(demand, grouped_by=hot)).join(hot.copied(items), hot.slice_keys, "left")
+    looked_up = joined.withColumns({name: F.col("by_month")[F.col(BLOCK)][name] for name in ITEM_STATS})
+    return _zero_filled(looked_up.drop("by_month", SLICE), ITEM_STATS)
 
 
-def enriched_panel(demand: Demand, keys: Sequence[str] = (ITEM, SHOP)) -> DataFrame:
-    """The dense panel with its history columns and the previous month's statistics."""
-    hot = hot_shops_and_items(demand.pairs, demand.n_months, keys)
-    return attach_prior_month(with_history(dense_panel(demand)), demand.monthly, hot)
+def _with_chain_and_shop_stats(rows: DataFrame, monthly: DataFrame, pairs: DataFrame, rows_per_pair: int) -> DataFrame:
+    # The chain has one row per month, which is always small enough to broadcast.
+    with_chain = rows.join(F.broadcast(global_month_stats(monthly)), BLOCK, "left")
+    hot = find_hot_keys(pairs, [SHOP], weight=rows_per_pair)
+    return _zero_filled(join_lookup(with_chain, shop_month_stats(monthly), hot, [BLOCK]), CHAIN_STATS + SHOP_STATS)
+
+
+def enriched_panel(demand: Demand) -> DataFrame:
+    """The dense panel with its history columns and the previous month's chain, item and shop statistics."""
+    return _with_chain_and_shop_stats(panel_with_item_stats(demand), demand.monthly, demand.pairs, demand.n_months)
 
 
 def _enriched_forecast_month(demand: Demand) -> DataFrame:
     rows = history_at(demand.pairs, demand.monthly, demand.forecast_block).where(F.col(BLOCK) >= 0)
     last_month = demand.monthly.where(F.col(BLOCK) == block_literal(demand.last_block))
-    return attach_prior_month(rows, last_month, hot_shops_and_items(demand.pairs, 1))
+    with_items = join_lookup(rows, item_month_stats(last_month), find_hot_keys(demand.pairs, [ITEM]), [BLOCK])
+    return _with_chain_and_shop_stats(_zero_filled(with_items, ITEM_STATS), last_month, demand.pairs, 1)
 
 
 def _row_features(demand: Demand, settings: FeatureSettings) -> dict[str, Column]:
@@ -68,12 +78,18 @@ def _row_features(demand: Demand, settings: FeatureSettings) -> dict[str, Column
     }
 
 
-def feature_matrix(demand: Demand, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """All features of every panel row, then its label ``y`` and its ``split``."""
+def feature_matrix(demand: Demand, settings: FeatureSettings = FeatureSettings(), ordered: bool = False) -> DataFrame:
+    """All features of every panel row, then its label ``y`` and its ``split``.
+
+    With ``ordered``, the rows of each split come in the order of shop, item and month, ready to be stored by split.
+    """
     rows, features = run_together(
         demand.pairs.sparkSession, [partial(enriched_panel, demand), partial(_row_features, demand, settings)]
     )
-    return rows.withColumns(features | time_split(demand.last_block)).select(*FEATURE_COLUMNS, LABEL, SPLIT)
+    rows = with_labels(rows, demand.last_block)
+    if ordered:
+        rows = rows.repartitionByRange(*PAIR).sortWithinPartitions(SPLIT, *PAIR, BLOCK)
+    return rows.withColumns(features).select(*FEATURE_COLUMNS, LABEL, SPLIT)
 
 
 def forecast_month_features(demand: Demand, settings: FeatureSettings = FeatureSettings()) -> DataFrame:

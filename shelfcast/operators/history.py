@@ -33,7 +33,7 @@ def _to_date(units: Column, price: Column, over: Callable[[Column], Column]) ->
 
 def with_history(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add the history columns to every row of a dense panel. They share one sort; unused ones are pruned."""
-    series = series_window()
+    series = series_window(panel)
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     lagged = {lag_name(months): F.lag(UNITS, months, 0.0).over(series) for months in lags}
     return panel.withColumns(lagged | _to_date(F.col(UNITS), F.col(PRICE), lambda total: total.over(earlier)))

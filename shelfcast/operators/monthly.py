@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, DAILY_PRICE, DAILY_UNITS, ITEM, PAIR_MONTH, PRICE, SHOP, UNITS
+from shelfcast.columns import BLOCK, DAILY_PRICE, DAILY_UNITS, ITEM, PAIR, PAIR_MONTH, PRICE, SHOP, UNITS
 from shelfcast.functions.numeric import clip_units
 from shelfcast.rows import totals
 
@@ -18,6 +18,14 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy(PAIR_MONTH).agg(clip_units(F.sum(DAILY_UNITS)).alias(UNITS), F.avg(DAILY_PRICE).alias(PRICE))
 
 
+def of_pairs(monthly: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The monthly rows of some distinct pairs.
+
+    This is an inner join because Spark moves a semi join below the roll-up, where it shuffles every daily record.
+    """
+    return monthly.join(pairs, PAIR)
+
+
 def last_block(rows: DataFrame) -> int | None:
     """The latest month in a table, or None if it is empty."""
     return totals(rows, F.max(BLOCK))[0]

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, LABEL, PAIR, PRICE, SPLIT, UNITS
-from shelfcast.functions.forecasts import sold
+from shelfcast.columns import BLOCK, ITEM, LABEL, PAIR, PRICE, SHOP, SPLIT, UNITS
+from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.cleaning import clean_sales, requested_pairs
-from shelfcast.operators.monthly import block_literal, last_block, monthly_sales
+from shelfcast.operators.monthly import block_literal, last_block, monthly_sales, of_pairs
+from shelfcast.operators.skew import SLICE, HotKeys
 from shelfcast.settings import SalesLimits
 from shelfcast.sources.storage import materialize
 
+_OPENING = -1
+
 
 @dataclass(frozen=True)
 class Demand:
@@ -50,59 +53,78 @@ class Demand:
         return Demand(self.monthly.where(F.col(BLOCK) < block), self.pairs, block - 1)
 
 
-def series_window() -> WindowSpec:
-    """One pair's rows in month order. The calendar bounds its size, however popular the pair is."""
-    return Window.partitionBy(PAIR).orderBy(BLOCK)
+def series_window(rows: DataFrame) -> WindowSpec:
+    """One pair's rows in month order. The calendar bounds its size, however popular the pair is.
+
+    A pair lies in one slice, so naming the slice changes nothing but lets Spark see that no shuffle is needed.
+    """
+    return Window.partitionBy([name for name in (ITEM, SLICE, SHOP) if name in rows.columns]).orderBy(BLOCK)
 
 
-def dense_panel(demand: Demand) -> DataFrame:
+def dense_panel(demand: Demand, grouped_by: HotKeys = HotKeys((ITEM, SHOP))) -> DataFrame:
     """Units (0 without records) and mean price (null without records) of every requested pair in every month.
 
-    Only the sparse rows are shuffled. Each then expands, in place, into the months up to the pair's next one, so
-    the panel is born partitioned by pair and windows over it need no further shuffle.
+    Only the sparse rows are shuffled, along with one opening row per requested pair. Each then expands, in place, into
+    the months up to the pair's next one. The panel is thus born partitioned by the slices of ``grouped_by``, and
+    neither windows over a pair nor joins on those slices shuffle it.
     """
     spark = demand.pairs.sparkSession
+    openings = demand.pairs.select(F.lit(_OPENING).alias(BLOCK), *PAIR)
+    observed = demand.monthly.where(F.col(BLOCK) >= 0).select(BLOCK, *PAIR, UNITS, PRICE)
+    sparse = grouped_by.spread(observed.unionByName(openings, allowMissingColumns=True), SHOP)
     # A fixed count keeps adaptive execution from merging partitions that are about to grow many times over.
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    pairs = demand.pairs.repartition(partitions, *PAIR)
-    observed = pairs.hint("merge").join(demand.monthly.where(F.col(BLOCK) >= 0), PAIR, "left")
+    placed = sparse.repartition(partitions, *grouped_by.slice_keys)
 
-    series = series_window()
-    stretches = observed.withColumns(
+    series = series_window(placed)
+    stretches = placed.withColumns(
         {
-            "start": F.when(F.lag(BLOCK).over(series).isNull(), 0).otherwise(F.col(BLOCK)),
+            "is_requested": F.first(BLOCK).over(series) == _OPENING,
+            "start": F.greatest(BLOCK, F.lit(0)),
             "end": F.coalesce(F.lead(BLOCK).over(series) - 1, block_literal(demand.forecast_block)),
         }
-    )
-    months = F.explode(F.when(F.col("start") <= F.col("end"), F.sequence("start", "end")))
-    is_observed = F.col(BLOCK) == F.col("observed_block")
-    return (
-        stretches.withColumnRenamed(BLOCK, "observed_block")
-        .withColumn(BLOCK, months)
-        .select(
-            BLOCK,
-            *PAIR,
-            F.when(is_observed, F.col(UNITS)).otherwise(0.0).alias(UNITS),
-            F.when(is_observed, F.col(PRICE)).alias(PRICE),
-        )
-    )
+    ).where(F.col("is_requested") & (F.col("start") <= F.col("end")))
+    months = stretches.withColumnRenamed(BLOCK, "origin").withColumn(BLOCK, F.explode(F.sequence("start", "end")))
+    is_observed = F.col(BLOCK) == F.col("origin")
+    filled = {UNITS: F.when(is_observed, F.col(UNITS)).otherwise(0.0), PRICE: F.when(is_observed, F.col(PRICE))}
+    return months.withColumns(filled).select(placed.columns)
 
 
-def time_split(last_known: int | None) -> dict[str, Column]:
-    """Label and split of a panel row: the last known month validates, earlier ones train, the next has no label."""
+def time_split(last_known: int | None) -> Column:
+    """A month's role: the last known one validates, earlier ones train, and the next is to be forecast."""
     block, last = F.col(BLOCK), block_literal(last_known)
-    return {
-        LABEL: F.when(block <= last, F.col(UNITS)),
-        SPLIT: F.when(block < last, "train").when(block == last, "valid").otherwise("test"),
-    }
+    return F.when(block < last, "train").when(block == last, "valid").otherwise("test")
+
+
+def with_labels(panel: DataFrame, last_known: int | None) -> DataFrame:
+    """Add each row's ``split`` and its units as the label ``y``, which is unknown in the month to forecast."""
+    split = time_split(last_known)
+    return panel.withColumns({LABEL: F.when(split != "test", F.col(UNITS)), SPLIT: split})
 
 
 def label_balance(demand: Demand) -> DataFrame:
-    """Per month: its split, the rows the sale stage gets, and the rows with a sale, which the units stage gets."""
-    labelled = dense_panel(demand).withColumns(time_split(demand.last_block))
-    return labelled.groupBy(BLOCK, SPLIT).agg(
-        F.count("*").alias("n_rows"),
-        F.sum(sold().cast("long")).alias("n_sold"),
-        F.avg(sold().cast("double")).alias("sold_share"),
-        F.avg(F.when(sold(), F.col(LABEL))).alias("mean_units_sold"),
+    """Per panel month: its split, the rows the sale stage gets, and the rows with a sale, which the units stage gets.
+
+    The panel's zeros are counted, not built.
+    """
+    n_pairs = demand.pairs.count()
+    months = demand.pairs.sparkSession.range(demand.n_months if n_pairs else 0, numPartitions=1)
+    selling = (
+        of_pairs(demand.monthly.where(F.col(UNITS) > 0), demand.pairs)
+        .groupBy(BLOCK)
+        .agg(F.count("*").alias("n_sold"), F.avg(UNITS).alias("mean_units_sold"))
+    )
+    split = time_split(demand.last_block)
+    n_sold = F.when(split != "test", or_zero("n_sold"))
+    return (
+        months.select(F.col("id").cast("int").alias(BLOCK))
+        .join(selling, BLOCK, "left")
+        .select(
+            BLOCK,
+            split.alias(SPLIT),
+            F.lit(n_pairs).cast("long").alias("n_rows"),
+            n_sold.alias("n_sold"),
+            (n_sold / n_pairs).alias("sold_share"),
+            "mean_units_sold",
+        )
     )

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, PAIR, PRICE
+from shelfcast.columns import BLOCK, PRICE
 from shelfcast.functions.numeric import or_zero
-from shelfcast.operators.quantiles import estimated_quantiles, exact_quantiles
+from shelfcast.operators.monthly import of_pairs
+from shelfcast.operators.quantiles import quantiles, sketched_quantiles
 from shelfcast.rows import totals
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.storage import materialize
@@ -27,12 +28,12 @@ class PriceCap:
 
 def price_cap(monthly: DataFrame, pairs: DataFrame, settings: FeatureSettings = FeatureSettings()) -> PriceCap:
     """The ``settings.price_quantile`` of the monthly prices of ``pairs``, exact unless the settings allow a sketch."""
-    prices = monthly.where(F.col(BLOCK) >= 0).join(pairs, PAIR, "left_semi").select(PRICE)
+    prices = of_pairs(monthly.where(F.col(BLOCK) >= 0), pairs).select(PRICE)
     levels = [settings.price_quantile]
     if settings.estimate_price_cap:
-        estimate = F.get(estimated_quantiles(PRICE, levels, RANK_ERROR), 0)
+        estimate = F.get(sketched_quantiles(PRICE, levels, RANK_ERROR), 0)
         return PriceCap(*totals(prices, F.count(PRICE), or_zero(estimate)))
-    exact = exact_quantiles(materialize(prices, "prices"), PRICE, levels)
+    exact = quantiles(materialize(prices, "prices"), PRICE, levels)
     return PriceCap(exact.count, exact.values[0]) if exact else PriceCap(0, 0.0)
 
 

@@ -15,7 +15,7 @@ from shelfcast.operators.cleaning import has_pair, has_pair_month
 from shelfcast.operators.histograms import Series, histogram, histograms
 from shelfcast.operators.monthly import block_literal, last_block
 from shelfcast.operators.panel import series_window
-from shelfcast.operators.quantiles import estimated_quantiles, exact_quantiles_by
+from shelfcast.operators.quantiles import quantiles_by, sketched_quantiles
 from shelfcast.rows import constant_table, summary_rows
 
 CLIPPED_UNITS = "item_cnt_month_clip"
@@ -241,7 +241,7 @@ def _named(percentiles: Column, levels: dict[str, float]) -> list[Column]:
 
 def monthly_percentiles(monthly_raw: DataFrame) -> DataFrame:
     """Per month: exact percentiles of the pairs' unclipped units. ``monthly_raw`` may be read several times."""
-    by_month = exact_quantiles_by(monthly_raw, UNITS, list(MONTHLY_LEVELS.values()), by=BLOCK)
+    by_month = quantiles_by(monthly_raw, UNITS, list(MONTHLY_LEVELS.values()), by=BLOCK)
     schema = f"{BLOCK} int, n_pairs bigint, " + ", ".join(f"{name} double" for name in MONTHLY_LEVELS)
     rows = [(block, quantiles.count, *quantiles.values) for block, quantiles in sorted(by_month.items())]
     return constant_table(monthly_raw.sparkSession, rows, schema)
@@ -249,7 +249,7 @@ def monthly_percentiles(monthly_raw: DataFrame) -> DataFrame:
 
 def estimated_monthly_percentiles(monthly_raw: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """``monthly_percentiles`` from one-pass sketches."""
-    percentiles = estimated_quantiles(UNITS, list(MONTHLY_LEVELS.values()), rank_error)
+    percentiles = sketched_quantiles(UNITS, list(MONTHLY_LEVELS.values()), rank_error)
     return monthly_raw.groupBy(BLOCK).agg(F.count("*").alias("n_pairs"), *_named(percentiles, MONTHLY_LEVELS))
 
 
@@ -257,7 +257,7 @@ def observed_lag_pairs(monthly_raw: DataFrame, cap: float = 5.0) -> DataFrame:
     """Each observed month's units beside those of the pair's previous observed month, skipping any gap between."""
     units = clip(UNITS, 0.0, cap)
     return monthly_raw.select(
-        *PAIR_MONTH, units.alias("units"), F.lag(units).over(series_window()).alias("previous_units")
+        *PAIR_MONTH, units.alias("units"), F.lag(units).over(series_window(monthly_raw)).alias("previous_units")
     ).where(F.col("previous_units").isNotNull())
 
 

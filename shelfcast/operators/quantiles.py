@@ -1,7 +1,7 @@
 """Quantiles of columns of any size.
 
-Spark's exact ``percentile`` gathers every distinct value of a group in one task. ``exact_quantiles`` never moves
-values at all. A first scan counts them in buckets about 1% wide and notes each bucket's extremes, which tells in
+Spark's exact ``percentile`` gathers every distinct value of a group in one task. ``quantiles`` never moves values
+at all. A first scan counts them in buckets about 1% wide and notes each bucket's extremes, which tells in
 which bucket each wanted rank lies. Further scans cut only those buckets 4,096 ways, until every rank falls on a
 bucket's extreme or in a bucket of equal values. A double has 52 bits of precision, so five scans always suffice, and
 data with many ties usually needs one.
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import as_column, finite
 from shelfcast.rows import constant_table
 
-WHOLE_TABLE = 0
-"""The one group of a table that is not grouped."""
+Levels = Sequence[float | Fraction]
+_Rank = tuple[Hashable, int]
 
+_WHOLE_TABLE = 0
 _BUCKETS_PER_DOUBLING = 64
 _CUTS_PER_SCAN = 4096
 
@@ -48,11 +49,11 @@ class _Run:
     low: float
     high: float
 
-    def value_at(self, rank: int) -> float | None:
-        """The value of that rank, if the extremes give it away."""
-        if rank == self.first_rank or self.low == self.high:
+    def value_at(self, rank: int, slack: int) -> float | None:
+        """The value of that rank or of one at most ``slack`` away, if the extremes give it away."""
+        if rank - self.first_rank <= slack or self.low == self.high:
             return self.low
-        return self.high if rank == self.first_rank + self.size - 1 else None
+        return self.high if self.first_rank + self.size - 1 - rank <= slack else None
 
 
 def _bucket(value: Column) -> Column:
@@ -98,21 +99,22 @@ def _cut(values: DataFrame, runs: Sequence[_Run]) -> dict[_Run, list[_Run]]:
     return {run: _as_runs(pieces[number], run.group, run.first_rank) for number, run in enumerate(runs)}
 
 
-def _values_at(values: DataFrame, located: dict[tuple[Hashable, int], _Run]) -> dict[tuple[Hashable, int], float]:
-    """The value at each (group, rank), given the run that holds it."""
-    while undecided := {run for (_, rank), run in located.items() if run.value_at(rank) is None}:
+def _values_at(values: DataFrame, located: dict[_Rank, _Run], slack: dict[Hashable, int]) -> dict[_Rank, float]:
+    """The value at each rank, given the run that holds it and how many ranks each group may be off."""
+    while undecided := {run for (group, rank), run in located.items() if run.value_at(rank, slack[group]) is None}:
         pieces = _cut(values, list(undecided))
         located = {(group, rank): _run_with(pieces.get(run, [run]), rank) for (group, rank), run in located.items()}
-    return {(group, rank): run.value_at(rank) for (group, rank), run in located.items()}
+    return {(group, rank): run.value_at(rank, slack[group]) for (group, rank), run in located.items()}
 
 
-def exact_quantiles_by(
-    data: DataFrame, value: Column | str, levels: Sequence[float | Fraction], by: Column | str
+def quantiles_by(
+    data: DataFrame, value: Column | str, levels: Levels, by: Column | str, rank_error: float = 0.0
 ) -> dict[Hashable, Quantiles]:
     """Quantiles of the finite values in each group: level q lies at position ``q * (count - 1)``, interpolated.
 
     Groups may be of any size but must be few and not null, like months or model names. Positions are computed as
-    fractions, so a position that is a whole number yields exactly the value found there.
+    fractions, so a position that is a whole number yields exactly the value found there. Results are exact unless a
+    ``rank_error``, a share of the group's count, allows the scans to end early.
     """
     values = (
         data.select(as_column(by).alias("group"), finite(as_column(value).cast("double")).alias("value"))
@@ -122,15 +124,13 @@ def exact_quantiles_by(
     runs = {group: _as_runs(cells, group, 0) for group, cells in _measure(values, "group", "bucket").items()}
     counts = {group: sum(run.size for run in group_runs) for group, group_runs in runs.items()}
     positions = {group: [Fraction(str(level)) * (count - 1) for level in levels] for group, count in counts.items()}
-    found = _values_at(
-        values,
-        {
-            (group, rank): _run_with(runs[group], rank)
-            for group in runs
-            for position in positions[group]
-            for rank in (math.floor(position), math.ceil(position))
-        },
-    )
+    located = {
+        (group, rank): _run_with(runs[group], rank)
+        for group in runs
+        for position in positions[group]
+        for rank in (math.floor(position), math.ceil(position))
+    }
+    found = _values_at(values, located, {group: math.floor(count * rank_error) for group, count in counts.items()})
 
     def interpolate(group: Hashable, position: Fraction) -> float:
         below, above = found[group, math.floor(position)], found[group, math.ceil(position)]
@@ -139,11 +139,11 @@ def exact_quantiles_by(
     return {group: Quantiles(counts[group], tuple(interpolate(group, p) for p in positions[group])) for group in runs}
 
 
-def exact_quantiles(data: DataFrame, value: Column | str, levels: Sequence[float | Fraction]) -> Quantiles | None:
-    """Quantiles of a whole column, as in ``exact_quantiles_by``; None if it has no finite value."""
-    return exact_quantiles_by(data, value, levels, F.lit(WHOLE_TABLE)).get(WHOLE_TABLE)
+def quantiles(data: DataFrame, value: Column | str, levels: Levels, rank_error: float = 0.0) -> Quantiles | None:
+    """Quantiles of a whole column, as in ``quantiles_by``; None if it has no finite value."""
+    return quantiles_by(data, value, levels, F.lit(_WHOLE_TABLE), rank_error).get(_WHOLE_TABLE)
 
 
-def estimated_quantiles(value: Column | str, levels: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: one-pass quantiles, each off by less than ``rank_error`` times the count in rank."""
+def sketched_quantiles(value: Column | str, levels: Sequence[float], rank_error: float) -> Column:
+    """Aggregate: quantiles within ``rank_error`` that take exactly one pass, for input that is costly to compute."""
     return F.percentile_approx(value, list(levels), math.ceil(2 / rank_error))

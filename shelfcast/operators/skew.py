@@ -8,10 +8,10 @@ found up front and cut into slices, each of which gets its own copy of the key's
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.rows import constant_table
@@ -22,13 +22,35 @@ DEFAULT_ROWS_PER_SLICE = 500_000
 MAX_HOT_KEYS = 10_000
 """Bounds the list that is broadcast. A key that misses it holds less than 1/10,000 of the rows and is joined whole."""
 
+SLICE = "slice"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of slices for each hot value of ``columns``, by the value's hash."""
+    """The number of slices for each hot value of ``columns``, by the value's hash. Without any, nothing is sliced."""
 
     columns: tuple[str, ...]
-    slices: dict[int, int]
+    slices: dict[int, int] = field(default_factory=dict)
+
+    @property
+    def slice_keys(self) -> list[str]:
+        """The columns that identify a slice."""
+        return [*self.columns, SLICE] if self.slices else list(self.columns)
+
+    def spread(self, rows: DataFrame, *by: Column | str) -> DataFrame:
+        """Put each row into one of its key's slices; rows that agree in ``by`` get the same one."""
+        return self._with_slice(rows, lambda n_slices: F.pmod(F.xxhash64(*by), n_slices))
+
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Put a copy of each row into every one of its key's slices."""
+        return self._with_slice(lookup, lambda n_slices: F.explode(F.sequence(F.lit(0), n_slices - 1)))
+
+    def _with_slice(self, table: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        if not self.slices:
+            return table
+        hot = F.broadcast(constant_table(table.sparkSession, self.slices.items(), "hot_key bigint, n_slices bigint"))
+        sized = table.join(hot, F.xxhash64(*self.columns) == F.col("hot_key"), "left")
+        return sized.select(*table.columns, choose(F.coalesce("n_slices", F.lit(1))).alias(SLICE))
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int = 1) -> HotKeys:
@@ -39,20 +61,9 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int = 1) -> H
     return HotKeys(tuple(columns), {key: math.ceil(size / slice_rows) for key, size in hottest.collect()})
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Left join ``rows`` to ``lookup``. The hot keys affect only the balance of the work, never the result."""
-    if not hot.slices:
-        return rows.join(lookup, list(on), "left")
-
-    slices = constant_table(rows.sparkSession, hot.slices.items(), "_key bigint, _slices bigint")
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(slices), F.xxhash64(*hot.columns) == F.col("_key"), "left")
+def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys, also_on: Sequence[str] = ()) -> DataFrame:
+    """Left join on the columns of ``hot`` and any others. Hot keys affect the balance of the work, never the result.
 
-    n_slices = F.coalesce("_slices", F.lit(1))
-    # The partition id separates exact copies of a row. Unlike a random number, it is the same when a task is retried.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_slices)
-    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
-    sliced = with_slices(rows).select(*rows.columns, own_slice.alias("_slice"))
-    copied = with_slices(lookup).select(*lookup.columns, every_slice.alias("_slice"))
-    return sliced.join(copied, [*on, "_slice"], "left").drop("_slice")
+    A row's slice follows from its values, so rows that may repeat need ``with_row_ids`` to be spread.
+    """
+    return hot.spread(rows, *rows.columns).join(hot.copied(lookup), [*hot.slice_keys, *also_on], "left").drop(SLICE)

@@ -9,8 +9,9 @@ from shelfcast.columns import BLOCK, FORECAST, PAIR, REQUEST_COLUMNS, UNITS
 from shelfcast.functions.forecasts import hurdle_forecast
 from shelfcast.functions.numeric import clip_units, or_zero
 from shelfcast.operators.cleaning import requested_pairs
-from shelfcast.operators.monthly import block_literal, last_block, monthly_sales
+from shelfcast.operators.monthly import block_literal, last_block, monthly_sales, of_pairs
 from shelfcast.operators.skew import find_hot_keys, join_lookup
+from shelfcast.rows import with_row_ids
 
 
 def usable_forecasts(scores: DataFrame) -> DataFrame:
@@ -26,14 +27,13 @@ def latest_forecasts(scores: DataFrame) -> DataFrame:
 def last_month_forecasts(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """The requested pairs' units in the last month of the cleaned sales, as their forecast ``yhat``."""
     last_month = monthly_sales(sales.where(F.col(BLOCK) == block_literal(last_block(sales))))
-    return last_month.join(requested_pairs(requests), PAIR, "left_semi").select(*PAIR, F.col(UNITS).alias(FORECAST))
+    return of_pairs(last_month, requested_pairs(requests)).select(*PAIR, F.col(UNITS).alias(FORECAST))
 
 
 def answer_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per request, however incomplete or repeated, with ``has_score`` and its forecast, 0 without one."""
-    answered = join_lookup(
-        requests.select(REQUEST_COLUMNS), forecasts.select(*PAIR, FORECAST), PAIR, find_hot_keys(requests, PAIR)
-    )
+    hot = find_hot_keys(requests, PAIR)
+    answered = join_lookup(with_row_ids(requests) if hot.slices else requests, forecasts.select(*PAIR, FORECAST), hot)
     return answered.select(
         *REQUEST_COLUMNS, F.col(FORECAST).isNotNull().alias("has_score"), clip_units(or_zero(FORECAST)).alias(UNITS)
     )

@@ -1,12 +1,14 @@
 """A stored table of history features that is patched, not rebuilt, when new and late sales arrive.
 
-A record can only change its own pair's rows from its own month on. So each pair is stale from the earliest month that
-it has new records for, or else from the first month that the table lacks. Only stale rows are compared with the stored
-ones, and only months with a difference are rewritten. Pairs that are no longer requested keep their last rows.
+Only newly arrived records are rolled up; the monthly totals of older ones are kept beside the features. A record can
+change only its own pair's rows, from its own month on. So each pair is stale from the earliest month that it has new
+records for, or else from the first month that the table lacks. Only stale rows are compared with the stored ones, and
+only months with a difference are rewritten. Pairs that are no longer requested keep their last rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, LABEL, PAIR, PAIR_MONTH, UNITS
 from shelfcast.functions.demand import trailing_stats
-from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.cleaning import clean_sales, requested_pairs
 from shelfcast.operators.history import with_history
 from shelfcast.operators.monthly import blocks_in
 from shelfcast.operators.panel import Demand, dense_panel
-from shelfcast.plans.monthly_table import loaded_between
+from shelfcast.plans.monthly_table import MonthlyTable, loaded_between
 from shelfcast.rows import totals
+from shelfcast.settings import SalesLimits
 from shelfcast.sources.storage import materialize
 from shelfcast.sources.versioned import VersionedTable
 
@@ -40,8 +43,9 @@ def history_rows(demand: Demand) -> DataFrame:
 class HistoryTable:
     """One row per requested pair and month, with the month's units and four features of the months before."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, _SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, limits: SalesLimits = SalesLimits()) -> None:
+        self.monthly = MonthlyTable(spark, f"{folder}/monthly", limits)
+        self.table = VersionedTable(spark, f"{folder}/features", _SCHEMA)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -49,29 +53,33 @@ class HistoryTable:
 
     def rebuild(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> None:
         """Store the full panel of the sales that had arrived by ``loaded_through``."""
-        demand = Demand.of(sales.where(loaded_between(None, loaded_through)), requests)
-        self._commit(history_rows(demand), range(demand.n_months), demand, loaded_through)
+        demand = self._demand(sales, requests, loaded_through)
+        self._commit(history_rows(demand), range(demand.n_months), demand)
 
     def refresh(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> DataFrame:
         """Catch up with the sales that had arrived by ``loaded_through``, and return the rows that changed.
 
         ``change_type`` says whether a row is an ``insert`` or an ``update``.
         """
-        arrived = sales.where(loaded_between(None, loaded_through))
-        demand = Demand.of(arrived, requests)
-        changes = materialize(self._changes(demand, arrived), "changes")
+        demand = self._demand(sales, requests, loaded_through)
+        changes = materialize(self._changes(demand, sales), "changes")
         months = blocks_in(changes)
         unchanged = self.table.read(months).join(changes, PAIR_MONTH, "left_anti")
-        self._commit(unchanged.unionByName(changes.drop("change_type")), months, demand, loaded_through)
+        self._commit(unchanged.unionByName(changes.drop("change_type")), months, demand)
         return changes
 
-    def _stale_pairs(self, demand: Demand, arrived: DataFrame) -> DataFrame:
+    def _demand(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> Demand:
+        self.monthly.catch_up(sales, [loaded_through])
+        return Demand(self.monthly.read(), requested_pairs(requests), self.monthly.last_block())
+
+    def _stale_pairs(self, demand: Demand, sales: DataFrame) -> DataFrame:
         """The requested pairs with stale or missing rows, and the month in which those begin."""
         bookmark = self.table.current().bookmark
         seen_through = datetime.fromisoformat(bookmark["loaded_through"]) if bookmark else None
-        news = clean_sales(arrived.where(loaded_between(seen_through, None)))
+        news = clean_sales(sales.where(loaded_between(seen_through, None)), self.monthly.limits)
         first_touched = news.groupBy(PAIR).agg(F.min(BLOCK).alias("first_touched"))
-        stored = self.table.read([0]).select(*PAIR, F.lit(bookmark.get("n_months", 0)).alias("first_missing"))
+        n_stored = bookmark.get("n_months", 0)
+        stored = self.table.read([n_stored - 1]).select(*PAIR, F.lit(n_stored).alias("first_missing"))
         stale_from = F.least("first_touched", F.coalesce("first_missing", F.lit(0)))
         return (
             demand.pairs.join(first_touched, PAIR, "left")
@@ -80,8 +88,8 @@ class HistoryTable:
             .where(F.col("stale_from") < demand.n_months)
         )
 
-    def _changes(self, demand: Demand, arrived: DataFrame) -> DataFrame:
-        stale = materialize(self._stale_pairs(demand, arrived), "stale-pairs")
+    def _changes(self, demand: Demand, sales: DataFrame) -> DataFrame:
+        stale = materialize(self._stale_pairs(demand, sales), "stale-pairs")
         (earliest,) = totals(stale, F.coalesce(F.min("stale_from"), F.lit(demand.n_months)))
         series = history_rows(Demand(demand.monthly, stale.select(PAIR), demand.last_block))
         fresh = series.join(stale, PAIR).where(F.col(BLOCK) >= F.col("stale_from"))
@@ -90,6 +98,6 @@ class HistoryTable:
         compared = fresh.join(stored, PAIR_MONTH, "left").select(*PAIR_MONTH, change_type.alias("change_type"), *VALUES)
         return compared.where(F.col("change_type").isNotNull())
 
-    def _commit(self, rows: DataFrame, months: range | list[int], demand: Demand, loaded_through: datetime) -> None:
-        bookmark = {"loaded_through": loaded_through.isoformat(), "n_months": demand.n_months}
+    def _commit(self, rows: DataFrame, months: Collection[int], demand: Demand) -> None:
+        bookmark = {"loaded_through": self.monthly.loaded_through().isoformat(), "n_months": demand.n_months}
         self.table.replace_months(self.table.next_version(), rows, months, bookmark)

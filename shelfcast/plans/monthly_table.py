@@ -86,6 +86,10 @@ class MonthlyTable:
         stored = self.table.current().bookmark.get("loaded_through")
         return stored and datetime.fromisoformat(stored)
 
+    def last_block(self) -> int | None:
+        """The latest month in the table, found without reading it."""
+        return max(map(int, self.table.current().parts), default=None)
+
     def last_changed_months(self) -> list[int]:
         """The months that the newest delivery touched."""
         return self.table.current().bookmark.get("months", [])

@@ -18,7 +18,7 @@ from shelfcast.models.hurdle import hurdle_predict
 from shelfcast.operators import evaluation, profiling, stock
 from shelfcast.operators.histograms import winsorized_histogram
 from shelfcast.operators.monthly import last_block
-from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.operators.quantiles import quantiles
 from shelfcast.plans.forecasting import train_baseline
 from shelfcast.rows import constant_table
 from shelfcast.settings import ModelSettings, StockSettings
@@ -80,7 +80,7 @@ def _headline(report: Report, sales: DataFrame) -> DataFrame:
     def size_of(name: str) -> DataFrame:
         return report["null_profile"].where(F.col("table_name") == name).agg(F.max("n_rows").alias("n_rows"))
 
-    prices = exact_quantiles(sales, DAILY_PRICE, [0.99])
+    prices = quantiles(sales, DAILY_PRICE, [0.99])
     parts = [
         pick(size_of("sales"), sales_rows="n_rows"),
         pick(size_of("requests"), request_rows="n_rows"),

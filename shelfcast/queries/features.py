@@ -6,7 +6,7 @@ from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfcast.columns import FEATURE_COLUMNS, ITEM, PAIR_MONTH
+from shelfcast.columns import FEATURE_COLUMNS, PAIR_MONTH
 from shelfcast.functions import demand as derived
 from shelfcast.functions.calendar import calendar_features, cyclic_month
 from shelfcast.operators import features, panel, prices
@@ -21,11 +21,7 @@ from shelfcast.sources import tables
 from shelfcast.sources.feature_tables import MANIFEST_SCHEMA, FeatureTables, Manifest
 from shelfcast.sources.storage import scratch_folder
 
-PRIOR_MONTH_COLUMNS = [
-    *("global_mean", "global_sum", "global_pairs"),
-    *("item_mean", "item_shops", "item_price_mean"),
-    *("shop_mean", "shop_items"),
-]
+PRIOR_MONTH_COLUMNS = features.CHAIN_STATS + features.ITEM_STATS + features.SHOP_STATS
 PRICE_COLUMNS = ["log_price_last", "item_log_price_mean", "price_gap_item", "price_missing_last"]
 LAG_TREND_COLUMNS = [*map(derived.lag_name, LAGS), "trend_1_3", "trend_1_12", "ratio_1_12"]
 TRAILING_COLUMNS = ["sum_3", "mean_3", "std_3", "max_3", "sum_6", "mean_6", "std_6", "max_6"]
@@ -158,7 +154,7 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row's last known log price, and its gap to the item's price level across shops."""
     demand = panel.Demand.stored(*_inputs(spark, data_dir))
     added = derived.price_features(prices.price_cap(demand.monthly, demand.pairs).price_cap)
-    return features.enriched_panel(demand, keys=[ITEM]).withColumns(added).select(*PAIR_MONTH, *PRICE_COLUMNS)
+    return features.panel_with_item_stats(demand).withColumns(added).select(*PAIR_MONTH, *PRICE_COLUMNS)
 
 
 PRICE_FEATURES_SQL = _family_sql(PRICE_COLUMNS)

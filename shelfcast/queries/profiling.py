@@ -83,7 +83,7 @@ PRICE_HISTOGRAM_SQL = f"WITH {OBSERVED_TABLES} {histogram_sql('SELECT item_price
 
 def winsorized_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price distribution after lowering prices to their exact 99th percentile."""
-    return histograms.winsorized_histogram(tables.daily_sales(spark, data_dir), DAILY_PRICE)
+    return histograms.winsorized_histogram(tables.daily_sales(spark, data_dir), DAILY_PRICE).drop("cap")
 
 
 WINSORIZED_PRICE_HISTOGRAM_SQL = f"""
@@ -95,8 +95,8 @@ capped AS (
 
 
 def approx_winsorized_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price distribution after lowering prices to an estimate of their 99th percentile."""
-    return histograms.estimated_winsorized_histogram(tables.daily_sales(spark, data_dir), DAILY_PRICE)
+    """The price distribution after lowering prices to their 99th percentile, estimated to 0.1% in rank."""
+    return histograms.winsorized_histogram(tables.daily_sales(spark, data_dir), DAILY_PRICE, rank_error=0.001)
 
 
 def daily_units_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers for results with a fixed, small set of rows."""
+"""General helpers that make, multiply, summarise and number rows."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+ROW_ID = "row_id"
+
 RowSpec = Mapping[str, Any]
 """Column names with an expression or a constant each."""
 
@@ -42,3 +44,12 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that tells exact copies of a row apart.
+
+    Sorting first makes a retried task give the same ids, whatever order its input arrives in. Random numbers would
+    send a row elsewhere on a retry, and it could be lost or doubled.
+    """
+    return rows.sortWithinPartitions(rows.columns).withColumn(ROW_ID, F.monotonically_increasing_id())

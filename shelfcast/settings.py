@@ -40,7 +40,8 @@ class BoostingSettings:
     """How one boosted-tree model is grown.
 
     Boosting ends after ``max_rounds`` trees, or once ``patience`` trees in a row have not lowered the
-    validation loss. Trees are grown level by level, as deep as ``leaves`` allows.
+    validation loss. Trees are grown level by level, as deep as ``leaves`` allows. MLlib has no penalty on
+    leaf values, so a generous ``min_leaf_rows`` is what keeps them from chasing noise.
     """
 
     rate: float = 0.03
@@ -49,7 +50,7 @@ class BoostingSettings:
     patience: int = 200
     seed: int = 42
     feature_share: float = 0.8
-    min_leaf_rows: int = 20
+    min_leaf_rows: int = 200
     bins: int = 64
 
     def __post_init__(self) -> None:

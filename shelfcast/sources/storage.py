@@ -95,7 +95,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path``, in place of any older one, and return the stored table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -1,0 +1,90 @@
+"""The Spark session and the data folders that tests run on."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.support import folders
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    """One local session for all tests, with room for the code that thousands of small queries generate."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for the length of one test."""
+    originals = {}
+
+    def change(key: str, value: object) -> None:
+        originals.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """The smallest sample data."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """Sample data with enough pairs to judge models and estimates."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables full of awkward values."""
+    return folders.write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def single_month_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables with one row each."""
+    return folders.write_single_month_folder(tmp_path_factory.mktemp("single"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables without rows."""
+    return folders.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Sales with a signal that any working model finds."""
+    sales, requests = folders.planted_demand()
+    return folders.write_folder(tmp_path_factory.mktemp("planted"), daily_sales=sales, forecast_requests=requests)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir", "single_month_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each kind of data folder in turn."""
+    return request.getfixturevalue(request.param)
