@@ -1,4 +1,4 @@
-"""Lets ``python -m shelfcast`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m shelfcast`` start the command line."""
 
 from shelfcast.cli import main
 

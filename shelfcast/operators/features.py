@@ -24,6 +24,7 @@ from shelfcast.operators.panel import Demand, dense_panel, with_labels
 from shelfcast.operators.prices import effective_price_cap
 from shelfcast.operators.skew import SLICE, find_hot_keys, join_lookup
 from shelfcast.settings import FeatureSettings
+from shelfcast.sources.storage import materialize
 
 CHAIN_STATS = ["global_mean", "global_sum", "global_pairs"]
 ITEM_STATS = ["item_mean", "item_shops", "item_price_mean"]
@@ -48,8 +49,10 @@ def panel_with_item_stats(demand: Demand) -> DataFrame:
 def _with_chain_and_shop_stats(rows: DataFrame, monthly: DataFrame, pairs: DataFrame, rows_per_pair: int) -> DataFrame:
     # The chain has one row per month, which is always small enough to broadcast.
     with_chain = rows.join(F.broadcast(global_month_stats(monthly)), BLOCK, "left")
+    # Stored, the shops' size is known in time to spare the rows a shuffle whenever it allows a broadcast.
+    shops = materialize(shop_month_stats(monthly), "shop-stats")
     hot = find_hot_keys(pairs, [SHOP], weight=rows_per_pair)
-    return _zero_filled(join_lookup(with_chain, shop_month_stats(monthly), hot, [BLOCK]), CHAIN_STATS + SHOP_STATS)
+    return _zero_filled(join_lookup(with_chain, shops, hot, [BLOCK]), CHAIN_STATS + SHOP_STATS)
 
 
 def enriched_panel(demand: Demand) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,10 +54,7 @@ def null_profile(table: DataFrame) -> DataFrame:
 def null_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """The null profiles of several tables, listed by table with the emptiest column first."""
     profiles = [null_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
-    listing = profiles[0]
-    for profile in profiles[1:]:
-        listing = listing.unionByName(profile)
-    return listing.orderBy("table_name", F.desc("null_pct"), "column_name")
+    return reduce(DataFrame.unionByName, profiles).orderBy("table_name", F.desc("null_pct"), "column_name")
 
 
 def numeric_ranges(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -230,9 +228,7 @@ def intermittency_percentiles(monthly_raw: DataFrame) -> DataFrame:
     Spark's ``percentile`` keeps one counter per distinct value, and here the calendar bounds those.
     """
     percentiles = F.percentile("months_sold", list(INTERMITTENCY_LEVELS.values()))
-    return months_with_sales(monthly_raw).agg(
-        F.count("*").alias("n_pairs"), *_named(percentiles, INTERMITTENCY_LEVELS)
-    )
+    return months_with_sales(monthly_raw).agg(F.count("*").alias("n_pairs"), *_named(percentiles, INTERMITTENCY_LEVELS))
 
 
 def _named(percentiles: Column, levels: dict[str, float]) -> list[Column]:

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import PAIR
 from shelfcast.rows import constant_table
 
 ROWS_PER_SLICE_SETTING = "spark.shelfcast.join.rowsPerSlice"
@@ -37,7 +38,7 @@ class HotKeys:
         """The columns that identify a slice."""
         return [*self.columns, SLICE] if self.slices else list(self.columns)
 
-    def spread(self, rows: DataFrame, *by: Column | str) -> DataFrame:
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
         """Put each row into one of its key's slices; rows that agree in ``by`` get the same one."""
         return self._with_slice(rows, lambda n_slices: F.pmod(F.xxhash64(*by), n_slices))
 
@@ -61,9 +62,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int = 1) -> H
     return HotKeys(tuple(columns), {key: math.ceil(size / slice_rows) for key, size in hottest.collect()})
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys, also_on: Sequence[str] = ()) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, hot: HotKeys, also_on: Sequence[str] = (), spread_by: Sequence[str] = PAIR
+) -> DataFrame:
     """Left join on the columns of ``hot`` and any others. Hot keys affect the balance of the work, never the result.
 
-    A row's slice follows from its values, so rows that may repeat need ``with_row_ids`` to be spread.
+    ``spread_by`` must tell a hot key's rows apart and must not change when a task is retried: ids, not float sums.
     """
-    return hot.spread(rows, *rows.columns).join(hot.copied(lookup), [*hot.slice_keys, *also_on], "left").drop(SLICE)
+    return hot.spread(rows, *spread_by).join(hot.copied(lookup), [*hot.slice_keys, *also_on], "left").drop(SLICE)

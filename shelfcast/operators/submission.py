@@ -11,7 +11,7 @@ from shelfcast.functions.numeric import clip_units, or_zero
 from shelfcast.operators.cleaning import requested_pairs
 from shelfcast.operators.monthly import block_literal, last_block, monthly_sales, of_pairs
 from shelfcast.operators.skew import find_hot_keys, join_lookup
-from shelfcast.rows import with_row_ids
+from shelfcast.rows import ROW_ID, with_row_ids
 
 
 def usable_forecasts(scores: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def last_month_forecasts(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per request, however incomplete or repeated, with ``has_score`` and its forecast, 0 without one."""
     hot = find_hot_keys(requests, PAIR)
-    answered = join_lookup(with_row_ids(requests) if hot.slices else requests, forecasts.select(*PAIR, FORECAST), hot)
+    numbered = with_row_ids(requests) if hot.slices else requests
+    answered = join_lookup(numbered, forecasts.select(*PAIR, FORECAST), hot, spread_by=[ROW_ID])
     return answered.select(
         *REQUEST_COLUMNS, F.col(FORECAST).isNotNull().alias("has_score"), clip_units(or_zero(FORECAST)).alias(UNITS)
     )

@@ -9,6 +9,7 @@ from shelfcast.functions.forecasts import hurdle_forecast, naive_forecast
 from shelfcast.functions.numeric import clip_units
 from shelfcast.operators import evaluation
 from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.intermittent import SMOOTHING_METHODS, smoothing_forecasts
 from shelfcast.operators.panel import Demand
 from shelfcast.operators.submission import usable_forecasts
 from shelfcast.queries.features import feature_tables_sql
@@ -178,3 +179,11 @@ tried AS (
     ON lag_1, lag_12, mean_3, mean_6 INTO NAME method VALUE yhat)
 SELECT date_block_num, method, count(*) AS n, sqrt(avg((y - yhat) ** 2)) AS rmse, avg(y - yhat) AS bias
 FROM tried GROUP BY ALL"""
+
+
+def smoothing_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last month's errors of exponential smoothing and the Croston family, over all requested pairs."""
+    demand = Demand.of(tables.daily_sales(spark, data_dir), tables.forecast_requests(spark, data_dir))
+    forecasts = smoothing_forecasts(demand.pairs, demand.monthly, demand.last_block)
+    scored = evaluation.with_actuals(forecasts, _kept_sales(spark, data_dir), demand.last_block)
+    return evaluation.forecast_accuracy(scored, {method: method for method in SMOOTHING_METHODS})

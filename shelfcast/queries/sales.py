@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LOADED_AT
-from shelfcast.operators import monthly
+from shelfcast.operators import intermittent, monthly
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.plans.feature_refresh import HistoryTable
 from shelfcast.plans.ingest import audit_sales_load, store_clean_sales
@@ -95,6 +95,22 @@ SELECT date_block_num + 1 AS date_block_num, shop_id, avg(y) AS shop_mean, count
 FROM monthly GROUP BY 1, 2"""
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pair's demand is smooth, erratic, intermittent or lumpy, which says how hard it is to forecast."""
+    kept = clean_sales(tables.daily_sales(spark, data_dir))
+    return intermittent.demand_patterns(monthly.monthly_sales(kept), monthly.last_block(kept))
+
+
+DEMAND_PATTERNS_SQL = f"""
+WITH {monthly_tables()},
+selling AS (SELECT *, (SELECT last_block FROM horizon) - date_block_num AS age FROM monthly WHERE y > 0)
+SELECT shop_id, item_id, count(*) AS months_sold, (max(age) + 1) / count(*) AS mean_interval,
+    var_pop(y) / avg(y) ** 2 AS size_cv2,
+    ['smooth', 'erratic', 'intermittent', 'lumpy'][
+        1 + (round(size_cv2, 12) >= 0.49)::INT + 2 * (mean_interval >= 1.32)::INT] AS pattern
+FROM selling GROUP BY 1, 2"""
+
+
 def monthly_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly demand table, built up from empty by merging the sales in the order of their arrival."""
     sales = tables.daily_sales(spark, data_dir)

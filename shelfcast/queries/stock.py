@@ -124,6 +124,26 @@ SELECT policy, planned_pct, z, sum(order_qty) AS order_units, sum(sales) / (sum(
 FROM all_outcomes GROUP BY ALL"""
 
 
+def banded_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sizing the safety stock per band of forecast demand gains over one size for all pairs."""
+    return stock.banded_safety_stock(_scored(spark, data_dir))
+
+
+BANDED_SAFETY_STOCK_SQL = f"""
+WITH {SCORED_TABLES},
+banded AS (
+    SELECT *, list_max(list_filter({list(stock.FORECAST_BANDS)}, lambda low: low <= yhat))::DOUBLE AS band
+    FROM scored WHERE yhat IS NOT NULL),
+sized AS (
+    SELECT *, 'pooled' AS sizing, stddev_pop(y - yhat) OVER () AS sigma FROM banded
+    UNION ALL SELECT *, 'banded', stddev_pop(y - yhat) OVER (PARTITION BY band) FROM banded),
+stocked AS (SELECT *, greatest(on_hand, least(yhat + 1.6449 * sigma, 20)) AS available FROM sized)
+SELECT band, sizing, any_value(sigma) AS sigma, sum(available - on_hand) AS order_units,
+    sum(least(available, y)) / (sum(y) + 1e-9) AS fill_rate, avg((available >= y)::INT) AS service_level,
+    sum(greatest(available - y, 4 * (y - available))) AS total_cost
+FROM stocked GROUP BY ALL"""
+
+
 def safety_factor_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest safety factor that would have met each fill-rate goal in the last month."""
     return safety_stock.safety_factor_search(_scored(spark, data_dir))

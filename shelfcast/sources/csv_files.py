@@ -79,7 +79,8 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
         .agg(F.min("line_id").alias("first_id"), F.count("*").alias("n_lines"))
         .select(*split, (or_zero(F.sum("n_lines").over(earlier_splits)) + 1 - F.col("first_id")).alias("shift"))
     )
-    return lines.join(shifts, split).select(FILE_ID, (F.col("line_id") + F.col("shift")).alias(LINE_NO), LINE_TEXT)
+    shifted = lines.join(materialize(shifts, "csv-splits"), split)
+    return shifted.select(FILE_ID, (F.col("line_id") + F.col("shift")).alias(LINE_NO), LINE_TEXT)
 
 
 def _header_names() -> Column:

@@ -93,14 +93,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but the part files of an earlier write, so that a mistyped path destroys nothing."""
+    files, location = _locate(spark, path)
+    n_written = count_files(spark, f"{path}/{{part-*,_*,.*.crc,*=*}}")
+    if files.isFile(location) or count_files(spark, f"{path}/*") > n_written:
+        raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path``, in place of any older one, and return the stored table."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once for several readers.
+    """Compute ``rows`` once, for several readers or so that the planner knows their true size.
 
     A scratch table outlives lost executors, needs no unpersisting, and lets each reader prune columns.
     """

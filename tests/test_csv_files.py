@@ -44,7 +44,7 @@ def test_files_of_another_kind_are_refused(spark, tmp_path):
 
 
 def test_compressed_files_with_a_byte_order_mark_and_windows_line_ends(spark, tmp_path):
-    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"﻿{REQUESTS_HEADER}\r\n1,2,3\r\n4,5,6".encode()))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f"\ufeff{REQUESTS_HEADER}\r\n1,2,3\r\n4,5,6".encode()))
     assert tuples(read_requests(spark, str(tmp_path))) == [(1, 2, 3), (4, 5, 6)]
 
 

@@ -92,7 +92,7 @@ def assert_agrees_with_bisection(result, rows):
 
 @pytest.mark.parametrize(
     "rows",
-    [ROWS, [(9.0, 1.0, 0.0), (11.0, 0.0, 9.0)], [(5.0, 5.5, 0.0), (0.0, 3.0, 1.0)], [(20.0, 0.0, 0.0), (0.0, 0.0, 0.0)]],
+    [ROWS, [(9, 1, 0), (11, 0, 9)], [(5, 5.5, 0), (0, 3, 1)], [(20, 0, 0), (0, 0, 0)]],
     ids=["mixed", "goal met where sales level off", "no safety stock needed", "worst forecast"],
 )
 def test_safety_factor_search(spark, rows):

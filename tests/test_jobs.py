@@ -17,6 +17,7 @@ from shelfcast.rows import constant_table
 from shelfcast.settings import QUICK_MODELS
 from shelfcast.sources import tables
 from shelfcast.sources.forecast_csv import read_forecast_csv, write_forecast_csv
+from shelfcast.sources.storage import replace_table
 from shelfcast.streaming.demand import MonthlySalesStream
 from tests.support.folders import REQUESTS_HEADER, SALES_HEADER, planted_demand, sale, write_lines, write_table
 from tests.support.frames import tuples
@@ -74,6 +75,16 @@ def test_the_forecast_csv_is_headed_ordered_and_replaced(spark, tmp_path, config
     assert set(tuples(read_forecast_csv(spark, str(tmp_path)))) == set(rows)
 
 
+@pytest.mark.parametrize("write", [replace_table, write_forecast_csv])
+def test_files_that_no_job_wrote_are_never_overwritten(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistyped in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(constant_table(spark, [], "id bigint, item_cnt_month double"), str(mistyped))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_run_redoes_exactly_the_stages_that_are_unfinished_or_stale(spark, raw, tmp_path, monkeypatch):
     run = MonthlyRun(spark, *raw, str(tmp_path / "run"), models=TINY)
 

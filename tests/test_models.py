@@ -45,7 +45,8 @@ def test_default_budgets():
 
 
 @pytest.mark.parametrize(
-    "losses, stop, best", [([3, 2, 1], None, 3), ([3, 1, 1, 2, 0], 4, 2), ([3, 1, 2, 0.5, 1], None, 4), ([1, 2, 3], 3, 1)]
+    "losses, stop, best",
+    [([3, 2, 1], None, 3), ([3, 1, 1, 2, 0], 4, 2), ([3, 1, 2, 0.5, 1], None, 4), ([1, 2, 3], 3, 1)],
 )
 def test_patience_counts_from_the_last_new_minimum(losses, stop, best):
     assert stopping_round(losses, patience=2) == stop

@@ -9,7 +9,8 @@ from shelfcast.functions.numeric import clip, finite
 from shelfcast.functions.parsing import parse_key, parse_number, parse_sale_date
 from tests.support.frames import column, values_frame
 
-JUNK = [None, "", " ", "n/a", "NaN", "Infinity", "3d", "2f", "0x10", "１２", "12,50", "1.2.3", "-", ".", "\t1", "1\n", "1e"]
+NEAR_MISSES = ["NaN", "Infinity", "3d", "2f", "0x10", "１２", "12,50", "1.2.3", "\t1", "1\n", "1e"]
+JUNK = dict.fromkeys([None, "", " ", "n/a", "-", ".", *NEAR_MISSES])
 
 
 def converted(spark, convert, texts):
@@ -22,7 +23,7 @@ def either_cast_mode(request, configure):
 
 
 def test_numbers(spark):
-    expected = {"0012": 12.0, " +1.5e0 ": 1.5, "-.5": -0.5, "4.": 4.0, "1E-2": 0.01, "1e999": None} | dict.fromkeys(JUNK)
+    expected = {"0012": 12.0, " +1.5e0 ": 1.5, "-.5": -0.5, "4.": 4.0, "1E-2": 0.01, "1e999": None} | JUNK
     assert converted(spark, parse_number, list(expected)) == expected
 
 
@@ -45,7 +46,7 @@ def test_keys_are_truncated_and_keep_all_64_bits(spark):
         "-9223372036854775808.9": -(2**63),
         "9223372036854775808": None,
         "9.3e18": None,
-    } | dict.fromkeys(JUNK)
+    } | JUNK
     assert converted(spark, parse_key, list(expected)) == expected
 
 

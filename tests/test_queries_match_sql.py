@@ -12,6 +12,7 @@ STATEMENTS = {
     sales.global_month_stats: sales.GLOBAL_MONTH_STATS_SQL,
     sales.item_month_stats: sales.ITEM_MONTH_STATS_SQL,
     sales.shop_month_stats: sales.SHOP_MONTH_STATS_SQL,
+    sales.demand_patterns: sales.DEMAND_PATTERNS_SQL,
     sales.monthly_sales_upsert: sales.MONTHLY_TOTALS_SQL,
     sales.late_sales_feature_refresh: sales.CHANGED_HISTORY_ROWS_SQL,
     features.dense_panel: features.DENSE_PANEL_SQL,
@@ -63,6 +64,7 @@ STATEMENTS = {
     stock.stock_distributions: stock.STOCK_DISTRIBUTIONS_SQL,
     stock.stockout_cost_sensitivity: stock.STOCKOUT_COST_SENSITIVITY_SQL,
     stock.service_level_sweep: stock.SERVICE_LEVEL_SWEEP_SQL,
+    stock.banded_safety_stock: stock.BANDED_SAFETY_STOCK_SQL,
 }
 
 
