@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, DAILY_UNITS, FORECAST, LABEL, PAIR, PAIR_MONTH, SHOP, UNITS
@@ -109,14 +109,15 @@ def decile_calibration(scored: DataFrame, forecasts: Forecasts, bins: int = 10)
 
 
 def estimated_decile_calibration(scored: DataFrame, bins: int = 10, rank_error: float = 0.002) -> DataFrame:
-    """Calibration of ``yhat`` with cuts from a one-pass sketch; each bin reports its exact range."""
+    """Calibration of ``yhat`` with cuts from a one-pass sketch; each bin reports its exact range.
+
+    Every cut is one of the forecasts and closes its own bin, so the bins are numbered without gaps.
+    """
     usable = scored.select(LABEL, FORECAST).dropna()
     (cuts,) = totals(usable, sketched_quantiles(FORECAST, [k / bins for k in range(1, bins)], rank_error))
-    filled = usable.groupBy(_edges_below(cuts or []).alias("decile")).agg(
+    return usable.groupBy(_edges_below(cuts or []).alias("decile")).agg(
         F.min(FORECAST).alias("yhat_min"), F.max(FORECAST).alias("yhat_max"), *_bin_means()
     )
-    # At most ``bins`` rows reach this window.
-    return filled.withColumn("decile", F.row_number().over(Window.orderBy("decile")) - 1)
 
 
 def tail_report(scored: DataFrame, forecasts: Forecasts, thresholds: Sequence[int] = TAIL_THRESHOLDS) -> DataFrame:

@@ -35,24 +35,30 @@ def _zero_filled(rows: DataFrame, statistics: list[str]) -> DataFrame:
     return rows.withColumns({name: or_zero(name).cast("double") for name in statistics})
 
 
+def _by_month(statistics: list[str]) -> Column:
+    """Aggregate: a map with one entry per month, so that the calendar bounds its size."""
+    return F.map_from_entries(F.collect_list(F.struct(BLOCK, F.struct(*statistics))))
+
+
+def _looked_up(rows: DataFrame, by_month: Column, statistics: list[str]) -> DataFrame:
+    found = rows.withColumn("found", by_month[F.col(BLOCK)]).select(*rows.columns, "found.*")
+    return _zero_filled(found, statistics)
+
+
 def panel_with_item_stats(demand: Demand) -> DataFrame:
     """The dense panel with its history columns and the item's statistics of the previous month, 0 without any."""
     hot = find_hot_keys(demand.pairs, [ITEM], weight=demand.n_months)
-    # One entry per month, so the calendar bounds an item's map however many shops sell it.
-    by_month = F.map_from_entries(F.collect_list(F.struct(BLOCK, F.struct(*ITEM_STATS))))
-    items = item_month_stats(demand.monthly).groupBy(ITEM).agg(by_month.alias("by_month"))
+    items = item_month_stats(demand.monthly).groupBy(ITEM).agg(_by_month(ITEM_STATS).alias("by_month"))
     joined = with_history(dense_panel(demand, grouped_by=hot)).join(hot.copied(items), hot.slice_keys, "left")
-    looked_up = joined.withColumns({name: F.col("by_month")[F.col(BLOCK)][name] for name in ITEM_STATS})
-    return _zero_filled(looked_up.drop("by_month", SLICE), ITEM_STATS)
+    return _looked_up(joined, F.col("by_month"), ITEM_STATS).drop("by_month", SLICE)
 
 
 def _with_chain_and_shop_stats(rows: DataFrame, monthly: DataFrame, pairs: DataFrame, rows_per_pair: int) -> DataFrame:
-    # The chain has one row per month, which is always small enough to broadcast.
-    with_chain = rows.join(F.broadcast(global_month_stats(monthly)), BLOCK, "left")
+    chain = global_month_stats(monthly).agg(_by_month(CHAIN_STATS)).scalar()
     # Stored, the shops' size is known in time to spare the rows a shuffle whenever it allows a broadcast.
     shops = materialize(shop_month_stats(monthly), "shop-stats")
-    hot = find_hot_keys(pairs, [SHOP], weight=rows_per_pair)
-    return _zero_filled(join_lookup(with_chain, shops, hot, [BLOCK]), CHAIN_STATS + SHOP_STATS)
+    joined = join_lookup(rows, shops, find_hot_keys(pairs, [SHOP], weight=rows_per_pair), [BLOCK])
+    return _looked_up(_zero_filled(joined, SHOP_STATS), chain, CHAIN_STATS)
 
 
 def enriched_panel(demand: Demand) -> DataFrame:
@@ -95,6 +101,12 @@ def feature_matrix(demand: Demand, settings: FeatureSettings = FeatureSettings()
     return rows.withColumns(features).select(*FEATURE_COLUMNS, LABEL, SPLIT)
 
 
+def split_features(demand: Demand, settings: FeatureSettings = FeatureSettings()) -> tuple[DataFrame, ...]:
+    """The matrix's training, validation and forecast rows, computed once for a model that need not be kept."""
+    matrix = materialize(feature_matrix(demand, settings), "features", partition_by=SPLIT)
+    return tuple(matrix.where(F.col(SPLIT) == split) for split in ("train", "valid", "test"))
+
+
 def forecast_month_features(demand: Demand, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """The matrix's rows for the month to forecast, at the cost of one row per pair."""
     rows, features = run_together(

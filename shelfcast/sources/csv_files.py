@@ -24,7 +24,7 @@ LINE_TEXT = "line_text"
 
 @dataclass(frozen=True)
 class CsvField:
-    """A field's name in the header, and the column and type it is read into."""
+    """A field's name in the header, in lower case, and the column and type it is read into."""
 
     header: str
     column: str
@@ -50,7 +50,7 @@ SALES_LAYOUT: CsvLayout = (
     CsvField("item_cnt_day", DAILY_UNITS, "double"),
 )
 REQUESTS_LAYOUT: CsvLayout = (
-    CsvField("ID", REQUEST_ID, "bigint"),
+    CsvField("id", REQUEST_ID, "bigint"),
     CsvField("shop_id", SHOP, "bigint"),
     CsvField("item_id", ITEM, "bigint"),
 )
@@ -84,13 +84,14 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def _header_names() -> Column:
-    """The line read as a header: its names without quotes and padding."""
-    return F.split(F.trim(F.translate(LINE_TEXT, '"\t', "  ")), " *, *")
+    """The line read as a header: its names in lower case, without quotes and padding."""
+    return F.split(F.trim(F.translate(F.lower(LINE_TEXT), '"\t', "  ")), " *, *")
 
 
 def _is_header(layout: CsvLayout) -> Column:
+    """Whether a line names the layout's fields. The cheap test for an underscore spares almost all records the rest."""
     names = sorted(field.header for field in layout)
-    return F.col(LINE_TEXT).contains(names[0]) & (F.sort_array(_header_names()) == F.lit(names))
+    return F.col(LINE_TEXT).contains("_") & (F.sort_array(_header_names()) == F.lit(names))
 
 
 def detect_layout(spark: SparkSession, path: str, layout: CsvLayout) -> CsvLayout:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,18 @@ from shelfcast.sources.csv_files import LINE_TEXT
 from shelfcast.sources.tables import DAILY_SALES_SCHEMA, REQUESTS_SCHEMA
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Start a query in this block to give it ``count`` state stores instead of one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder in which files land.

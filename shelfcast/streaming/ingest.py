@@ -14,7 +14,7 @@ from shelfcast.settings import SalesLimits
 from shelfcast.sources.csv_files import LINE_TEXT, SALES_LAYOUT, parse_lines, require_field_order
 from shelfcast.sources.tables import SALES_SCHEMA
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.streaming.feeds import Feed
+from shelfcast.streaming.feeds import Feed, state_partitions
 
 _QUALITY_SCHEMA = (
     "load_day date, n_rows bigint, n_incomplete bigint, n_outliers bigint, "
@@ -66,8 +66,10 @@ class LoadQualityStream:
     limits: SalesLimits = SalesLimits()
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume."""
-        return feed.for_each_batch(load_quality(feed.sales(), self.limits), self.folder, self.apply, mode="complete")
+        """Start or resume. Rows are counted before the shuffle, so a few state stores serve any volume."""
+        report = load_quality(feed.sales(), self.limits)
+        with state_partitions(feed.spark, 4):
+            return feed.for_each_batch(report, self.folder, self.apply, mode="complete")
 
     def apply(self, report: DataFrame, batch_id: int) -> None:
         """Publish the report as it stands after a batch."""

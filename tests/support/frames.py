@@ -40,7 +40,12 @@ def tuples(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.orderBy(frame.columns).collect()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's physical plan as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan that Spark ends up with when it computes the frame."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("\n+- == Initial Plan ==")[0]

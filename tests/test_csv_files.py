@@ -26,7 +26,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
 
 
 def test_padded_and_quoted_header_names_decide_the_field_order(spark, tmp_path):
-    folder = write_lines(tmp_path / "a.csv", ' item_id ,"ID",\tshop_id', "30,1,20")
+    folder = write_lines(tmp_path / "a.csv", ' Item_Id ,"ID",\tshop_id', "30,1,20")
     assert tuples(read_requests(spark, folder)) == [(1, 20, 30)]
     assert tuples(read_complete_records(spark, folder, REQUESTS_LAYOUT)) == [(1, 20, 30)]
 

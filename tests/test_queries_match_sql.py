@@ -1,9 +1,12 @@
 """Every query whose result SQL can state returns that result, on ordinary, awkward, minimal and empty tables."""
 
+import re
+
 import pytest
 
 from shelfcast.queries import evaluation, features, forecasts, profiling, sales, stock
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.frames import physical_plan
 
 STATEMENTS = {
     sales.sales_csv_load_audit: sales.SALES_CSV_LOAD_AUDIT_SQL,
@@ -70,4 +73,6 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
+    result = query(spark, data_dir)
+    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+    assert not re.search("NestedLoopJoin|CartesianProduct|Python", physical_plan(result))
