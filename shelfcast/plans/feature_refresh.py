@@ -8,7 +8,6 @@ only months with a difference are rewritten. Pairs that are no longer requested
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +53,7 @@ class HistoryTable:
     def rebuild(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> None:
         """Store the full panel of the sales that had arrived by ``loaded_through``."""
         demand = self._demand(sales, requests, loaded_through)
-        self._commit(history_rows(demand), range(demand.n_months), demand)
+        self._commit(history_rows(demand), demand)
 
     def refresh(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> DataFrame:
         """Catch up with the sales that had arrived by ``loaded_through``, and return the rows that changed.
@@ -63,9 +62,8 @@ class HistoryTable:
         """
         demand = self._demand(sales, requests, loaded_through)
         changes = materialize(self._changes(demand, sales), "changes")
-        months = blocks_in(changes)
-        unchanged = self.table.read(months).join(changes, PAIR_MONTH, "left_anti")
-        self._commit(unchanged.unionByName(changes.drop("change_type")), months, demand)
+        unchanged = self.table.read(blocks_in(changes)).join(changes, PAIR_MONTH, "left_anti")
+        self._commit(unchanged.unionByName(changes.drop("change_type")), demand)
         return changes
 
     def _demand(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> Demand:
@@ -98,6 +96,6 @@ class HistoryTable:
         compared = fresh.join(stored, PAIR_MONTH, "left").select(*PAIR_MONTH, change_type.alias("change_type"), *VALUES)
         return compared.where(F.col("change_type").isNotNull())
 
-    def _commit(self, rows: DataFrame, months: Collection[int], demand: Demand) -> None:
+    def _commit(self, rows: DataFrame, demand: Demand) -> None:
         bookmark = {"loaded_through": self.monthly.loaded_through().isoformat(), "n_months": demand.n_months}
-        self.table.replace_months(self.table.next_version(), rows, months, bookmark)
+        self.table.replace_months(self.table.next_version(), rows, bookmark)

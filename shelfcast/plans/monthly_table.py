@@ -72,7 +72,7 @@ class MonthlyTable:
             .agg(*(F.sum(name).alias(name) for name in additions))
         )
         bookmark = {"months": months, "loaded_through": loaded_through and loaded_through.isoformat()}
-        self.table.replace_months(number, merged, months, bookmark)
+        self.table.replace_months(number, merged, bookmark)
 
     def catch_up(self, sales: DataFrame, cutoffs: Iterable[datetime]) -> None:
         """Merge what has arrived since the last merge, one delivery per cutoff; cutoffs already passed are skipped."""

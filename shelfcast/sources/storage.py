@@ -20,15 +20,24 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
+def _matches(spark: SparkSession, pattern: str) -> Sequence[Any]:
+    files, location = _locate(spark, pattern)
+    return files.globStatus(location) or []
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
+    return len(_matches(spark, pattern))
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    return [match.getPath().getName() for match in _matches(spark, pattern)]
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the name, size and time of every file below ``paths``. No file is opened."""
-    present = [path for path in paths if exists(spark, path)]
+    present = [path for path in paths if count_files(spark, path)]
     if not present:
         return "absent"
     listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
@@ -36,12 +45,6 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{n_files}:{digest}"
 
 
-def count_files(spark: SparkSession, pattern: str) -> int:
-    """How many files match a glob pattern."""
-    files, location = _locate(spark, pattern)
-    return len(files.globStatus(location) or [])
-
-
 def write_json(spark: SparkSession, path: str, document: dict, replace: bool = True) -> None:
     """Write a small document under a hidden name and rename it, so that readers never see half of it.
 
@@ -73,15 +76,19 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    A context without a checkpoint folder is given this one, since MLlib needs it to cut the lineage of long boosting.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="shelfcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

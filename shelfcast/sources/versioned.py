@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK
 from shelfcast.rows import constant_table
-from shelfcast.sources.storage import count_files, read_json, write_json
+from shelfcast.sources.storage import count_files, list_names, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -63,15 +63,13 @@ class VersionedTable:
             return constant_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_months(
-        self, version: int, rows: DataFrame, months: Collection[int], bookmark: dict | None = None
-    ) -> None:
-        """Replace ``months``, which must be those that occur in ``rows``. Other months are not rewritten."""
+    def replace_months(self, version: int, rows: DataFrame, bookmark: dict | None = None) -> None:
+        """Replace the months that occur in ``rows``. Other months are not rewritten."""
         data = self._new_data_folder(version)
-        if months:
-            by_month = rows.withColumn("part", F.col(BLOCK)).hint("rebalance", "part")
-            by_month.write.parquet(f"{self.folder}/{data}", partitionBy="part")
-        written = {str(month): f"{data}/part={month}" for month in months}
+        by_month = rows.withColumn("part", F.col(BLOCK)).hint("rebalance", "part")
+        by_month.write.parquet(f"{self.folder}/{data}", partitionBy="part")
+        names = list_names(self.spark, f"{self.folder}/{data}/part=*")
+        written = {name.removeprefix("part="): f"{data}/{name}" for name in names}
         self._publish(version, Commit(self._commit_before(version).parts | written, bookmark or {}))
 
     def replace_all(self, version: int, rows: DataFrame) -> None:

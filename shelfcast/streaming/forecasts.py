@@ -82,7 +82,7 @@ class ForecastTrackingStream:
         tracking = self._tracking(spark)
         if not tracking.is_applied(version):
             forecasts = self._forecasts(spark).where(F.col(BLOCK).isin(months))
-            tracking.replace_months(version, shop_month_errors(forecasts, self._monthly(spark).read(months)), months)
+            tracking.replace_months(version, shop_month_errors(forecasts, self._monthly(spark).read(months)))
 
     def _forecasts(self, spark: SparkSession) -> DataFrame:
         return usable_forecasts(read_scores(spark, self.scores_path))

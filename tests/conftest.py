@@ -77,6 +77,21 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return folders.write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def lopsided_dirs(tmp_path_factory: pytest.TempPathFactory) -> list[str]:
+    """Sales that nobody requested or scored, and requests and scores without a single usable sale."""
+    sales = [folders.sale(block, 1, 10, 1.0) for block in (0, 2, 5)]
+    return [
+        folders.write_folder(tmp_path_factory.mktemp("unasked"), daily_sales=sales, forecast_requests=[(None, 1, 10)]),
+        folders.write_folder(
+            tmp_path_factory.mktemp("unsold"),
+            daily_sales=[folders.sale(3, 1, 10, None, None)],
+            forecast_requests=[(0, 1, 10)],
+            outside_scores=[(3, 1, 10, 0.5, 2.0, None), (4, 1, 10, None, 2.0, None)],
+        ),
+    ]
+
+
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Sales with a signal that any working model finds."""

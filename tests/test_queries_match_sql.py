@@ -1,9 +1,11 @@
-"""Every query whose result SQL can state returns that result, on ordinary, awkward, minimal and empty tables."""
+"""Every query whose result SQL can state returns that result, on ordinary, awkward, minimal and (partly) empty tables."""
 
 import re
+from functools import partial
 
 import pytest
 
+from shelfcast.concurrency import run_together
 from shelfcast.queries import evaluation, features, forecasts, profiling, sales, stock
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import physical_plan
@@ -72,7 +74,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
-    assert not re.search("NestedLoopJoin|CartesianProduct|Python", physical_plan(result))
+def test_query_matches_sql(spark, small_dir, odd_dir, single_month_dir, empty_dir, lopsided_dirs, query):
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+        assert not re.search("NestedLoopJoin|CartesianProduct|Python", physical_plan(result))
+
+    folders = [small_dir, odd_dir, single_month_dir, empty_dir, *lopsided_dirs]
+    run_together(spark, (partial(check, folder) for folder in folders))
