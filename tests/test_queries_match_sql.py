@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state returns that result, on ordinary, awkward, minimal and (partly) empty tables."""
+"""Queries return what their SQL states, on ordinary, awkward, minimal, lopsided and empty tables."""
 
 import re
 from functools import partial
