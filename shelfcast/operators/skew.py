@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
-from shelfcast.rows import constant_table
+from shelfcast.rows import constant_table, shuffle_partitions
 
 ROWS_PER_SLICE_SETTING = "spark.shelfcast.join.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 500_000
@@ -70,3 +70,14 @@ def join_lookup(
     ``spread_by`` must tell a hot key's rows apart and must not change when a task is retried: ids, not float sums.
     """
     return hot.spread(rows, *spread_by).join(hot.copied(lookup), [*hot.slice_keys, *also_on], "left").drop(SLICE)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that salts every key, for ``rows`` that are cheap to read twice.
+
+    Each key's lookup rows are copied only to the slices that its rows really occupy, so a rare key is not copied at
+    all and a hot one is spread over every partition. ``spread_by`` is as for ``join_lookup``.
+    """
+    sliced = rows.withColumn(SLICE, F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
+    copies = sliced.select(*on, SLICE).distinct().join(lookup, list(on))
+    return sliced.join(copies, [*on, SLICE], how).drop(SLICE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -46,6 +47,16 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A list as a single literal. ``lit`` would build an expression per element, which is slow for long lists."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Add a ``row_id`` that tells exact copies of a row apart.
 

@@ -25,6 +25,12 @@ def _matches(spark: SparkSession, pattern: str) -> Sequence[Any]:
     return files.globStatus(location) or []
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme and authority of its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob pattern."""
     return len(_matches(spark, pattern))
@@ -45,6 +51,16 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{n_files}:{digest}"
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, document: dict, replace: bool = True) -> None:
     """Write a small document under a hidden name and rename it, so that readers never see half of it.
 
@@ -52,11 +68,7 @@ def write_json(spark: SparkSession, path: str, document: dict, replace: bool = T
     """
     folder, _, name = path.rpartition("/")
     files, draft = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    stream = files.create(draft)
-    try:
-        stream.write(json.dumps(document).encode() + b"\n")
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), json.dumps(document).encode() + b"\n")
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
