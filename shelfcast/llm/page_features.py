@@ -57,7 +57,8 @@ def _trust(page: Page, exempt: Collection[Element] = ()) -> dict[Element | None,
     trust = {None: 1.0}
     for element in page.elements:
         own = roles(element.tag, element.attributes)
-        factor = 1.5 if CONTENT in own else 1.0 if not own or element in exempt else 0.02
+        heads_content = own == {"header"} and trust[element.parent] > 1
+        factor = 1.5 if CONTENT in own else 1.0 if not own or heads_content or element in exempt else 0.02
         trust[element] = trust[element.parent] * factor
     return trust
 
@@ -141,7 +142,7 @@ def page_chain(page: Page) -> Chain:
     while story not in around_core:
         story = story.parent
     wrappers = _lineage(story)
-    regions = {core.parent: "beside-core", story: "story" if story.tag != "body" else "page", core: "core"}
+    regions = {"beside-core": core.parent, "story" if story.tag != "body" else "page": story, "core": core}
 
     inherited: dict[Element | None, frozenset[str]] = {None: frozenset()}
     for element in page.elements:
@@ -151,8 +152,7 @@ def page_chain(page: Page) -> Chain:
         added += [f"{kind}-role:{role}" for role in own]
         if kind == "within" and own - {CONTENT}:
             added.append("clutter")
-        if element in regions:
-            added.append(regions[element])
+        added += [name for name, region in regions.items() if element is region]
         if element is core or (element.parent, element.tag, element.attributes) == (core.parent, core.tag, core.attributes):
             added.append(f"like-core:{element is core or element.tag == 'section' or bool(element.attributes)}")
         inherited[element] = inherited[element.parent].union(added)
@@ -163,7 +163,8 @@ def page_chain(page: Page) -> Chain:
         place = "none" if headline is None else min(max(number - headline, -1), 2)
         is_core_text, is_clutter = container_of[element] is core, "clutter" in inherited[element]
         setting = f"core-text:{is_core_text}:clutter:{is_clutter}"
-        own = [f"headline:{place}", setting, f"{setting}:{element.tag}", f"{setting}:part:{element.tag in TEXT_PARTS}"]
+        own = [f"headline:{place}", f"linked-core:{is_core_text}:{2 * block.linked_chars > len(block.text)}"]
+        own += [setting, f"{setting}:{element.tag}", f"{setting}:part:{element.tag in TEXT_PARTS}"]
         features.append([*_text_features(block), *own, *sorted(inherited[element])])
         relations.append(_relation(previous, element))
         previous = element
