@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 from shelfcast.llm.components import spanning_links, with_components
 from shelfcast.llm.text import ragged_range, run_starts
 from shelfcast.llm.workers import as_bytes, ship_package
-from shelfcast.rows import constant_array
+from shelfcast.rows import constant_array, shuffle_partitions
 from shelfcast.sources.storage import materialize
 
 HASH_SEED = 42
@@ -164,7 +164,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_side:
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}, not {max_distance}")
     ship_package(fingerprints.sparkSession)
-    distinct = fingerprints.select("fingerprint").distinct()
+    # A fixed count keeps adaptive execution from merging partitions that are about to grow many times over.
+    n_partitions = shuffle_partitions(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(n_partitions, "fingerprint")
     tiles = _in_tiles(distinct, max_distance, tile_side).repartition("tile").sortWithinPartitions("tile")
     return tiles.mapInArrow(partial(_link_tiles, max_distance), "one bigint, other bigint")
 
