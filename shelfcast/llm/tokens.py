@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -17,11 +18,13 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm.workers import as_bytes, ship_package, slices
 
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 160 << 20
 """The memory that each Python worker may spend on remembering the ids of words."""
 
 _ENTRY_OVERHEAD = 120
-_SPACING_SAMPLE = b" One  two's,\n\nthree\t4 5.\r\n(six)\x0b-\x0c- seven "
+_LATIN_WORD = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+_PUNCTUATION = b"!\"#$%&)*,.:;?]"
+_SAMPLE = b" One  two's,\n\nTHREE\t4 5.\r\n(six)\x0b-\x0c- Unheardof. seven%b caf\xc3\xa9, " % _PUNCTUATION
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,36 +38,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class _WordMemo(dict):
     """The 32-bit ids of each word seen so far.
 
-    A tokenizer that drops white space encodes every word by itself, and most words of a corpus are repeats. Any other
-    tokenizer is given whole texts.
+    Many tokenizers lower-case a text, cut it at white space and punctuation, and encode each word by itself. Most words
+    of a corpus are then repeats. A tokenizer that encodes a sample text in any other way is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._size = 0
-        self._by_word = self._encode(_SPACING_SAMPLE) == b"".join(map(self._encode, _SPACING_SAMPLE.split()))
+        self._model, self._size = self._tokenizer.model, 0
+        self.by_word = self._encode(_SAMPLE) == b"".join(map(self.__getitem__, _SAMPLE.split()))
 
     def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        # Unlike ``encode``, the batch call can skip tracking offsets.
+        ids = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION).lower()
+        if stem != word and _LATIN_WORD.fullmatch(stem.decode(errors="replace")):
+            ids = self[stem] + self[word[len(stem) :]]
+        elif word.isalpha():
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(word.decode())])
+        else:
+            ids = self._encode(word)
         if self._size > MEMO_BYTES:
             self.clear()
             self._size = 0
-        ids = self[word] = self._encode(word)
+        self[word] = ids
         self._size += len(word) + len(ids) + _ENTRY_OVERHEAD
         return ids
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, text.split())) if self._by_word else self._encode(text)
+        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._encode(text)
 
 
 @lru_cache(maxsize=1)
 def _worker_memo(definition: str) -> _WordMemo:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _WordMemo(definition)
 
 

@@ -66,8 +66,9 @@ def encoding():
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(name):
     memo, draw = tokens._WordMemo(tokenizer(name).to_str()), random.Random(3)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ​'́Σİße1.-\x00😀漢", "'s", "word", "<|endoftext|>", "ᄀ", "ᅡ"]
-    for _ in range(3000):
+    assert memo.by_word == (name == queries.TOKENIZER)
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ​'́Σİße1.-\x00😀漢", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "J", "\u030c", *"!\"#&,?]", "ᄀ", "ᅡ"]
+    for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(14)))
         assert memo.ids(text.encode()) == packed(plain_ids(text, 0, name)[:-1])
 
