@@ -5,14 +5,19 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.rows import totals
 
+_job_scratch: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("job_scratch")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -95,9 +100,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
+        files, location = _locate(spark, folder)
+        files.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -112,24 +119,75 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite anything but the part files of an earlier write, so that a mistyped path destroys nothing."""
-    files, location = _locate(spark, path)
-    n_written = count_files(spark, f"{path}/{{part-*,_*,.*.crc,*=*}}")
-    if files.isFile(location) or count_files(spark, f"{path}/*") > n_written:
-        raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+def require_replaceable(rows: DataFrame, path: str, suffix: str = "parquet") -> None:
+    """Refuse to overwrite an input of ``rows``, or anything but part files of the same format, at any depth."""
+    spark = rows.sparkSession
+    target = qualified(spark, path).partition(":")[2].strip("/")
+    if any(unquote(name).partition(":")[2].lstrip("/").startswith(f"{target}/") for name in rows.inputFiles()):
+        raise FileExistsError(f"{path} holds an input of the job and will not be replaced")
+    level = path
+    while folders := _matches(spark, level):
+        n_written = count_files(spark, f"{level}/{{part-*.{suffix},_SUCCESS,_temporary,.*.crc,*=*}}")
+        if any(folder.isFile() for folder in folders) or count_files(spark, f"{level}/*") > n_written:
+            raise FileExistsError(f"{path} holds something other than a table and will not be replaced")
+        level += "/*=*"
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store ``rows`` as the Parquet table at ``path``, in place of any older one, and return the stored table."""
-    require_replaceable(rows.sparkSession, path)
+def _write_table(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Store ``rows`` as the Parquet table at ``path``, in place of any older one, and return the stored table."""
+    require_replaceable(rows, path)
+    return _write_table(rows, path, partition_by)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, for several readers or so that the planner knows their true size.
 
     A scratch table outlives lost executors, needs no unpersisting, and lets each reader prune columns.
     """
-    return replace_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/table", partition_by)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    _job_scratch.get([]).append((rows.sparkSession, folder))
+    return _write_table(rows, f"{folder}/table", partition_by)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made under a unique name."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """For a job that stores its results: the tables materialized meanwhile are removed when it ends."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _job_scratch.set(made)
+    try:
+        yield
+    finally:
+        _job_scratch.reset(token)
+        for spark, folder in made:
+            remove_own_folder(spark, folder)
+
+
+class RollingCheckpoint(AbstractContextManager):
+    """The ``rows`` of an iteration, checkpointed on shared storage with their partitions intact. Only the newest are kept."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        shared_folder(rows.sparkSession)
+        self.rows = rows.checkpoint()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Move on to new rows, which may be computed from the current ones."""
+        stored = rows.checkpoint()
+        self._discard()
+        self.rows = stored
+
+    def __exit__(self, *_: object) -> None:
+        self._discard()
+
+    def _discard(self) -> None:
+        remove_own_folder(self.rows.sparkSession, self.rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
