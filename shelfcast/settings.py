@@ -40,8 +40,9 @@ class BoostingSettings:
     """How one boosted-tree model is grown.
 
     Boosting ends after ``max_rounds`` trees, or once ``patience`` trees in a row have not lowered the
-    validation loss. Trees are grown level by level, as deep as ``leaves`` allows. MLlib has no penalty on
-    leaf values, so a generous ``min_leaf_rows`` is what keeps them from chasing noise.
+    validation loss. Trees are grown level by level, so ``leaves`` is a power of two. MLlib has no penalty on
+    leaf values, so a generous ``min_leaf_rows`` is what keeps them from chasing noise. ``trees_per_step`` trees
+    share their gradients and their passes over the data; 1 gives textbook boosting.
     """
 
     rate: float = 0.03
@@ -52,12 +53,20 @@ class BoostingSettings:
     feature_share: float = 0.8
     min_leaf_rows: int = 200
     bins: int = 64
+    trees_per_step: int = 20
 
     def __post_init__(self) -> None:
         if not 0 < self.rate <= 1:
             raise ValueError(f"rate must lie in (0, 1], not {self.rate}")
-        if self.leaves < 2 or self.max_rounds < 1 or self.patience < 1:
-            raise ValueError("a model needs at least 2 leaves, 1 boosting round and a patience of 1")
+        if self.leaves < 2 or self.leaves != 2**self.depth:
+            raise ValueError(f"leaves must be 2, 4, 8 or another power of two, not {self.leaves}")
+        if min(self.max_rounds, self.patience, self.trees_per_step) < 1:
+            raise ValueError("max_rounds, patience and trees_per_step must be at least 1")
+
+    @property
+    def depth(self) -> int:
+        """The levels of splits in a full tree."""
+        return self.leaves.bit_length() - 1
 
 
 @dataclass(frozen=True)
@@ -73,7 +82,7 @@ class ModelSettings:
         return ModelSettings(*(replace(model, **changes) for model in (self.sale, self.units, self.baseline)))
 
 
-QUICK_MODELS = ModelSettings().override(rate=0.5, leaves=16, max_rounds=20, patience=5)
+QUICK_MODELS = ModelSettings().override(rate=0.2, leaves=16, max_rounds=20, patience=5, trees_per_step=5)
 """Few, small trees at a high rate, for answers in seconds."""
 
 

@@ -48,6 +48,7 @@ def test_feature_tables_are_ordered_and_a_rerun_replaces_them(spark, raw, small_
     forecasting.prepare_features(spark, *raw, str(folder))
 
     manifest = json.loads((folder / "manifest.json").read_text())
+    assert manifest.pop("settings")["count_selling_months"] is False
     assert manifest == {"feature_cols": FEATURE_COLUMNS, "max_block": 5, "test_block": 6}
     layouts = {
         "matrix/split=train": ([*FEATURE_COLUMNS, "y"], 1000),
@@ -85,6 +86,19 @@ def test_files_that_no_job_wrote_are_never_overwritten(spark, tmp_path, write):
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["month=1/a.csv", "year=1/month=1/a.csv", "a=b.csv", "part-0.csv"])
+def test_raw_files_in_what_looks_like_a_table_are_never_overwritten(spark, tmp_path, name):
+    write_lines(tmp_path / name, "keep me")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+
+
+def test_a_table_never_replaces_its_own_input(spark, tmp_path):
+    stored = replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(FileExistsError, match="an input"):
+        replace_table(stored.where("id > 0"), str(tmp_path))
+
+
 def test_a_run_redoes_exactly_the_stages_that_are_unfinished_or_stale(spark, raw, tmp_path, monkeypatch):
     run = MonthlyRun(spark, *raw, str(tmp_path / "run"), models=TINY)
 

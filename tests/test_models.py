@@ -6,19 +6,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FEATURE_COLUMNS
+from shelfcast.columns import BLOCK, FEATURE_COLUMNS, FEATURE_TYPES
 from shelfcast.models import boosting
 from shelfcast.models.backtest import rolling_backtest
 from shelfcast.models.boosting import BoostedTrees, best_round, stopping_round
 from shelfcast.models.bundle import Bundle
 from shelfcast.models.encoding import PRIOR_ROWS, fit_encoder
 from shelfcast.models.hurdle import fit_hurdle, hurdle_predict, hurdle_stages
+from shelfcast.models.importance import feature_importance
 from shelfcast.operators.evaluation import stage_metrics
 from shelfcast.operators.panel import Demand
-from shelfcast.plans.forecasting import prepare_features
+from shelfcast.plans.forecasting import batch_forecast, prepare_features, prepare_forecast_month
 from shelfcast.rows import constant_table
-from shelfcast.settings import QUICK_MODELS, BoostingSettings, ModelSettings
+from shelfcast.settings import QUICK_MODELS, BoostingSettings, FeatureSettings, ModelSettings
 from shelfcast.sources import tables
+from shelfcast.sources.feature_tables import Manifest
 from tests.support.compare import assert_same_rows
 from tests.support.frames import column
 
@@ -42,6 +44,8 @@ def test_default_budgets():
     assert budgets == [(0.03, 256, 6000, 200, 42), (0.03, 256, 8000, 200, 42), (0.05, 64, 4000, 200, 42)]
     with pytest.raises(ValueError):
         BoostingSettings(patience=0)
+    with pytest.raises(ValueError, match="power of two"):
+        BoostingSettings(leaves=255)
 
 
 @pytest.mark.parametrize(
@@ -90,21 +94,59 @@ def test_each_stage_is_cut_off_at_its_lowest_validation_loss(features, model):
     assert any(trees.model.getNumTrees < len(trees.losses) for trees in (sale, units))
 
 
-def test_boosting_goes_on_past_the_first_batch_while_the_loss_falls(features, monkeypatch):
-    stage = hurdle_stages(QUICK_MODELS.override(rate=0.02, leaves=2, patience=1, max_rounds=7))["sale"]
-    rows = features.labelled("train")
+def test_boosting_goes_on_while_the_loss_falls_and_grows_no_tree_twice(features, monkeypatch):
+    settings = QUICK_MODELS.override(rate=0.02, leaves=2, patience=1, max_rounds=7, trees_per_step=3)
+    rows, grow, grown = features.labelled("train"), boosting._grow, []
+    monkeypatch.setattr(boosting, "_grow", lambda *given: grown.append(grow(*given)) or grown[-1])
 
-    def losses(min_batch):
-        monkeypatch.setattr(boosting, "MIN_BATCH", min_batch)
-        return stage.fit(rows, rows, ["cnt_lag_1", "mean_6"]).trees.losses
+    losses = hurdle_stages(settings)["sale"].fit(rows, rows, ["cnt_lag_1", "mean_6"]).trees.losses
 
-    in_batches = losses(min_batch=2)
-    assert len(in_batches) == 7
-    assert in_batches == pytest.approx(losses(min_batch=32))
+    assert list(map(len, grown)) == [3, 3, 1]
+    assert len(losses) == 7 and losses == sorted(set(losses), reverse=True)
 
 
-def test_a_stage_without_validation_rows_keeps_its_trees(features):
-    stage = hurdle_stages(QUICK_MODELS.override(max_rounds=3))["units"]
+def test_the_same_seed_gives_the_same_scores_at_any_parallelism(features, monkeypatch, configure):
+    monkeypatch.setattr("shelfcast.models.stage.MIN_PARTITION_ROWS", 500)
+    stage, valid = hurdle_stages(QUICK_MODELS.override(max_rounds=10))["sale"], features.labelled("valid")
+
+    def scores(cores):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        fitted = stage.fit(features.labelled("train").repartition(cores), valid, FEATURE_COLUMNS)
+        return column(fitted.predict(valid, "p"), "p", "shop_id", "item_id")
+
+    assert scores(2) == scores(5)
+
+
+def test_importance_finds_a_planted_leak_and_a_planted_season(spark):
+    rows = [
+        (block, block % 12, shop, item, float(sells), float((block * 7 + item) % 5), sells * (9.0 if block % 12 == 11 else 2.0))
+        for block in range(24)
+        for shop in range(4)
+        for item in range(30)
+        for sells in [hash((block, shop, item)) % 7 < 4]
+    ]
+    names = [BLOCK, "month", "shop_id", "item_id", "cnt_lag_1", "cnt_lag_2"]
+    table = constant_table(spark, rows, ", ".join(f"{name} {FEATURE_TYPES[name]}" for name in names) + ", y double")
+    train, valid = table.where(F.col(BLOCK) < 23), table.where(F.col(BLOCK) == 23)
+    model = fit_hurdle(train, valid, Manifest(names, 23, 24), QUICK_MODELS.override(max_rounds=5, min_leaf_rows=20))
+
+    found = feature_importance(model, train, valid).orderBy("rise").collect()
+
+    assert len(found) == 2 * len(names)
+    assert {row.stage: row.feature for row in found} == {"sale": "cnt_lag_1", "units": "month"}
+
+
+def test_features_built_with_other_settings_are_not_scored(spark, planted_dir, model, tmp_path):
+    sales, requests = (tables.table_path(planted_dir, name) for name in ("daily_sales", "forecast_requests"))
+    model.save(spark, f"{tmp_path}/model")
+    prepare_forecast_month(spark, sales, requests, f"{tmp_path}/month", FeatureSettings(count_selling_months=True))
+    with pytest.raises(ValueError, match="feature settings"):
+        batch_forecast(spark, f"{tmp_path}/model", f"{tmp_path}/month", requests, f"{tmp_path}/forecast")
+
+
+def test_a_stage_without_validation_rows_uses_its_whole_budget(features):
+    stage = hurdle_stages(QUICK_MODELS.override(max_rounds=3, patience=1, trees_per_step=2))["units"]
     unsold = features.labelled("valid").where("y = 0")
     trees = stage.fit(features.labelled("train"), unsold, ["mean_6"]).trees
     assert (trees.model.getNumTrees, trees.losses) == (3, [])
