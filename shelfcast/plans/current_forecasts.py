@@ -9,28 +9,32 @@ from shelfcast.columns import BLOCK, FORECAST, PAIR
 from shelfcast.operators.submission import usable_forecasts
 from shelfcast.sources.versioned import VersionedTable
 
+_SCHEMA = "shop_id bigint, item_id bigint, date_block_num int, yhat double, version int"
+
+
+def _newest(forecasts: DataFrame) -> DataFrame:
+    precedence = F.shiftleft(F.col(BLOCK).cast("long"), 32) + F.col("version")
+    return forecasts.groupBy(PAIR).agg(*(F.max_by(name, precedence).alias(name) for name in (BLOCK, FORECAST, "version")))
+
 
 class CurrentForecasts:
-    """The later month always wins, which makes merging a batch twice, or out of order, harmless."""
+    """The later month always wins, which makes merging a batch twice, or out of order, harmless.
+
+    A merge only appends its batch. Superseded forecasts are passed over in reading and dropped in compacting.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, "shop_id bigint, item_id bigint, date_block_num int, yhat double")
+        self.table = VersionedTable(spark, folder, _SCHEMA)
 
     def read(self) -> DataFrame:
         """One row per pair: the month of its newest forecast, and that forecast."""
-        return self.table.read()
+        return _newest(self.table.read()).drop("version")
 
     def merge(self, scores: DataFrame) -> None:
         """Insert new pairs and update known ones. Rows without both stage scores never erase a forecast.
 
         Scores that are issued again for the same month replace the stored ones.
         """
-        incoming = usable_forecasts(scores).select(*PAIR, BLOCK, FORECAST, F.lit(1).alias("is_new"))
-        stored = self.read().withColumn("is_new", F.lit(0))
-        precedence = F.col(BLOCK).cast("long") * 2 + F.col("is_new")
-        merged = (
-            stored.unionByName(incoming)
-            .groupBy(PAIR)
-            .agg(F.max(BLOCK).alias(BLOCK), F.max_by(FORECAST, precedence).alias(FORECAST))
-        )
-        self.table.replace_all(self.table.next_version(), merged)
+        version = self.table.next_version()
+        incoming = usable_forecasts(scores).select(*PAIR, BLOCK, FORECAST, F.lit(version).alias("version"))
+        self.table.append(version, incoming, compact=_newest)

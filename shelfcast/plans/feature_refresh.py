@@ -3,7 +3,7 @@
 Only newly arrived records are rolled up; the monthly totals of older ones are kept beside the features. A record can
 change only its own pair's rows, from its own month on. So each pair is stale from the earliest month that it has new
 records for, or else from the first month that the table lacks. Only stale rows are compared with the stored ones, and
-only months with a difference are rewritten. Pairs that are no longer requested keep their last rows.
+only months with a difference are rewritten. Pairs that are no longer requested lose all their rows.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class HistoryTable:
     def rebuild(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> None:
         """Store the full panel of the sales that had arrived by ``loaded_through``."""
         demand = self._demand(sales, requests, loaded_through)
-        self._commit(history_rows(demand), demand)
+        self._commit(history_rows(demand), demand, whole=True)
 
     def refresh(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> DataFrame:
         """Catch up with the sales that had arrived by ``loaded_through``, and return the rows that changed.
@@ -62,8 +62,10 @@ class HistoryTable:
         """
         demand = self._demand(sales, requests, loaded_through)
         changes = materialize(self._changes(demand, sales), "changes")
-        unchanged = self.table.read(blocks_in(changes)).join(changes, PAIR_MONTH, "left_anti")
-        self._commit(unchanged.unionByName(changes.drop("change_type")), demand)
+        has_dropped_pairs = not self.table.read([0]).join(demand.pairs, PAIR, "left_anti").isEmpty()
+        stored = self.read().join(demand.pairs, PAIR) if has_dropped_pairs else self.table.read(blocks_in(changes))
+        unchanged = stored.join(changes, PAIR_MONTH, "left_anti")
+        self._commit(unchanged.unionByName(changes.drop("change_type")), demand, whole=has_dropped_pairs)
         return changes
 
     def _demand(self, sales: DataFrame, requests: DataFrame, loaded_through: datetime) -> Demand:
@@ -96,6 +98,6 @@ class HistoryTable:
         compared = fresh.join(stored, PAIR_MONTH, "left").select(*PAIR_MONTH, change_type.alias("change_type"), *VALUES)
         return compared.where(F.col("change_type").isNotNull())
 
-    def _commit(self, rows: DataFrame, demand: Demand) -> None:
+    def _commit(self, rows: DataFrame, demand: Demand, whole: bool) -> None:
         bookmark = {"loaded_through": self.monthly.loaded_through().isoformat(), "n_months": demand.n_months}
-        self.table.replace_months(self.table.next_version(), rows, bookmark)
+        self.table.replace_months(self.table.next_version(), rows, bookmark, only=whole)

@@ -8,19 +8,30 @@ from pyspark.sql import functions as F
 from shelfcast.columns import REQUEST_COLUMNS, SALE_DATE, SALES_NUMBERS
 from shelfcast.operators.cleaning import DROP_REASONS, clean_sales, complete_requests, drop_reason, with_sale_day
 from shelfcast.settings import SalesLimits
-from shelfcast.sources.csv_files import FILE_ID, LINE_NO, LINE_TEXT, REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines, is_record
-from shelfcast.sources.storage import replace_table
-
-
+from shelfcast.sources.csv_files import (
+    FILE_ID,
+    LINE_NO,
+    LINE_TEXT,
+    REQUESTS_LAYOUT,
+    SALES_LAYOUT,
+    CsvLines,
+    is_record,
+    read_records,
+)
+from shelfcast.sources.storage import freeing_scratch, replace_table
+
+
+@freeing_scratch()
 def ingest_sales_csv(spark: SparkSession, csv_path: str, table: str, limits: SalesLimits = SalesLimits()) -> DataFrame:
     """Replace ``table`` with the valid records of the sales files, each with the file and line it came from."""
-    records = CsvLines.read(spark, csv_path, SALES_LAYOUT).records()
+    records = read_records(spark, csv_path, SALES_LAYOUT)
     return replace_table(clean_sales(records, limits).select(FILE_ID, LINE_NO, SALE_DATE, *SALES_NUMBERS), table)
 
 
+@freeing_scratch()
 def ingest_requests_csv(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
     """Replace ``table`` with the complete records of the request files, each with the file and line it came from."""
-    records = CsvLines.read(spark, csv_path, REQUESTS_LAYOUT).records()
+    records = read_records(spark, csv_path, REQUESTS_LAYOUT)
     return replace_table(complete_requests(records).select(FILE_ID, LINE_NO, *REQUEST_COLUMNS), table)
 
 

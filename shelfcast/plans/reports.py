@@ -22,9 +22,9 @@ from shelfcast.operators.quantiles import quantiles
 from shelfcast.plans.forecasting import train_baseline
 from shelfcast.rows import constant_table
 from shelfcast.settings import ModelSettings, StockSettings
-from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines
+from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, read_records
 from shelfcast.sources.feature_tables import FeatureTables
-from shelfcast.sources.storage import materialize, replace_table
+from shelfcast.sources.storage import freeing_scratch, materialize, replace_table
 
 Report = dict[str, DataFrame]
 """The stored tables of a report, by name."""
@@ -37,21 +37,24 @@ def _write_report(spark: SparkSession, report_dir: str, tables: dict[str, Callab
     return dict(zip(tables, run_together(spark, (partial(write, name) for name in tables))))
 
 
+@freeing_scratch()
 def profile_sales(spark: SparkSession, sales_csv: str, requests_csv: str, report_dir: str) -> Report:
     """Profile raw sales and request files, dropping no record. The table ``headline`` sums up the others."""
-    sales_files, request_files = run_together(
+    records, request_records = run_together(
         spark,
         [
-            partial(CsvLines.read, spark, sales_csv, SALES_LAYOUT),
-            partial(CsvLines.read, spark, requests_csv, REQUESTS_LAYOUT),
+            partial(read_records, spark, sales_csv, SALES_LAYOUT, as_written=True),
+            partial(read_records, spark, requests_csv, REQUESTS_LAYOUT),
         ],
     )
-    sales = materialize(sales_files.records().select(SALE_DATE, *SALES_NUMBERS), "sales")
-    requests = request_files.records().select(REQUEST_COLUMNS)
+    sales, requests = records.select(SALE_DATE, *SALES_NUMBERS), request_records.select(REQUEST_COLUMNS)
     monthly = materialize(profiling.monthly_sales_raw(sales), "monthly")
     tables = {
+        "sales_preview": lambda: profiling.preview(sales, [*SALES_NUMBERS, SALE_DATE]),
+        "requests_preview": lambda: profiling.preview(requests, REQUEST_COLUMNS),
+        "monthly_preview": lambda: profiling.preview(monthly, PAIR_MONTH),
         "null_profile": lambda: profiling.null_profiles({"sales": sales, "requests": requests}),
-        "numeric_ranges": lambda: profiling.numeric_ranges(sales_files.untruncated().records(), SALES_NUMBERS),
+        "numeric_ranges": lambda: profiling.numeric_ranges(records.select("as_written.*"), SALES_NUMBERS),
         "date_coverage": lambda: profiling.date_coverage(sales),
         "shares": lambda: profiling.return_and_zero_shares(sales),
         "pair_coverage": lambda: profiling.pair_coverage(monthly, requests),
@@ -94,7 +97,8 @@ def _headline(report: Report, sales: DataFrame) -> DataFrame:
 
 def score_validation(spark: SparkSession, feature_dir: str, model_dir: str) -> DataFrame:
     """The stored validation table with the saved hurdle model's ``p``, ``mu`` and ``yhat``."""
-    return hurdle_predict(Bundle.load(spark, model_dir), FeatureTables(spark, feature_dir).labelled("valid"))
+    model = Bundle.load(spark, model_dir)
+    return hurdle_predict(model, FeatureTables(spark, feature_dir).built_like(model.manifest).labelled("valid"))
 
 
 def _keep_scores(scored: DataFrame, *scores: str) -> DataFrame:

@@ -66,13 +66,13 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_lines(scanned: DataFrame) -> DataFrame:
-    """Give each line its position in its file, while large files stay split over many tasks.
+    """Give each scanned row its position in its file, while large files stay split over many tasks.
 
-    Lines of one split get consecutive ids; the sizes of the file's earlier splits supply the offset. The ids are
+    Lines of one split have consecutive ids; the sizes of the file's earlier splits supply the offset. The rows are
     stored first, because a second scan need not cut the files in the same places.
     """
     split = [FILE_ID, "split_start"]
-    lines = materialize(scanned.withColumn("line_id", F.monotonically_increasing_id()), "csv-lines")
+    lines = materialize(scanned, "csv-lines")
     earlier_splits = Window.partitionBy(FILE_ID).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
         lines.groupBy(split)
@@ -80,7 +80,12 @@ def _number_lines(scanned: DataFrame) -> DataFrame:
         .select(*split, (or_zero(F.sum("n_lines").over(earlier_splits)) + 1 - F.col("first_id")).alias("shift"))
     )
     shifted = lines.join(materialize(shifts, "csv-splits"), split)
-    return shifted.select(FILE_ID, (F.col("line_id") + F.col("shift")).alias(LINE_NO), LINE_TEXT)
+    content = (name for name in scanned.columns if name not in (*split, "line_id"))
+    return shifted.select(FILE_ID, (F.col("line_id") + F.col("shift")).alias(LINE_NO), *content)
+
+
+def _with_line_ids(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _header_names() -> Column:
@@ -95,32 +100,43 @@ def _is_header(layout: CsvLayout) -> Column:
 
 
 def detect_layout(spark: SparkSession, path: str, layout: CsvLayout) -> CsvLayout:
-    """The fields of ``layout`` in the order in which the files below ``path`` name them."""
-    scanned = _scan(spark, path)
-    header = scanned.where((F.col("split_start") == 0) & _is_header(layout)).select(_header_names()).first()
-    if header is not None:
-        return tuple(sorted(layout, key=lambda field: header[0].index(field.header)))
-    if scanned.isEmpty():
+    """The fields of ``layout`` in the order in which the first lines of the files below ``path`` name them.
+
+    Files that disagree are refused, since their records would be misread without a trace. A header further down a
+    file is just a bad record.
+    """
+    first_splits = _with_line_ids(_scan(spark, path).where(F.col("split_start") == 0))
+    names = F.when(_is_header(layout), F.array_join(_header_names(), ",")).alias("names")
+    earliest = first_splits.groupBy(FILE_ID, names).agg(F.min("line_id").alias("line_id"))
+    found = earliest.groupBy(FILE_ID).agg(F.min_by("names", "line_id").alias("names")).select("names").distinct().collect()
+    headers = sorted(row.names for row in found if row.names)
+    if not found:
         return layout
-    raise ValueError(f"no file in {path} has the header {','.join(field.header for field in layout)}")
+    if not headers:
+        raise ValueError(f"no file in {path} has the header {','.join(field.header for field in layout)}")
+    if len(headers) > 1:
+        raise ValueError(f"all files in {path} must order their fields alike; found {' and '.join(headers)}")
+    return tuple(sorted(layout, key=lambda field: headers[0].split(",").index(field.header)))
 
 
-def require_field_order(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Fail on a header that orders the fields differently, since its records would be misread without a trace."""
-    expected = [field.header for field in layout]
-    conflicts = _is_header(layout) & (_header_names() != F.lit(expected))
-    message = F.concat(F.lit(f"all files must order their fields as {','.join(expected)}; found "), LINE_TEXT)
-    return lines.where(F.assert_true(~conflicts, message).isNull())
+def _number_columns(layout: CsvLayout) -> list[str]:
+    return [field.column for field in layout if field.data_type != "string"]
 
 
-def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add one typed column per field. Absent fields are null; surplus fields make the whole record null."""
+def parse_lines(lines: DataFrame, layout: CsvLayout, as_written: bool = False) -> DataFrame:
+    """Add one typed column per field. Absent fields are null; surplus fields make the whole record null.
+
+    With ``as_written``, a struct of that name repeats the numbers without truncating months and ids.
+    """
     text = F.col(LINE_TEXT)
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, '"[^"]*+"', "")).otherwise(text)
     n_commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     schema = ", ".join(f"{field.column} string" for field in layout)
     fields = F.from_csv(F.when(n_commas < len(layout), text), schema, {"escape": '"'})
     typed = F.struct(*(field.convert(F.col("fields")[field.column]).alias(field.column) for field in layout))
+    if as_written:
+        numbers = (parse_number(F.col("fields")[name]).alias(name) for name in _number_columns(layout))
+        typed = typed.withField("as_written", F.struct(*numbers))
     # Filters do not move below a generator. Plain projections would let them repeat the parse for every condition.
     split = lines.withColumn("fields", F.explode(F.array(fields)))
     return split.select(*lines.columns, F.inline(F.array(typed)))
@@ -141,8 +157,7 @@ class CsvLines:
     @classmethod
     def read(cls, spark: SparkSession, path: str, layout: CsvLayout) -> CsvLines:
         """From the headed files below ``path``. A file's path serves as its ``file_id``."""
-        found = detect_layout(spark, path, layout)
-        return cls(_number_lines(require_field_order(_scan(spark, path), found)), found)
+        return cls(layout=detect_layout(spark, path, layout), lines=_number_lines(_with_line_ids(_scan(spark, path))))
 
     def records(self) -> DataFrame:
         """Every record, good or bad, with its file, line and raw text."""
@@ -154,12 +169,17 @@ class CsvLines:
         return CsvLines(self.lines, tuple(fields))
 
 
+def read_records(spark: SparkSession, path: str, layout: CsvLayout, as_written: bool = False) -> DataFrame:
+    """Every record, good or bad, with its file and line. Lines are parsed once, as they are read, and their text is not kept."""
+    parsed = parse_lines(_with_line_ids(_scan(spark, path)), detect_layout(spark, path, layout), as_written)
+    numbered = _number_lines(parsed.withColumn("is_blank", F.trim(LINE_TEXT) == "").drop(LINE_TEXT))
+    return numbered.where((F.col(LINE_NO) > 1) & ~F.col("is_blank")).drop("is_blank")
+
+
 def read_complete_records(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """The records whose numbers are all readable, in a single scan.
 
     Headers and blank lines hold no numbers, so they drop out without the lines having to be numbered.
     """
-    found = detect_layout(spark, path, layout)
-    parsed = parse_lines(require_field_order(_scan(spark, path), found), found)
-    numbers = [field.column for field in layout if field.data_type != "string"]
-    return parsed.select(*(field.column for field in layout)).dropna(subset=numbers)
+    parsed = parse_lines(_scan(spark, path), detect_layout(spark, path, layout))
+    return parsed.select(*(field.column for field in layout)).dropna(subset=_number_columns(layout))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import REQUEST_COLUMNS
 from shelfcast.functions.numeric import finite
-from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines, read_complete_records
+from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines, read_complete_records, read_records
 
 SALES_SCHEMA = (
     "sale_date string, date_block_num int, shop_id bigint, item_id bigint, item_price double, item_cnt_day double"
@@ -74,7 +74,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """All requests, incomplete ones too, from a table if ``path`` ends in ``.parquet`` and otherwise from CSV files."""
     if _is_table(path):
         return spark.read.schema(REQUESTS_SCHEMA).parquet(path)
-    return CsvLines.read(spark, path, REQUESTS_LAYOUT).records().select(REQUEST_COLUMNS)
+    return read_records(spark, path, REQUESTS_LAYOUT).select(REQUEST_COLUMNS)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK
 from shelfcast.rows import constant_table
-from shelfcast.sources.storage import count_files, list_names, read_json, write_json
+from shelfcast.sources.storage import count_files, list_names, read_json, remove_own_folder, write_json
+
+COMPACTED_STEPS = 8
+
+READABLE_VERSIONS = 4
+"""The files of this many of the newest versions are kept, for readers that are still at work."""
+
+_own_folders: dict[str, dict[str, int]] = defaultdict(dict)
+"""Per table, the data folders that this application wrote, and the last version that needed each."""
+
+
+def _written_in(data: str) -> int:
+    return int(data.removeprefix("data/").partition("-")[0])
 
 
 @dataclass(frozen=True)
@@ -27,8 +41,8 @@ class VersionedTable:
     """Each step writes new files beside the old ones and then publishes them with one small commit file.
 
     A step that stops halfway is therefore invisible, and a step's number tells whether it was already applied.
-    Versions count from 0 without gaps. Superseded files are left to the storage's own retention rules; they are
-    those outside ``live_folders``.
+    Versions count from 0 without gaps. An application removes the superseded files that it wrote itself. Those of
+    earlier applications, which lie outside ``live_folders``, are left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -36,8 +50,15 @@ class VersionedTable:
     schema: str
 
     def next_version(self) -> int:
-        """The number of the first step that has not been applied."""
-        return count_files(self.spark, f"{self.folder}/commits/[0-9]*.json")
+        """The number of the first step that has not been applied, found without listing all commits."""
+
+        def is_missing(version: int) -> bool:
+            return not count_files(self.spark, self._commit_path(version))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
 
     def is_applied(self, version: int) -> bool:
         """Whether step ``version`` is a replay. A step that would skip its predecessor is an error."""
@@ -63,35 +84,57 @@ class VersionedTable:
             return constant_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_months(self, version: int, rows: DataFrame, bookmark: dict | None = None) -> None:
-        """Replace the months that occur in ``rows``. Other months are not rewritten."""
+    def replace_months(self, version: int, rows: DataFrame, bookmark: dict | None = None, only: bool = False) -> None:
+        """Replace the months that occur in ``rows``. Other months are not rewritten; with ``only`` they are dropped."""
         data = self._new_data_folder(version)
         by_month = rows.withColumn("part", F.col(BLOCK)).hint("rebalance", "part")
         by_month.write.parquet(f"{self.folder}/{data}", partitionBy="part")
         names = list_names(self.spark, f"{self.folder}/{data}/part=*")
         written = {name.removeprefix("part="): f"{data}/{name}" for name in names}
-        self._publish(version, Commit(self._commit_before(version).parts | written, bookmark or {}))
+        kept = {} if only else self._commit_before(version).parts
+        self._publish(version, Commit(kept | written, bookmark or {}))
 
     def replace_all(self, version: int, rows: DataFrame) -> None:
         """Replace the whole content."""
         self._publish(version, Commit({"all": self._write(version, rows)}))
 
-    def append(self, version: int, rows: DataFrame) -> None:
-        """Add rows to the content."""
-        added = {f"step-{version}": self._write(version, rows)}
-        self._publish(version, Commit(self._commit_before(version).parts | added))
+    def append(self, version: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add rows to the content.
+
+        Every 8th step gathers the last 8 into one part, every 64th the last 64, and so on, passing them through
+        ``compact``. The parts, and the times that a row is rewritten, thus grow only with the logarithm of the steps.
+        """
+        span = 1
+        while (version + 1) % (span * COMPACTED_STEPS) == 0:
+            span *= COMPACTED_STEPS
+        parts = self._commit_before(version).parts
+        kept = {name: data for name, data in parts.items() if _written_in(data) <= version - span}
+        if gathered := [f"{self.folder}/{data}" for name, data in parts.items() if name not in kept]:
+            rows = compact(self.spark.read.schema(self.schema).parquet(*gathered).unionByName(rows))
+        self._publish(version, Commit(kept | {f"step-{version}": self._write(version, rows)}))
 
     def _write(self, version: int, rows: DataFrame) -> str:
         data = self._new_data_folder(version)
         rows.write.parquet(f"{self.folder}/{data}")
         return data
 
-    @staticmethod
-    def _new_data_folder(version: int) -> str:
-        return f"data/{version}-{uuid.uuid4().hex}"
+    def _new_data_folder(self, version: int) -> str:
+        data = f"data/{version}-{uuid.uuid4().hex}"
+        _own_folders[self.folder][data] = version
+        return data
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version}.json"
 
     def _commit_before(self, version: int) -> Commit:
-        return Commit(**read_json(self.spark, f"{self.folder}/commits/{version - 1}.json")) if version else Commit()
+        return Commit(**read_json(self.spark, self._commit_path(version - 1))) if version else Commit()
 
     def _publish(self, version: int, commit: Commit) -> None:
-        write_json(self.spark, f"{self.folder}/commits/{version}.json", asdict(commit), replace=False)
+        write_json(self.spark, self._commit_path(version), asdict(commit), replace=False)
+        last_used = _own_folders[self.folder]
+        for data in list(last_used):
+            if any(part.startswith(data) for part in commit.parts.values()):
+                last_used[data] = version
+            elif last_used[data] <= version - READABLE_VERSIONS:
+                remove_own_folder(self.spark, f"{self.folder}/{data}")
+                del last_used[data]

@@ -45,12 +45,17 @@ class MonthlySalesStream:
         return MonthlyTable(spark, f"{self.folder}/monthly", self.limits)
 
 
+def _newest_histories(changes: DataFrame) -> DataFrame:
+    measures = (name for name in changes.columns if name not in PAIR)
+    return changes.groupBy(PAIR).agg(*(F.max_by(name, "changed_in_batch").alias(name) for name in measures))
+
+
 @dataclass(frozen=True)
 class PairHistoryStream:
     """Keeps each pair's selling months, last sale, lifetime units and last price current.
 
     A late return can undo a selling month, so these cannot be running totals. The pairs of each batch are summed up
-    again from their stored months, and ``changed_in_batch`` tells consumers which rows to pick up.
+    again from their stored months and appended as changes, so a batch leaves the other pairs' files alone.
     """
 
     folder: str
@@ -70,11 +75,12 @@ class PairHistoryStream:
         touched = clean_sales(sales, self.limits).select(PAIR).distinct()
         changed = lifetime_totals(monthly.read().join(touched, PAIR, "left_semi"))
         stamped = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("long"))
-        pairs.replace_all(batch_id, pairs.read().join(touched, PAIR, "left_anti").unionByName(stamped))
+        pairs.append(batch_id, stamped, compact=_newest_histories)
 
     def read(self, spark: SparkSession, since_batch: int = 0) -> DataFrame:
         """The pairs that changed in ``since_batch`` or later; by default, all."""
-        return self._pairs(spark).read().where(F.col("changed_in_batch") >= since_batch).drop("changed_in_batch")
+        changes = self._pairs(spark).read().where(F.col("changed_in_batch") >= since_batch)
+        return _newest_histories(changes).drop("changed_in_batch")
 
     def _pairs(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, f"{self.folder}/pairs", _PAIR_HISTORY_SCHEMA)

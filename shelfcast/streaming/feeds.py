@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -12,17 +11,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from shelfcast.sources.csv_files import LINE_TEXT
 from shelfcast.sources.tables import DAILY_SALES_SCHEMA, REQUESTS_SCHEMA
 
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Start a query in this block to give it ``count`` state stores instead of one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+ANY_FILE_AGE = "365000d"
+"""By default Spark skips files a week older than the newest, which would lose every backfill that keeps its times."""
 
 
 @dataclass(frozen=True)
@@ -38,8 +28,16 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def with_state_stores(self, count: int) -> Feed:
+        """This feed in a session of its own, whose queries get ``count`` state stores and not one per shuffle partition."""
+        session = self.spark.newSession()
+        for name, value in (self.spark.conf.getAll | {"spark.sql.shuffle.partitions": count}).items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        return replace(self, spark=session)
+
     def _reader(self) -> DataStreamReader:
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
     def sales(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shelfcast.operators.monthly import blocks_in
 from shelfcast.operators.submission import answer_requests, latest_forecasts, usable_forecasts
 from shelfcast.plans.monthly_table import MonthlyTable
 from shelfcast.settings import SalesLimits
+from shelfcast.sources.storage import fingerprint
 from shelfcast.sources.tables import read_scores
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.feeds import Feed
@@ -25,6 +27,12 @@ _TRACKING_SCHEMA = (
 )
 
 
+@lru_cache(maxsize=8)
+def _latest_forecasts(spark: SparkSession, scores_path: str, files: str) -> DataFrame:
+    """The scores are searched for their latest month only when the fingerprint of their ``files`` has changed."""
+    return latest_forecasts(read_scores(spark, scores_path))
+
+
 @dataclass(frozen=True)
 class RequestStream:
     """Answers each arriving request once, from the latest month in the table at ``scores_path`` at that time."""
@@ -41,7 +49,8 @@ class RequestStream:
         spark = requests.sparkSession
         answers = self._answers(spark)
         if not answers.is_applied(batch_id):
-            answers.append(batch_id, answer_requests(requests, latest_forecasts(read_scores(spark, self.scores_path))))
+            forecasts = _latest_forecasts(spark, self.scores_path, fingerprint(spark, [self.scores_path]))
+            answers.append(batch_id, answer_requests(requests, forecasts))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The answers of all finished batches."""
@@ -53,7 +62,7 @@ class RequestStream:
 
 @dataclass(frozen=True)
 class ForecastTrackingStream:
-    """Keeps each shop's demand so far beside its forecast, for every month in the fixed table at ``scores_path``.
+    """Keeps each shop's demand so far beside its forecast, for every month in the table at ``scores_path``.
 
     Version 0 of the tracking table shows the forecasts with nothing sold; batch n publishes version n + 1.
     """
@@ -63,10 +72,10 @@ class ForecastTrackingStream:
     limits: SalesLimits = SalesLimits()
 
     def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume. Sales of months without forecasts are filtered out in the scan."""
+        """Start or resume. Sales of all months are kept, so a month that is scored later is counted in full."""
         months = blocks_in(self._forecasts(feed.spark))
         self._publish(feed.spark, 0, months)
-        return feed.for_each_batch(feed.sales().where(F.col(BLOCK).isin(months)), self.folder, self.apply)
+        return feed.for_each_batch(feed.sales(), self.folder, self.apply)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         """Merge one batch and publish the months it touched."""

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.columns import BLOCK, DAILY_UNITS, LOADED_AT
 from shelfcast.operators.cleaning import BAD_PRICE, BAD_UNITS, INCOMPLETE, clean_sales, drop_reason
 from shelfcast.settings import SalesLimits
-from shelfcast.sources.csv_files import LINE_TEXT, SALES_LAYOUT, parse_lines, require_field_order
+from shelfcast.sources.csv_files import LINE_TEXT, SALES_LAYOUT, parse_lines
 from shelfcast.sources.tables import SALES_SCHEMA
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.streaming.feeds import Feed, state_partitions
+from shelfcast.streaming.feeds import Feed
 
 _QUALITY_SCHEMA = (
     "load_day date, n_rows bigint, n_incomplete bigint, n_outliers bigint, "
@@ -24,14 +24,14 @@ _QUALITY_SCHEMA = (
 
 @dataclass(frozen=True)
 class SalesCsvStream:
-    """Appends the valid records of headed sales CSV files to a Parquet table, each exactly once."""
+    """Appends the valid records of headed sales CSV files to a Parquet table, each once. Fields go by position."""
 
     folder: str
     limits: SalesLimits = SalesLimits()
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume. Headers, blank lines and bad records hold no five numbers and are simply not kept."""
-        records = parse_lines(require_field_order(feed.lines(), SALES_LAYOUT), SALES_LAYOUT).drop(LINE_TEXT)
+        records = parse_lines(feed.lines(), SALES_LAYOUT).drop(LINE_TEXT)
         writer = feed.writer(clean_sales(records, self.limits), self.folder)
         return writer.format("parquet").start(f"{self.folder}/sales")
 
@@ -67,9 +67,8 @@ class LoadQualityStream:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume. Rows are counted before the shuffle, so a few state stores serve any volume."""
-        report = load_quality(feed.sales(), self.limits)
-        with state_partitions(feed.spark, 4):
-            return feed.for_each_batch(report, self.folder, self.apply, mode="complete")
+        report = load_quality(feed.with_state_stores(4).sales(), self.limits)
+        return feed.for_each_batch(report, self.folder, self.apply, mode="complete")
 
     def apply(self, report: DataFrame, batch_id: int) -> None:
         """Publish the report as it stands after a batch."""

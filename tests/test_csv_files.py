@@ -3,10 +3,10 @@
 import gzip
 
 import pytest
-from pyspark.errors import PySparkException
 
 from shelfcast.plans.ingest import audit_sales_load, ingest_requests_csv, ingest_sales_csv
-from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines, read_complete_records
+from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, CsvLines, read_complete_records, read_records
+from shelfcast.sources.storage import list_names, shared_folder
 from shelfcast.sources.tables import read_requests
 from tests.support.folders import REQUESTS_HEADER, SALES_HEADER, write_lines
 from tests.support.frames import executed_plan, tuples
@@ -23,6 +23,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
 
     assert len(records) == 898 + 38 + 1
     assert all(row.line_no == row.id and row.file_id.endswith(f"/{row.shop_id}.csv") for row in records)
+    assert sorted(read_records(spark, str(tmp_path), REQUESTS_LAYOUT).collect()) == sorted(row[:2] + row[3:] for row in records)
 
 
 def test_padded_and_quoted_header_names_decide_the_field_order(spark, tmp_path):
@@ -34,7 +35,7 @@ def test_padded_and_quoted_header_names_decide_the_field_order(spark, tmp_path):
 def test_files_that_disagree_on_the_field_order_are_refused(spark, tmp_path):
     write_lines(tmp_path / "a.csv", REQUESTS_HEADER, "1,20,30")
     folder = write_lines(tmp_path / "b.csv", "ID,item_id,shop_id", "2,30,20")
-    with pytest.raises(PySparkException, match="must order their fields"):
+    with pytest.raises(ValueError, match="must order their fields"):
         read_complete_records(spark, folder, REQUESTS_LAYOUT).collect()
 
 
@@ -87,3 +88,11 @@ def test_the_quarantine_holds_each_dropped_record_with_the_first_rule_it_breaks(
         (4, lines[2], "bad_price"),
         (5, lines[3], "bad_units"),
     ]
+
+
+def test_a_stray_header_in_another_order_is_a_bad_record_and_a_load_leaves_no_scratch(spark, tmp_path):
+    folder = write_lines(tmp_path / "raw" / "a.csv", REQUESTS_HEADER, "1,2,3", "item_id,shop_id,ID", "4,5,6")
+    scratch = list_names(spark, f"{shared_folder(spark)}/shelfcast-*")
+    loaded = ingest_requests_csv(spark, folder, str(tmp_path / "table"))
+    assert tuples(loaded.drop("file_id")) == [(2, 1, 2, 3), (4, 4, 5, 6)]
+    assert list_names(spark, f"{shared_folder(spark)}/shelfcast-*") == scratch

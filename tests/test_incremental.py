@@ -101,3 +101,23 @@ def test_score_batches_may_come_in_any_order_and_twice(spark, tmp_path):
 
     table.merge(scores_frame(spark, [(2, 1, 10, 0.5, 1.0, None)]))
     assert tuples(table.read())[0] == (1, 10, 2, 0.5)
+
+
+def test_a_pair_that_is_unrequested_for_a_while_misses_no_late_sales(spark, tmp_path):
+    sales = sales_frame(spark, [sale(0, 1, 10, 3.0), sale(1, 1, 11, 1.0), sale(0, 1, 10, 4.0, day=80)])
+    both = requests_frame(spark, [(0, 1, 10), (1, 1, 11)])
+    table = HistoryTable(spark, str(tmp_path))
+    table.rebuild(sales, both, FIRST_DAY + timedelta(days=70))
+    for day, requests in ((85, both.where("item_id = 11")), (90, both)):
+        table.refresh(sales, requests, FIRST_DAY + timedelta(days=day))
+        assert_same_rows(table.read(), history_rows(Demand.of(sales, requests)))
+
+
+def test_small_batches_leave_other_files_alone_until_they_are_compacted_and_expire(spark, tmp_path):
+    forecasts, seen = CurrentForecasts(spark, str(tmp_path)), []
+    for number in range(12):
+        forecasts.merge(scores_frame(spark, [(number, 1, min(number, 2), 1.0, float(number), None)]))
+        seen.append(forecasts.table.live_folders())
+    assert list(map(len, seen)) == [1, 2, 3, 4, 5, 6, 7, 1, 2, 3, 4, 5] and seen[0][0] in seen[6]
+    assert sorted(map(str, (tmp_path / "data").iterdir())) == sorted(seen[-1])
+    assert tuples(forecasts.read()) == [(1, 0, 0, 0.0), (1, 1, 1, 1.0), (1, 2, 11, 11.0)]

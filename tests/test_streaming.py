@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answer, whatever the batch boundaries and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -70,6 +72,27 @@ def test_a_job_survives_a_stop_before_and_after_every_commit(spark, odd_dir, tmp
     assert_same_rows(job.read(spark), expected)
 
 
+def backdate(path):
+    """Give a file the times it would have if it were a year-old backfill."""
+    os.utime(path, (time.time() - 365 * 86_400,) * 2)
+
+
+@pytest.mark.parametrize("name", ["monthly", "pairs", "quality", "tracking", "answers"])
+def test_a_year_old_file_that_lands_after_a_restart_counts_once(spark, odd_dir, tmp_path, name):
+    job, source, expected = case(name, spark, odd_dir, str(tmp_path / "out"))
+    rows = [tuple(row.values()) for row in pq.read_table(tables.table_path(odd_dir, source)).to_pylist()]
+    feed = Feed(spark, str(tmp_path / "landing"))
+    write_table(tmp_path / "landing" / "new.parquet", source, rows[::2])
+    job.start(feed).awaitTermination()
+
+    write_table(tmp_path / "landing" / "old.parquet", source, rows[1::2])
+    backdate(tmp_path / "landing" / "old.parquet")
+    for _ in range(2):
+        job.start(feed).awaitTermination()
+
+    assert_same_rows(job.read(spark), expected)
+
+
 def test_a_late_return_undoes_a_selling_month_and_only_its_pair_is_published(spark, tmp_path):
     job, feed = PairHistoryStream(str(tmp_path / "out")), Feed(spark, str(tmp_path / "landing"))
     arrivals = [[sale(0, 1, 10, 2.0), sale(3, 1, 10, 1.0, 8.0), sale(3, 1, 11, 1.0)], [sale(3, 1, 10, -1.0, 6.0)]]
@@ -89,6 +112,8 @@ def test_csv_files_are_appended_once_across_restarts_and_while_polling(spark, tm
         job.start(Feed(spark, str(landing))).awaitTermination()
 
     write_lines(landing / "b.csv", SALES_HEADER.replace(",", " , "), "", ',1.9,"2",10,0,-1', "b,0,1,10,-5,1")
+    write_lines(landing / "c.csv", SALES_HEADER, ",".join(reversed(SALES_HEADER.split(","))))
+    backdate(landing / "b.csv")
     polling = job.start(Feed(spark, str(landing), interval="100 milliseconds"))
     polling.processAllAvailable()
     polling.stop()
