@@ -22,6 +22,7 @@ from shelfcast.operators.history import history_at, with_history
 from shelfcast.operators.monthly import block_literal, global_month_stats, item_month_stats, shop_month_stats
 from shelfcast.operators.panel import Demand, dense_panel, with_labels
 from shelfcast.operators.prices import effective_price_cap
+from shelfcast.operators.ranges import KeyRanges
 from shelfcast.operators.skew import SLICE, find_hot_keys, join_lookup
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.storage import materialize
@@ -97,7 +98,9 @@ def feature_matrix(demand: Demand, settings: FeatureSettings = FeatureSettings()
     )
     rows = with_labels(rows, demand.last_block)
     if ordered:
-        rows = rows.repartitionByRange(*PAIR).sortWithinPartitions(SPLIT, *PAIR, BLOCK)
+        ranges = KeyRanges.of(demand.pairs, F.struct(*PAIR))
+        rows = rows.repartitionById(ranges.count, ranges.number(F.struct(*PAIR)))
+        rows = rows.sortWithinPartitions(SPLIT, *PAIR, BLOCK)
     return rows.withColumns(features).select(*FEATURE_COLUMNS, LABEL, SPLIT)
 
 

@@ -1,4 +1,4 @@
-"""Ordered ranges of an integer key, found from the key alone.
+"""Work in the order of a key without a single task: ordered ranges, and running totals over them.
 
 ``repartitionByRange`` samples its input and so computes all of it twice. Wide or costly rows are better placed by
 bounds that come from a narrow column.
@@ -6,19 +6,23 @@ bounds that come from a narrow column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import or_zero
 from shelfcast.rows import constant_array, shuffle_partitions
+from shelfcast.sources.storage import materialize
 
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """The smallest key of each range, in ascending order. Each is a key that really occurs."""
+    """The smallest key of each range, in ascending order. Keys are integers, or structs of them."""
 
-    starts: tuple[int, ...]
+    starts: tuple
+    key_type: str
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column, n_ranges: int | None = None) -> KeyRanges:
@@ -26,7 +30,7 @@ class KeyRanges:
         keys = rows.select(key.alias("key")).dropna()
         placed = keys.repartitionByRange(n_ranges or shuffle_partitions(rows.sparkSession), "key")
         smallest = placed.groupBy(F.spark_partition_id()).agg(F.min("key")).collect()
-        return cls(tuple(sorted(start for _, start in smallest)))
+        return cls(tuple(sorted(start for _, start in smallest)), keys.dtypes[0][1])
 
     @property
     def count(self) -> int:
@@ -40,4 +44,23 @@ class KeyRanges:
 
     def start(self, number: Column) -> Column:
         """The smallest key of a range, or null if there is no such range."""
-        return F.get(constant_array(self.starts, "bigint"), number)
+        starts = [start.asDict() if isinstance(start, Row) else start for start in self.starts]
+        return F.get(constant_array(starts, self.key_type), number)
+
+
+def with_totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Add ``NAME_before``, each column's sum over the earlier rows of the same group. ``order`` must leave no ties.
+
+    A group is summed in ranges, and only one subtotal per range meets in a task. ``rows`` are read twice.
+    """
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("range", F.spark_partition_id()), "ranges")
+    part = [*by, "range"]
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return or_zero(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    across, within = Window.partitionBy(*by).orderBy("range"), Window.partitionBy(part).orderBy(*order)
+    subtotals = ranged.groupBy(part).agg(*(F.sum(name).alias(name) for name in columns))
+    offsets = subtotals.select(*part, *(before(name, across).alias(f"{name}_before") for name in columns))
+    running = {f"{name}_before": F.col(f"{name}_before") + before(name, within) for name in columns}
+    return ranged.join(offsets, part).withColumns(running)

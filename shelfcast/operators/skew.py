@@ -7,21 +7,21 @@ found up front and cut into slices, each of which gets its own copy of the key's
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR
-from shelfcast.rows import constant_table, shuffle_partitions
+from shelfcast.rows import shuffle_partitions
+from shelfcast.sources.storage import materialize
 
 ROWS_PER_SLICE_SETTING = "spark.shelfcast.join.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 500_000
 
-MAX_HOT_KEYS = 10_000
-"""Bounds the list that is broadcast. A key that misses it holds less than 1/10,000 of the rows and is joined whole."""
+MAX_BROADCAST_KEYS = 4_000_000
+"""Up to this many hot keys, 64 MB, are broadcast. That covers two trillion rows; any more are joined instead."""
 
 SLICE = "slice"
 
@@ -31,12 +31,12 @@ class HotKeys:
     """The number of slices for each hot value of ``columns``, by the value's hash. Without any, nothing is sliced."""
 
     columns: tuple[str, ...]
-    slices: dict[int, int] = field(default_factory=dict)
+    slices: DataFrame | None = None
 
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.columns, SLICE] if self.slices else list(self.columns)
+        return list(self.columns) if self.slices is None else [*self.columns, SLICE]
 
     def spread(self, rows: DataFrame, *by: str) -> DataFrame:
         """Put each row into one of its key's slices; rows that agree in ``by`` get the same one."""
@@ -47,19 +47,22 @@ class HotKeys:
         return self._with_slice(lookup, lambda n_slices: F.explode(F.sequence(F.lit(0), n_slices - 1)))
 
     def _with_slice(self, table: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        if not self.slices:
+        if self.slices is None:
             return table
-        hot = F.broadcast(constant_table(table.sparkSession, self.slices.items(), "hot_key bigint, n_slices bigint"))
-        sized = table.join(hot, F.xxhash64(*self.columns) == F.col("hot_key"), "left")
+        sized = table.join(self.slices, F.xxhash64(*self.columns) == F.col("hot_key"), "left")
         return sized.select(*table.columns, choose(F.coalesce("n_slices", F.lit(1))).alias(SLICE))
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int = 1) -> HotKeys:
     """The keys that exceed one slice, if each of ``rows`` stands for ``weight`` rows of the join."""
     slice_rows = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    sizes = rows.groupBy(F.xxhash64(*columns)).agg((F.count("*") * weight).alias("size"))
-    hottest = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(columns), {key: math.ceil(size / slice_rows) for key, size in hottest.collect()})
+    n_slices = F.ceil(F.count("*") * weight / slice_rows).alias("n_slices")
+    hot = rows.groupBy(F.xxhash64(*columns).alias("hot_key")).agg(n_slices).where("n_slices > 1")
+    n_hot = hot.count()
+    if not n_hot:
+        return HotKeys(tuple(columns))
+    stored = materialize(hot, "hot-keys")
+    return HotKeys(tuple(columns), F.broadcast(stored) if n_hot <= MAX_BROADCAST_KEYS else stored)
 
 
 def join_lookup(

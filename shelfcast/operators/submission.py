@@ -33,7 +33,7 @@ def last_month_forecasts(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One row per request, however incomplete or repeated, with ``has_score`` and its forecast, 0 without one."""
     hot = find_hot_keys(requests, PAIR)
-    numbered = with_row_ids(requests) if hot.slices else requests
+    numbered = requests if hot.slices is None else with_row_ids(requests)
     answered = join_lookup(numbered, forecasts.select(*PAIR, FORECAST), hot, spread_by=[ROW_ID])
     return answered.select(
         *REQUEST_COLUMNS, F.col(FORECAST).isNotNull().alias("has_score"), clip_units(or_zero(FORECAST)).alias(UNITS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfcast.columns import FEATURE_COLUMNS, PAIR_MONTH
 from shelfcast.functions import demand as derived
 from shelfcast.functions.calendar import calendar_features, cyclic_month
-from shelfcast.operators import features, panel, prices
+from shelfcast.operators import drift, features, panel, prices
 from shelfcast.operators.cleaning import clean_sales, requested_pairs
 from shelfcast.operators.history import LAGS, with_history
 from shelfcast.operators.monthly import last_block, monthly_sales
@@ -222,3 +222,29 @@ def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_MANIFEST_SQL = f"""
 WITH {monthly_tables()}
 SELECT {FEATURE_COLUMNS} AS feature_cols, last_block AS max_block, last_block + 1 AS test_block FROM horizon"""
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the validation and coming months lies from that of the training rows."""
+    return drift.feature_drift(feature_matrix(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {feature_tables_sql()},
+cells AS (
+    SELECT split, unnest({drift.MEASURED_FEATURES}) AS feature,
+        unnest([{", ".join(f"{name}::DOUBLE" for name in drift.MEASURED_FEATURES)}]) AS x
+    FROM features),
+wanted AS (FROM unnest({drift.MEASURED_FEATURES}) AS names(feature), unnest(['valid', 'test']) AS splits(split)),
+sides AS (
+    SELECT wanted.*, x, cells.split = 'train' AS trains
+    FROM wanted LEFT JOIN cells ON cells.feature = wanted.feature AND cells.split IN ('train', wanted.split)),
+shares AS (
+    SELECT *, sum(trains::INT) OVER up_to / nullif(sum(trains::INT) OVER whole, 0) AS train_share,
+        sum((NOT trains)::INT) OVER up_to / nullif(sum((NOT trains)::INT) OVER whole, 0) AS own_share
+    FROM sides
+    WINDOW whole AS (PARTITION BY feature, split), up_to AS (PARTITION BY feature, split ORDER BY round(x, 6)))
+SELECT feature, split, count(*) FILTER (NOT trains) AS n, count(*) FILTER (trains) AS n_train,
+    avg(x) FILTER (NOT trains) AS mean_value, avg(x) FILTER (trains) AS train_mean,
+    max(abs(own_share - train_share)) AS distance
+FROM shares GROUP BY ALL"""

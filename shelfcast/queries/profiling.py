@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import DAILY_PRICE, LOADED_AT, PRICE, SALE_DATE, SALES_NUMBERS
+from shelfcast.columns import DAILY_PRICE, LOADED_AT, PAIR_MONTH, PRICE, REQUEST_COLUMNS, SALE_DATE, SALES_NUMBERS
 from shelfcast.operators import histograms, profiling
 from shelfcast.operators.cleaning import has_pair_month
 from shelfcast.operators.monthly import last_block
@@ -62,6 +62,27 @@ SELECT row_number() OVER (
 FROM daily_sales QUALIFY row_no <= 5"""
 
 
+def requests_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five requests by id, shop and item."""
+    return profiling.preview(tables.forecast_requests(spark, data_dir), REQUEST_COLUMNS)
+
+
+REQUESTS_PREVIEW_SQL = """
+SELECT row_number() OVER (ORDER BY id, shop_id, item_id)::INT AS row_no, * FROM forecast_requests QUALIFY row_no <= 5"""
+
+
+def monthly_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the unfiltered monthly sales by month, shop and item."""
+    return profiling.preview(profiling.monthly_sales_raw(tables.daily_sales(spark, data_dir)), PAIR_MONTH)
+
+
+MONTHLY_PREVIEW_SQL = f"""
+WITH {OBSERVED_TABLES}
+SELECT row_number() OVER (ORDER BY date_block_num, shop_id, item_id)::INT AS row_no,
+    date_block_num, shop_id, item_id, net AS item_cnt_month, y AS item_cnt_month_clip, price_mean
+FROM observed QUALIFY row_no <= 5"""
+
+
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and months that the sales cover, and how many dates are unreadable."""
     return profiling.date_coverage(tables.daily_sales(spark, data_dir))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import FORECAST, LABEL, PAIR
 from shelfcast.functions.demand import lag_name
-from shelfcast.operators import safety_stock, stock
+from shelfcast.operators import allocation, safety_stock, stock
+from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.submission import usable_forecasts
 from shelfcast.plans.orders import plan_orders_from_scores
 from shelfcast.queries.evaluation import validation_forecasts
-from shelfcast.queries.sql import SCORED_TABLES, clip_sql, histogram_sql
+from shelfcast.queries.sql import SCORED_TABLES, clip_sql, histogram_sql, monthly_tables
 from shelfcast.sources import tables
 from shelfcast.sources.storage import materialize, scratch_folder
 
@@ -147,3 +149,68 @@ FROM stocked GROUP BY ALL"""
 def safety_factor_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest safety factor that would have met each fill-rate goal in the last month."""
     return safety_stock.safety_factor_search(_scored(spark, data_dir))
+
+
+def item_priority_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's revenue and its A, B or C class, to find those that deserve extra safety stock."""
+    return allocation.priority_classes(clean_sales(tables.daily_sales(spark, data_dir)))
+
+
+ITEM_PRIORITY_CLASSES_SQL = f"""
+WITH {monthly_tables()},
+items AS (SELECT item_id, round(sum(item_price * item_cnt_day), 4) AS revenue FROM kept GROUP BY ALL),
+ranked AS (
+    SELECT *, rank() OVER (ORDER BY revenue DESC) AS revenue_rank, sum(greatest(revenue, 0)) OVER () AS earned,
+        sum(revenue) OVER (ORDER BY revenue DESC RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS above
+    FROM items)
+SELECT item_id, revenue, revenue_rank, CASE WHEN revenue > 0 THEN coalesce(above, 0) / earned END AS share_above,
+    CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS priority
+FROM ranked"""
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of each item to move from overstocked shops to those short of their target for the coming month."""
+    return allocation.transfer_plan(next_month_orders(spark, data_dir))
+
+
+STOCK_TRANSFERS_SQL = f"""
+WITH sides AS (SELECT *, on_hand > target AS gives, floor(abs(on_hand - target)) AS n FROM ({NEXT_MONTH_ORDERS_SQL})),
+queues AS (SELECT *, sum(n) OVER (PARTITION BY item_id, gives ORDER BY n DESC, shop_id) AS upto FROM sides WHERE n > 0)
+SELECT item_id, giver.shop_id AS from_shop_id, taker.shop_id AS to_shop_id,
+    (least(giver.upto, taker.upto) - greatest(giver.upto - giver.n, taker.upto - taker.n))::BIGINT AS units
+FROM queues AS giver JOIN queues AS taker USING (item_id)
+WHERE giver.gives AND NOT taker.gives AND units > 0"""
+
+
+def carried_stock_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's orders, leftovers and lost demand over the scored months, with stock carried from month to month."""
+    forecasts = usable_forecasts(tables.outside_scores(spark, data_dir))
+    return allocation.carried_stock(forecasts, clean_sales(tables.daily_sales(spark, data_dir)))
+
+
+CARRIED_STOCK_SQL = f"""
+WITH RECURSIVE {SCORED_TABLES},
+usable AS (FROM scores WHERE yhat IS NOT NULL AND date_block_num BETWEEN 0 AND (SELECT last_block FROM horizon)),
+grid AS (
+    SELECT *, unnest(range((SELECT min(date_block_num) FROM usable), (SELECT last_block + 1 FROM horizon)))::INT
+        AS date_block_num
+    FROM (SELECT DISTINCT shop_id, item_id FROM usable)),
+lagged AS (SELECT date_block_num + 1 AS date_block_num, shop_id, item_id, y AS last_y FROM monthly),
+series AS (
+    SELECT grid.*, coalesce(y, 0) AS y, unnest(['modelo_final', 'baseline_lag1']) AS policy,
+        unnest([coalesce(yhat, 0), coalesce(last_y, 0)]) AS forecast
+    FROM grid
+    LEFT JOIN usable USING (date_block_num, shop_id, item_id)
+    LEFT JOIN monthly USING (date_block_num, shop_id, item_id)
+    LEFT JOIN lagged USING (date_block_num, shop_id, item_id)),
+spreads AS (SELECT policy, date_block_num + 1 AS date_block_num, stddev_pop(y - forecast) AS sigma FROM series GROUP BY ALL),
+targets AS (SELECT *, {clip_sql("forecast + 1.6449 * sigma")} AS target FROM series JOIN spreads USING (policy, date_block_num)),
+opening AS (
+    SELECT policy, date_block_num + 1 AS date_block_num, shop_id, item_id, y AS on_hand
+    FROM series WHERE date_block_num = (SELECT min(date_block_num) FROM usable)
+    UNION ALL
+    SELECT policy, date_block_num + 1, shop_id, item_id, greatest(greatest(on_hand, target) - y, 0)
+    FROM opening JOIN targets USING (policy, date_block_num, shop_id, item_id))
+SELECT policy, date_block_num, shop_id, item_id, y, on_hand, target, greatest(target - on_hand, 0) AS order_qty,
+    greatest(on_hand + order_qty - y, 0) AS end_inv, greatest(y - on_hand - order_qty, 0) AS lost
+FROM opening JOIN targets USING (policy, date_block_num, shop_id, item_id)"""

@@ -70,6 +70,12 @@ STATEMENTS = {
     stock.stockout_cost_sensitivity: stock.STOCKOUT_COST_SENSITIVITY_SQL,
     stock.service_level_sweep: stock.SERVICE_LEVEL_SWEEP_SQL,
     stock.banded_safety_stock: stock.BANDED_SAFETY_STOCK_SQL,
+    stock.item_priority_classes: stock.ITEM_PRIORITY_CLASSES_SQL,
+    stock.stock_transfer_plan: stock.STOCK_TRANSFERS_SQL,
+    stock.carried_stock_backtest: stock.CARRIED_STOCK_SQL,
+    features.feature_drift_report: features.FEATURE_DRIFT_SQL,
+    profiling.requests_preview: profiling.REQUESTS_PREVIEW_SQL,
+    profiling.monthly_preview: profiling.MONTHLY_PREVIEW_SQL,
 }
 
 
