@@ -56,7 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read back by the next stage."""
+    """Apply all stages to the folder's ``documents``. Each result is stored as Parquet and read back by the next
+    stage.
+    """
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -25,7 +25,9 @@ def spanning_links(links: np.ndarray) -> np.ndarray:
 
 def _stored_edges(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     """Each link once, pointing from its larger ``node`` to its smaller ``parent``."""
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"), moved.alias("moved"))
+    edges = links.select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"), moved.alias("moved")
+    )
     distinct = edges.where("node != parent").groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
     return materialize(distinct, "edges")
 

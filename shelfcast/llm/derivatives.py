@@ -1,8 +1,8 @@
 """Derivatives of archived responses: a JSON ``metadata`` record (WAT) and a plain-text ``conversion`` record (WET).
 
 Both refer to their response by its identifier and name each other as concurrent. The metadata keeps the response's
-archive and HTTP headers, stated digests included, beside digests computed afresh, so damage stays visible. Each response
-is converted where it is read, without a shuffle.
+archive and HTTP headers, stated digests included, beside digests computed afresh, so damage stays visible. Each
+response is converted where it is read, without a shuffle.
 """
 
 from __future__ import annotations

@@ -49,7 +49,9 @@ def _count_ngrams(texts: Sequence[str], groups: np.ndarray) -> tuple[np.ndarray,
     codes, starts = fold(texts, "LM")
     codes = np.maximum(codes, _PADDING).astype(np.uint64)
     owners = np.repeat(groups.astype(np.uint64) << _GRAM_BITS, np.diff(starts))
-    keys, counts = np.unique(owners | codes[:-2] << _SHIFTS[0] | codes[1:-1] << _SHIFTS[1] | codes[2:], return_counts=True)
+    keys, counts = np.unique(
+        owners | codes[:-2] << _SHIFTS[0] | codes[1:-1] << _SHIFTS[1] | codes[2:], return_counts=True
+    )
     first, second = ((keys >> shift & _CODE_MASK) != _PADDING for shift in _SHIFTS[:2])
     found = []
     for shift, within_word in zip(_SHIFTS, (first, first | second, second)):
@@ -78,7 +80,8 @@ class LanguageProfiles:
     document_size: int = 300
 
     def identify(self, text: Column) -> Column:
-        """A struct of the nearest language ``lang`` and a ``score``: 1 less its distance's share of the greatest possible.
+        """A struct of the nearest language ``lang`` and a ``score``: 1 less its distance's share of the greatest
+        possible.
 
         An n-gram that a language lacks is ``size`` places off. Of equally near languages the first in alphabetical
         order wins. A text that is null or has no letter is ``und`` with score 0, as is any text if nothing was learned.
@@ -93,7 +96,9 @@ class LanguageProfiles:
 
     @cached_property
     def _rank_table(self) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The languages, all their n-grams in key order, and each language's ranks; the last column is for all others."""
+        """The languages, all their n-grams in key order, and each language's ranks; the last column is for all
+        others.
+        """
         languages = sorted(self.ngrams)
         packed = [[_packed(ngram) for ngram in self.ngrams[language]] for language in languages]
         known = np.array(sorted({_GRAM_MASK}.union(*packed)))
@@ -128,9 +133,13 @@ def _ngrams_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1000, document_size: int = 300) -> LanguageProfiles:
-    """Count n-grams over every whole ``text`` with a ``lang``. Rows that lack either are skipped; repeats count again."""
+    """Count n-grams over every whole ``text`` with a ``lang``. Rows that lack either are skipped; repeats count
+    again.
+    """
     ship_package(labelled.sparkSession)
-    partial = labelled.select("lang", "text").dropna().mapInArrow(_ngrams_by_language, "lang string, ngram long, n long")
+    partial = labelled.select("lang", "text").dropna().mapInArrow(
+        _ngrams_by_language, "lang string, ngram long, n long"
+    )
     counts = partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     length = sum((F.col("ngram") % (1 << shift) > 0).cast("int") for shift in _SHIFTS[:2])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), length, "ngram"))
@@ -143,7 +152,9 @@ def learn_profiles(labelled: DataFrame, size: int = 1000, document_size: int = 3
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Every row with ``lang_pred`` and ``score``, which replace any columns of those names. Only ``text`` is looked at."""
+    """Every row with ``lang_pred`` and ``score``, which replace any columns of those names. Only ``text`` is looked
+    at.
+    """
     ship_package(docs.sparkSession)
     judged = docs.withColumn("lang_pred", profiles.identify(F.col("text")))
     return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})

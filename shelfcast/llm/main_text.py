@@ -80,9 +80,14 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int =
     """
     ship_package(labelled.sparkSession)
     sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages)
-    examples = sample.mapInArrow(_examples, from_arrow_schema(_EXAMPLES)).where(F.size("labels") <= max_blocks).collect()
+    examples = sample.mapInArrow(
+        _examples, from_arrow_schema(_EXAMPLES)
+    ).where(F.size("labels") <= max_blocks).collect()
     return fit_chain_model(
-        [(Chain([names.split(" ") for names in features], relations), labels) for features, relations, labels in examples]
+        [
+            (Chain([names.split(" ") for names in features], relations), labels)
+            for features, relations, labels in examples
+        ]
     )
 
 

@@ -84,7 +84,9 @@ def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int], capac
     """Add ``rank``, from 0: the pieces in earlier lanes of the same length, plus the place in the piece's own lane."""
     lane_pieces = max(sum(histogram.values()) // MAX_LANES + 1, MIN_LANE_PIECES)
     n_lanes = constant_array([histogram.get(length, 0) // lane_pieces + 1 for length in range(capacity + 1)], "int")
-    laned = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.get(n_lanes, F.col("length").cast("int"))))
+    laned = pieces.withColumn(
+        "lane", F.pmod(F.xxhash64("doc_id", "piece"), F.get(n_lanes, F.col("length").cast("int")))
+    )
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "rest")) - 1
@@ -128,5 +130,7 @@ def pack_sequences(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY
         F.col("parts.piece").alias("pieces"),
         F.col("parts.length").alias("lengths"),
         "n_tokens",
-        encoding.as_array(F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))).alias("input_ids"),
+        encoding.as_array(
+            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
+        ).alias("input_ids"),
     )

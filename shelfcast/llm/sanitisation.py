@@ -3,9 +3,10 @@
 A *protected entity* is one particular e-mail address, IP address, card number or phone number, or a term that the
 policy names. Masking it is not enough if the words around it give it away, as a surname does an address. So the whole
 corpus is counted: the documents that mention entity ``c``, those that have term ``t``, and those with ``t`` near ``c``.
-The term *discloses* ``PMI(c; t) / IC(c)`` of the entity, where ``IC(c) = -log p(c)``; that is 1 if the term never occurs
-without the entity. In the documents where they meet, a term that discloses too much gives way to its most specific
-generalisation that does not, and is removed if there is none. Documents without an entity are left as they are.
+The term *discloses* ``PMI(c; t) / IC(c)`` of the entity, where ``IC(c) = -log p(c)``; that is 1 if the term never
+occurs without the entity. In the documents where they meet, a term that discloses too much gives way to its most
+specific generalisation that does not, and is removed if there is none. Documents without an entity are left as they
+are.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ COUNTED_AT_ONCE = 8 << 20
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _REWRITTEN = pa.struct({"text": pa.string(), "spans": _SPANS})
-_CONTEXTS = pa.schema({"doc_key": pa.int64(), "text_hash": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.int64())})
+_CONTEXTS = pa.schema(
+    {"doc_key": pa.int64(), "text_hash": pa.int64(), "entity": pa.string(), "terms": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -173,7 +176,9 @@ def _revealing_terms(docs: DataFrame, suspects: DataFrame, policy: Policy, ladde
     return present.groupBy("doc_key").agg(F.collect_set("term").alias("terms"))
 
 
-def _generalised(ladder: _Ladder, text: str, mentions: Sequence[Span], terms: Sequence[int]) -> Iterator[tuple[Span, str]]:
+def _generalised(
+    ladder: _Ladder, text: str, mentions: Sequence[Span], terms: Sequence[int]
+) -> Iterator[tuple[Span, str]]:
     """Every revealing word outside the mentions, with what stands in for it."""
     words = Words([text])
     reveals = np.isin(ladder.terms(words), terms)
@@ -203,8 +208,8 @@ def _rewritten(policy: Policy, ladder: _Ladder, text: str, terms: Sequence[int]
 def sanitise(docs: DataFrame, policy: Policy = Policy(), spans_col: str | None = "spans") -> DataFrame:
     """Every row with its ``text`` sanitised: mentions become ``[EMAIL]`` and the like, and revealing words give way.
 
-    ``spans_col``, unless None, is added or replaced. It lists ``kind``, ``start`` and ``end`` of all that was changed, in
-    code points of the original: ``email``, ``ip``, ``card``, ``phone``, ``protected`` and ``term``, each by place.
+    ``spans_col``, unless None, is added or replaced. It lists ``kind``, ``start`` and ``end`` of all that was changed,
+    in code points of the original: ``email``, ``ip``, ``card``, ``phone``, ``protected`` and ``term``, each by place.
     Null and empty texts stay as they are and have no spans. Repeated rows are all returned, and each counts as a
     document. Ids may be null, and no other column is touched.
     """

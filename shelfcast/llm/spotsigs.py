@@ -48,7 +48,8 @@ def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Co
     """A text's distinct signatures as sorted 64-bit hashes. Words are runs of letters and digits, in any case.
 
     A chain is cut short by the end of the text. If no anchor is followed by a content word, as in a list or an unknown
-    language, every word starts a chain. A text without words has itself as its one signature; null is empty and has none.
+    language, every word starts a chain. A text without words has itself as its one signature; null is empty and has
+    none.
     """
     text = F.coalesce(text, F.lit(""))
     anchors = sorted(settings.anchors)
@@ -64,9 +65,13 @@ def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Co
 
     def signatures(words: Column) -> Column:
         spots = _let(F.filter(words, lambda word: ~word.isin(anchors)), lambda content: anchored(words, content))
-        plain = F.transform(words, lambda word, place: F.xxhash64(word, *(F.get(words, place + step) for step in steps)))
+        plain = F.transform(
+            words, lambda word, place: F.xxhash64(word, *(F.get(words, place + step) for step in steps))
+        )
         wordless = F.array_repeat(F.xxhash64(text), (text != "").cast("int"))
-        return _let(spots, lambda found: F.when(F.size(found) > 0, found).when(F.size(words) > 0, plain).otherwise(wordless))
+        return _let(
+            spots, lambda found: F.when(F.size(found) > 0, found).when(F.size(words) > 0, plain).otherwise(wordless)
+        )
 
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.sort_array(F.array_distinct(_let(words, signatures)))
@@ -85,7 +90,8 @@ def length_partition(n_signatures: Column, threshold: float) -> Column:
 def likeness(one: Column, other: Column, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two fingerprints, or 0 if it is below ``threshold``. Two empty ones are equal.
 
-    The similarity cannot exceed the ratio of the lengths, so sets whose lengths are too far apart are never intersected.
+    The similarity cannot exceed the ratio of the lengths, so sets whose lengths are too far apart are never
+    intersected.
     """
     smaller, larger = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
 
@@ -113,7 +119,9 @@ def compare_texts(
         neighbours = F.abs(length_partition(F.size(one), threshold) - length_partition(F.size(other), threshold)) <= 1
         results[f"{name}_likeness"] = likeness(one, other)
         results[f"{name}_matches"] = neighbours & (likeness(one, other, threshold) > 0)
-    return signed.withColumns(results).withColumns({column: fingerprint_text(F.col(column)) for column in sets.values()})
+    return signed.withColumns(results).withColumns(
+        {column: fingerprint_text(F.col(column)) for column in sets.values()}
+    )
 
 
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
@@ -145,7 +153,8 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     """Enough links to connect all sets that are alike, without pairing up the members of a large group of near copies.
 
     First each set is compared with one leader per bucket, which joins most of such a group. Then only the sets outside
-    a bucket's largest class are compared with the rest of it; every pair that is still unconnected includes one of them.
+    a bucket's largest class are compared with the rest of it; every pair that is still unconnected includes one of
+    them.
     """
     index = _index_entries(sets, threshold)
     leaders = index.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n_members"))
@@ -153,18 +162,24 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     roots = find_roots(_verified(members.select("node", "leader").toDF("one", "other"), sets, threshold))
 
     classed = join_salted(members, roots, ["node"], "bucket", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = classed.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("top"))
+    largest = classed.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root")).alias("top")
+    )
     outsiders = join_salted(classed, largest, ["bucket"], "node").where("root != top.root")
     n_slices = F.ceil(F.col("n_members") / MEMBERS_PER_SLICE)
     one = outsiders.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).alias("one")
     other = classed.withColumn("slice", F.pmod("node", n_slices)).alias("other")
     length_ratio = F.least("one.size", "other.size") / F.greatest("one.size", "other.size")
-    met = one.join(other, ["bucket", "slice"]).where((F.col("one.root") != F.col("other.root")) & (length_ratio >= threshold))
+    met = one.join(other, ["bucket", "slice"]).where(
+        (F.col("one.root") != F.col("other.root")) & (length_ratio >= threshold)
+    )
     unordered = met.select(F.least("one.node", "other.node"), F.greatest("one.node", "other.node")).toDF("one", "other")
     return _verified(unordered, sets, threshold).union(roots)
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, settings: SpotSettings = SpotSettings()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, threshold: float = 0.8, settings: SpotSettings = SpotSettings()
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_signatures`` and ``class_id``, the smallest id reachable over alike fingerprints.
 
     No link is missed. Equal fingerprints are searched once. Null and empty texts form one class, repeated rows are all

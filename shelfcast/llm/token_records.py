@@ -192,6 +192,8 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     """The rows of ``read_records`` in an order that ``seed`` decides. Only index entries are sorted, never tokens."""
     shards, numbers = _listed_shards(spark, folder)
     folder = qualified(spark, folder)
-    entries = numbers.mapInArrow(partial(_scan_indexes, folder, shards), "shard long, offset long, size long, before long")
+    entries = numbers.mapInArrow(
+        partial(_scan_indexes, folder, shards), "shard long, offset long, size long, before long"
+    )
     shuffled = entries.orderBy(F.xxhash64(F.lit(seed), "shard", "offset"))
     return shuffled.mapInArrow(partial(_fetch, folder, shards), from_arrow_schema(_RECORDS))

@@ -127,7 +127,9 @@ class Encoding:
         def unpacked_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for values in batches:
                 for part in slices(values):
-                    arrays = [np.frombuffer(one, f"<u{self.id_bytes}").astype(np.int32) for one in as_bytes(values[part])]
+                    arrays = [
+                        np.frombuffer(one, f"<u{self.id_bytes}").astype(np.int32) for one in as_bytes(values[part])
+                    ]
                     yield pa.array(arrays, pa.list_(pa.int32()))
 
         return unpacked_ids(ids)

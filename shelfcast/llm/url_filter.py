@@ -72,9 +72,10 @@ def judge_urls(
 ) -> DataFrame:
     """Every row with ``host``, ``path``, ``rule`` and ``verdict``, which replace any columns of those names.
 
-    ``rules`` have ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. A rule fits its host and all subdomains if
-    the URL's path starts with its own. The longest that fits decides and is shown as host and path; of equally long
-    ones a blocking rule wins. Without a rule, a URL is blocked if it lies at or below a ``host`` of ``blocked_domains``.
+    ``rules`` have ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. A rule fits its host and all subdomains
+    if the URL's path starts with its own. The longest that fits decides and is shown as host and path; of equally long
+    ones a blocking rule wins. Without a rule, a URL is blocked if it lies at or below a ``host`` of
+    ``blocked_domains``.
 
     A URL that is null or has no ``://`` has an empty host and path, and is allowed. A rule's null path is empty, and
     entries without a host or with another verdict are ignored. Repeated rows are all returned.
@@ -85,13 +86,17 @@ def judge_urls(
         BLOCK: entries.where(F.col("verdict") == BLOCK),
         "listed": blocked_domains.select(_ascii_lower("host").alias("host"), F.lit("").alias("path")),
     }
-    urls = pages.select(F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    urls = pages.select(
+        F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
+    )
     n_urls = pages.count()
     for name, listed in lists.items():
         urls = _with_fitting(urls, name, listed.where(F.col("host") != ""), n_urls, max_keys)
 
     def ranked(verdict: str) -> Column:
-        return F.transform(verdict, lambda rule: F.struct(F.length(rule), F.lit(verdict).alias("verdict"), rule.alias("rule")))
+        return F.transform(
+            verdict, lambda rule: F.struct(F.length(rule), F.lit(verdict).alias("verdict"), rule.alias("rule"))
+        )
 
     decided = urls.withColumn("best", F.array_max(F.concat(ranked(ALLOW), ranked(BLOCK))))
     verdict = F.coalesce("best.verdict", F.when(F.size("listed") > 0, BLOCK).otherwise(ALLOW))

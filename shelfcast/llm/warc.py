@@ -1,4 +1,6 @@
-"""Web archive files (ISO 28500). In a DataFrame a record is its ``head``, the header lines, and its binary ``block``."""
+"""Web archive files (ISO 28500). In a DataFrame a record is its ``head``, the header lines, and its binary
+``block``.
+"""
 
 from __future__ import annotations
 
@@ -51,7 +53,9 @@ def record_id(*names: Column) -> Column:
 def build_head(fields: Mapping[str, Column | str], block: Column) -> Column:
     """The head for ``block``, with its digest and length added. Null fields are left out; line breaks become spaces."""
     measured = {**fields, "WARC-Block-Digest": digest(block), "Content-Length": F.octet_length(block)}
-    lines = (F.concat(F.lit(f"{name}: "), _on_one_line(F.lit(value).cast("string"))) for name, value in measured.items())
+    lines = (
+        F.concat(F.lit(f"{name}: "), _on_one_line(F.lit(value).cast("string"))) for name, value in measured.items()
+    )
     return F.concat_ws(CRLF, F.lit(VERSION), *lines)
 
 

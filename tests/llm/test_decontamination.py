@@ -18,7 +18,9 @@ def shingles(text):
 def brute_force(docs, items):
     wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
     present = [(doc_id, shingles(text)) for doc_id, text, *_ in docs]
-    counts = ((doc_id, item_id, len(item), len(item & doc)) for doc_id, doc in present for item_id, item in wanted if item)
+    counts = (
+        (doc_id, item_id, len(item), len(item & doc)) for doc_id, doc in present for item_id, item in wanted if item
+    )
     return [(*row, row[3] / row[2]) for row in counts if row[3] / row[2] >= 0.8]
 
 
@@ -37,11 +39,24 @@ def test_items_of_every_size_are_found_reworded_split_or_cut_in_any_number_of_bl
     for size, text in items:
         words = text.split()
         halves = f"{' '.join(words[: size // 2])} {prose(1, 300)} {' '.join(words[size // 2 :])}"
-        for quoted in (",\n".join(words).upper(), edited(text, size, 1), " ".join(words[size // 7 :]), halves, text[: len(text) // 2]):
-            docs.append((len(docs), f"{prose(1000 + len(docs), len(docs) % 97)} {quoted} {prose(len(docs) + 2000, len(docs) % 5 * 90)}"))
+        for quoted in (
+            ",\n".join(words).upper(),
+            edited(text, size, 1),
+            " ".join(words[size // 7 :]),
+            halves,
+            text[: len(text) // 2],
+        ):
+            docs.append(
+                (
+                    len(docs),
+                    f"{prose(1000 + len(docs), len(docs) % 97)} {quoted} {prose(len(docs) + 2000, len(docs) % 5 * 90)}",
+                )
+            )
     expected = brute_force(docs, items)
     assert {row[-1] == 1 for row in expected} == {True, False}
-    docs_table, items_table, in_blocks = make_docs(spark, docs), make_items(spark, items), SearchSettings(block_bytes=80_000)
+    docs_table, items_table, in_blocks = make_docs(spark, docs), make_items(spark, items), SearchSettings(
+        block_bytes=80_000
+    )
     assert bag(find_contamination(docs_table, items_table)) == bag(expected)
     assert bag(find_contamination(docs_table, items_table, in_blocks)) == bag(expected)
     kept = {row.doc_id for row in drop_contaminated(docs_table, items_table, in_blocks).collect()}
@@ -63,7 +78,16 @@ def test_a_phrase_that_all_items_share_makes_few_candidates():
 
 
 def test_awkward_rows_equal_brute_force(spark, awkward_docs):
-    items = [(1, None), (2, ""), (3, "word"), (4, "the"), (None, prose(9, 20)), (5, prose(7, 30)), (5, prose(7, 30)), (6, prose(10, 15))]
+    items = [
+        (1, None),
+        (2, ""),
+        (3, "word"),
+        (4, "the"),
+        (None, prose(9, 20)),
+        (5, prose(7, 30)),
+        (5, prose(7, 30)),
+        (6, prose(10, 15)),
+    ]
     assert bag(find_contamination(awkward_docs, make_items(spark, items))) == bag(brute_force(AWKWARD_ROWS, items))
     kept = drop_contaminated(awkward_docs, make_items(spark, items))
     assert kept.columns == awkward_docs.columns

@@ -64,7 +64,9 @@ def test_awkward_rows_are_all_judged(awkward_docs):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = make_docs(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, learn_profiles(docs)).collect()} == {("aa", 1)}
+    assert {
+        (row.lang_pred, row.score) for row in identify_languages(docs, learn_profiles(docs)).collect()
+    } == {("aa", 1)}
 
 
 def test_without_training_rows_everything_is_undetermined(spark, no_docs):

@@ -1,4 +1,6 @@
-"""Identifiers and disclosure against plain implementations. All names, addresses and numbers are made up for the test."""
+"""Identifiers and disclosure against plain implementations. All names, addresses and numbers are made up for the
+test.
+"""
 
 import hashlib
 import math
@@ -76,7 +78,18 @@ def listed(spans):
 
 def test_identifiers_equal_the_plain_patterns_on_hostile_text():
     draw, seen = random.Random(5), Counter()
-    parts = [*"0123456789", *"..  --+@@()_a", "255", "256", "007", "1.2.", "@b.c", "4111 1111 1111 1111", "+1 (555) 010", "é😀"]
+    parts = [
+        *"0123456789",
+        *"..  --+@@()_a",
+        "255",
+        "256",
+        "007",
+        "1.2.",
+        "@b.c",
+        "4111 1111 1111 1111",
+        "+1 (555) 010",
+        "é😀",
+    ]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(22)))
         found = find_identifiers(text)

@@ -43,7 +43,9 @@ def connected(spark, prints, **options):
 
 
 def test_the_sample_corpus_equals_brute_force(spark, medium_dir, sample_docs):
-    expected = [(doc_id, f"{value:016x}", smallest) for doc_id, value, smallest in plain_components(sample_docs.collect())]
+    expected = [
+        (doc_id, f"{value:016x}", smallest) for doc_id, value, smallest in plain_components(sample_docs.collect())
+    ]
     assert bag(simhash_components(spark, medium_dir)) == bag(expected)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected})
 
@@ -68,7 +70,9 @@ def test_a_crowded_anchor_is_cut_into_tiles_without_losing_links(spark):
 def test_chains_stars_and_tangles_reach_their_smallest_node(spark):
     draw = random.Random(2)
     shuffled = draw.sample(range(100, 140), 40)
-    links = [(at, at + 1) for at in range(40)] + list(zip(shuffled, shuffled[1:])) + [(999, at) for at in range(500, 700)]
+    links = [(at, at + 1) for at in range(40)] + list(zip(shuffled, shuffled[1:])) + [
+        (999, at) for at in range(500, 700)
+    ]
     links += [(draw.randrange(-99, -1), draw.randrange(-99, -1)) for _ in range(70)] + [(7, 7), (0, 1), (1, 0)]
     known = set(links)
     groups = components({node for link in links for node in link}, lambda *pair: pair in known or pair[::-1] in known)
@@ -78,7 +82,9 @@ def test_chains_stars_and_tangles_reach_their_smallest_node(spark):
 
 def test_awkward_rows_equal_brute_force(awkward_docs):
     rows = simhash.near_duplicate_components(awkward_docs).collect()
-    assert bag((doc_id, value & UNSIGNED, smallest) for doc_id, value, smallest in rows) == bag(plain_components(AWKWARD_ROWS))
+    assert bag(
+        (doc_id, value & UNSIGNED, smallest) for doc_id, value, smallest in rows
+    ) == bag(plain_components(AWKWARD_ROWS))
 
 
 def test_exactly_one_row_of_each_group_stays(awkward_docs):

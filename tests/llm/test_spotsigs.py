@@ -39,8 +39,12 @@ def test_menus_without_anchors_do_not_change_a_fingerprint(spark):
 
 @pytest.mark.parametrize("settings", [SpotSettings(), SpotSettings(spot_distance=2, chain_length=3)])
 def test_likeness_is_the_jaccard_similarity_of_plain_signatures(spark, settings):
-    texts = [text for _, text, _ in AWKWARD_ROWS] + ["the of and", "word the", "no anchor here at", "list lacking anchors"]
-    pairs = [*zip(texts, texts), *zip(texts, texts[1:]), *((prose(n, 99), edited(prose(n, 99), n, n)) for n in range(20))]
+    texts = [text for _, text, _ in AWKWARD_ROWS] + [
+        "the of and", "word the", "no anchor here at", "list lacking anchors"
+    ]
+    pairs = [
+        *zip(texts, texts), *zip(texts, texts[1:]), *((prose(n, 99), edited(prose(n, 99), n, n)) for n in range(20))
+    ]
     expected = [jaccard(plain_signatures(one, settings), plain_signatures(other, settings)) for one, other in pairs]
     rows = compared(spark, pairs, settings=settings).collect()
     assert [(row.other_likeness, row.other_matches) for row in rows] == [(value, value >= 0.8) for value in expected]

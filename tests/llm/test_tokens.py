@@ -35,7 +35,11 @@ def packed(ids):
 
 def plain_pieces(rows, capacity):
     encoded = ((doc_id, plain_ids(text, 0)) for doc_id, text, *_ in rows)
-    return [(doc_id, at // capacity, tuple(ids[at : at + capacity])) for doc_id, ids in encoded for at in range(0, len(ids), capacity)]
+    return [
+        (doc_id, at // capacity, tuple(ids[at : at + capacity]))
+        for doc_id, ids in encoded
+        for at in range(0, len(ids), capacity)
+    ]
 
 
 def plain_best_fit(lengths, capacity):
@@ -67,7 +71,18 @@ def encoding():
 def test_remembering_words_never_changes_the_ids(name):
     memo, draw = tokens._WordMemo(tokenizer(name).to_str()), random.Random(3)
     assert memo.by_word == (name == queries.TOKENIZER)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ​'́Σİße1.-\x00😀漢", "'s", "word", "<|endoftext|>", "<|ENDOFTEXT|>", "J", "\u030c", *"!\"#&,?]", "ᄀ", "ᅡ"]
+    parts = [
+        *" \t\n\r\x0b\x0c\x1c\x85\xa0 ​'́Σİße1.-\x00😀漢",
+        "'s",
+        "word",
+        "<|endoftext|>",
+        "<|ENDOFTEXT|>",
+        "J",
+        "\u030c",
+        *"!\"#&,?]",
+        "ᄀ",
+        "ᅡ",
+    ]
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=draw.randrange(14)))
         assert memo.ids(text.encode()) == packed(plain_ids(text, 0, name)[:-1])
@@ -86,7 +101,9 @@ def test_awkward_rows_are_read_back_in_order_and_shuffled(spark, awkward_docs, t
     token_records.write_records(awkward_docs, folder, Encoding(tokenizer_file(queries.TOKENIZER), 70_000), n_shards=3)
     rows = sorted(AWKWARD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = [plain_ids(text, 70_000) for _, text, _ in rows]
-    expected = [(row[0], start, packed(one)) for row, start, one in zip(rows, accumulate(map(len, ids), initial=0), ids)]
+    expected = [
+        (row[0], start, packed(one)) for row, start, one in zip(rows, accumulate(map(len, ids), initial=0), ids)
+    ]
     assert token_records.read_records(spark, folder).collect() == expected
     first, again, other = (token_records.read_shuffled(spark, folder, seed).collect() for seed in (1, 1, 2))
     assert bag(first) == bag(expected) and first == again and first not in (other, expected)
@@ -124,7 +141,11 @@ def test_only_finished_shards_are_read_and_a_finished_folder_is_kept(spark, no_d
 @given(st.lists(st.integers(1, 24), max_size=120))
 def test_the_plan_over_counts_equals_best_fit_over_pieces(lengths):
     places = [
-        (run.first_sequence + slot // run.per_sequence, run.first_offset + slot % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + slot // run.per_sequence,
+            run.first_offset + slot % run.per_sequence * run.length,
+            run.length,
+        )
         for run in packing.plan_slots(Counter(lengths), 24)
         for slot in range(run.n_pieces)
     ]
@@ -151,7 +172,9 @@ def test_a_very_common_length_is_placed_alike_however_the_rows_arrive(spark):
     rows = [(number, 0, 7 if number % 2 else 1 + number % 29) for number in range(1500)]
     pieces = with_clashing_columns(constant_table(spark, rows, "doc_id bigint, piece int, length bigint"))
     placed = packing.place_pieces(pieces, 32).collect()
-    assert gapless_loads((row.sequence_id, row.offset, row.length) for row in placed) == plain_best_fit([row[2] for row in rows], 32)
+    assert gapless_loads(
+        (row.sequence_id, row.offset, row.length) for row in placed
+    ) == plain_best_fit([row[2] for row in rows], 32)
     assert {row.rank for row in placed} == {"rank"}
     assert bag(packing.place_pieces(pieces.repartition(5).sortWithinPartitions(F.desc("doc_id")), 32)) == bag(placed)
 

@@ -20,7 +20,9 @@ def judged(spark, urls, rules, blocked, **options):
 
 
 def test_a_cascade_makes_no_mistake_and_takes_a_few_bytes_per_key(spark):
-    universe = spark.range(60_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 30 == 0).alias("listed"))
+    universe = spark.range(60_000).select(
+        F.col("id").cast("string").alias("key"), (F.col("id") % 30 == 0).alias("listed")
+    )
     cascade = build_cascade(universe.where("listed"), universe.union(universe), 60_000)
     assert universe.where(cascade.contains(F.col("key")) != F.col("listed")).isEmpty()
     assert len(cascade.levels) >= 3

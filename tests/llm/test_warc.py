@@ -43,7 +43,9 @@ def fields_of(head):
 
 
 def test_derivatives_are_linked_and_keep_the_headers_and_digests_of_their_response(spark):
-    head, block = record(1, http(HTML.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Long: c", " d"))
+    head, block = record(
+        1, http(HTML.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Long: c", " d")
+    )
     metadata, conversion = derive_records(table(spark, [(head, block)])).collect()
     for row, sibling, kind in ((metadata, conversion, "metadata"), (conversion, metadata, "conversion")):
         assert uuid.UUID(row.record_id.strip("<>")).version == 5 and row.source_digest == sha1(block)
@@ -66,7 +68,9 @@ def test_derivatives_are_linked_and_keep_the_headers_and_digests_of_their_respon
         "Headers": {"Content-Type": "text/html", "Set-Cookie": ["a", "b"], "X-Long": "c d"},
         "Entity-Length": len(HTML.encode()),
         "Entity-Digest": sha1(HTML.encode()),
-        "HTML-Metadata": {"Head": {"Title": "Café"}, "Links": [{"path": "A@/href", "url": "/c?a=1&b", "text": "more cake"}]},
+        "HTML-Metadata": {
+            "Head": {"Title": "Café"}, "Links": [{"path": "A@/href", "url": "/c?a=1&b", "text": "more cake"}]
+        },
     }
 
 
@@ -74,9 +78,20 @@ def test_awkward_responses_have_defined_conversions(spark):
     zipped = gzip.compress("<p>grüß".encode("latin-1"))
     chunked = b"5;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     blocks = [
-        (http(chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip", "content-type: text/html; charset=ISO-8859-1"), "grüß"),
+        (
+            http(
+                chunked,
+                "Transfer-Encoding: chunked",
+                "Content-Encoding: gzip",
+                "content-type: text/html; charset=ISO-8859-1",
+            ),
+            "grüß",
+        ),
         (http(b"<meta charset=koi8-r>\xc4\xc1"), "да"),
-        (http(b"not \xff zipped", "Content-Encoding: gzip", "Content-Type: text/html; charset=unknown"), "not � zipped"),
+        (
+            http(b"not \xff zipped", "Content-Encoding: gzip", "Content-Type: text/html; charset=unknown"),
+            "not � zipped",
+        ),
         (http(b"a <b>\n c", "Content-Type: text/plain"), "a <b>\n c"),
         (http(b"\x89PNG", "Content-Type: image/png"), None),
         (http(b"<p>long</p>" * 100_000), "\n".join(["long"] * 100_000)),
@@ -87,7 +102,9 @@ def test_awkward_responses_have_defined_conversions(spark):
     records = [record(number, block) for number, (block, _) in enumerate(blocks)]
     records += [records[0], record(50, b"GET /", "request"), (None, b"x"), ("WARC/1.0\nWARC-Type: response", None)]
     rows = derive_records(with_clashing_columns(table(spark, records))).collect()
-    texts = [(f"<urn:test:{number}>", text) for number, (_, text) in enumerate(blocks)] + [("<urn:test:0>", "grüß"), (None, "")]
+    texts = [
+        (f"<urn:test:{number}>", text) for number, (_, text) in enumerate(blocks)
+    ] + [("<urn:test:0>", "grüß"), (None, "")]
     assert [row.refers_to for row in rows if row.record_type == "metadata"] == [source for source, _ in texts]
     converted = [(row.refers_to, row.block.decode()) for row in rows if row.record_type == "conversion"]
     assert converted == [(source, text) for source, text in texts if text is not None]
