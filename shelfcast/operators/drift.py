@@ -10,7 +10,9 @@ from shelfcast.operators.ranges import with_totals_before
 from shelfcast.rows import constant_table
 from shelfcast.sources.storage import materialize
 
-MEASURED_FEATURES = [name for name in FEATURE_COLUMNS if name not in (*PAIR_MONTH, "month", "year", "month_sin", "month_cos")]
+MEASURED_FEATURES = [
+    name for name in FEATURE_COLUMNS if name not in (*PAIR_MONTH, "month", "year", "month_sin", "month_cos")
+]
 
 _SPLITS = ("train", "valid", "test")
 _SCHEMA = "feature string, split string, n bigint, n_train bigint, mean_value double, train_mean double, distance double"
@@ -21,7 +23,9 @@ def feature_drift(matrix: DataFrame, decimals: int = 6) -> DataFrame:
 
     Values are compared to ``decimals`` places, and only their counts are shuffled. An empty side has no distance.
     """
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in MEASURED_FEATURES))).alias("feature", "value")
+    values = F.posexplode(
+        F.array(*(F.col(name).cast("double") for name in MEASURED_FEATURES))
+    ).alias("feature", "value")
     exact = matrix.select(SPLIT, values).groupBy("feature", "value")
     counted = exact.agg(*(F.count_if(F.col(SPLIT) == split).alias(split) for split in _SPLITS))
     levels = counted.groupBy("feature", F.round("value", decimals).alias("level")).agg(
@@ -40,7 +44,13 @@ def feature_drift(matrix: DataFrame, decimals: int = 6) -> DataFrame:
     )
     found = {row.feature: row.asDict() for row in summary.collect()}
     rows = (
-        (name, split, sizes[split], sizes.train, *map(found.get(number, {}).get, (f"{split}_mean", "train_mean", f"{split}_distance")))
+        (
+            name,
+            split,
+            sizes[split],
+            sizes.train,
+            *map(found.get(number, {}).get, (f"{split}_mean", "train_mean", f"{split}_distance")),
+        )
         for number, name in enumerate(MEASURED_FEATURES)
         for split in _SPLITS[1:]
     )

@@ -40,7 +40,9 @@ class KeyRanges:
     def number(self, key: Column) -> Column:
         """The range, from 0, that holds ``key``, by binary search. Null goes to the first."""
         steps = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
-        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(self.start(at + step) <= key, at + step).otherwise(at))
+        return F.aggregate(
+            steps, F.lit(0), lambda at, step: F.when(self.start(at + step) <= key, at + step).otherwise(at)
+        )
 
     def start(self, number: Column) -> Column:
         """The smallest key of a range, or null if there is no such range."""
@@ -48,7 +50,9 @@ class KeyRanges:
         return F.get(constant_array(starts, self.key_type), number)
 
 
-def with_totals_before(rows: DataFrame, by: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+def with_totals_before(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
     """Add ``NAME_before``, each column's sum over the earlier rows of the same group. ``order`` must leave no ties.
 
     A group is summed in ranges, and only one subtotal per range meets in a task. ``rows`` are read twice.

@@ -14,7 +14,9 @@ _SCHEMA = "shop_id bigint, item_id bigint, date_block_num int, yhat double, vers
 
 def _newest(forecasts: DataFrame) -> DataFrame:
     precedence = F.shiftleft(F.col(BLOCK).cast("long"), 32) + F.col("version")
-    return forecasts.groupBy(PAIR).agg(*(F.max_by(name, precedence).alias(name) for name in (BLOCK, FORECAST, "version")))
+    return forecasts.groupBy(PAIR).agg(
+        *(F.max_by(name, precedence).alias(name) for name in (BLOCK, FORECAST, "version"))
+    )
 
 
 class CurrentForecasts:

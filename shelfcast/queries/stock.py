@@ -204,7 +204,9 @@ series AS (
     LEFT JOIN monthly USING (date_block_num, shop_id, item_id)
     LEFT JOIN lagged USING (date_block_num, shop_id, item_id)),
 spreads AS (SELECT policy, date_block_num + 1 AS date_block_num, stddev_pop(y - forecast) AS sigma FROM series GROUP BY ALL),
-targets AS (SELECT *, {clip_sql("forecast + 1.6449 * sigma")} AS target FROM series JOIN spreads USING (policy, date_block_num)),
+targets AS (SELECT *, {
+    clip_sql("forecast + 1.6449 * sigma")
+} AS target FROM series JOIN spreads USING (policy, date_block_num)),
 opening AS (
     SELECT policy, date_block_num + 1 AS date_block_num, shop_id, item_id, y AS on_hand
     FROM series WHERE date_block_num = (SELECT min(date_block_num) FROM usable)

@@ -108,7 +108,9 @@ def detect_layout(spark: SparkSession, path: str, layout: CsvLayout) -> CsvLayou
     first_splits = _with_line_ids(_scan(spark, path).where(F.col("split_start") == 0))
     names = F.when(_is_header(layout), F.array_join(_header_names(), ",")).alias("names")
     earliest = first_splits.groupBy(FILE_ID, names).agg(F.min("line_id").alias("line_id"))
-    found = earliest.groupBy(FILE_ID).agg(F.min_by("names", "line_id").alias("names")).select("names").distinct().collect()
+    found = earliest.groupBy(FILE_ID).agg(
+        F.min_by("names", "line_id").alias("names")
+    ).select("names").distinct().collect()
     headers = sorted(row.names for row in found if row.names)
     if not found:
         return layout
@@ -170,7 +172,9 @@ class CsvLines:
 
 
 def read_records(spark: SparkSession, path: str, layout: CsvLayout, as_written: bool = False) -> DataFrame:
-    """Every record, good or bad, with its file and line. Lines are parsed once, as they are read, and their text is not kept."""
+    """Every record, good or bad, with its file and line. Lines are parsed once, as they are read, and their text is
+    not kept.
+    """
     parsed = parse_lines(_with_line_ids(_scan(spark, path)), detect_layout(spark, path, layout), as_written)
     numbered = _number_lines(parsed.withColumn("is_blank", F.trim(LINE_TEXT) == "").drop(LINE_TEXT))
     return numbered.where((F.col(LINE_NO) > 1) & ~F.col("is_blank")).drop("is_blank")

@@ -174,7 +174,9 @@ def freeing_scratch() -> Iterator[None]:
 
 
 class RollingCheckpoint(AbstractContextManager):
-    """The ``rows`` of an iteration, checkpointed on shared storage with their partitions intact. Only the newest are kept."""
+    """The ``rows`` of an iteration, checkpointed on shared storage with their partitions intact. Only the newest
+    are kept.
+    """
 
     def __init__(self, rows: DataFrame) -> None:
         shared_folder(rows.sparkSession)

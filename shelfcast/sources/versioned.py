@@ -98,7 +98,9 @@ class VersionedTable:
         """Replace the whole content."""
         self._publish(version, Commit({"all": self._write(version, rows)}))
 
-    def append(self, version: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def append(
+        self, version: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Add rows to the content.
 
         Every 8th step gathers the last 8 into one part, every 64th the last 64, and so on, passing them through

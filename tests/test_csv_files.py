@@ -23,7 +23,9 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, c
 
     assert len(records) == 898 + 38 + 1
     assert all(row.line_no == row.id and row.file_id.endswith(f"/{row.shop_id}.csv") for row in records)
-    assert sorted(read_records(spark, str(tmp_path), REQUESTS_LAYOUT).collect()) == sorted(row[:2] + row[3:] for row in records)
+    assert sorted(
+        read_records(spark, str(tmp_path), REQUESTS_LAYOUT).collect()
+    ) == sorted(row[:2] + row[3:] for row in records)
 
 
 def test_padded_and_quoted_header_names_decide_the_field_order(spark, tmp_path):

@@ -120,7 +120,15 @@ def test_the_same_seed_gives_the_same_scores_at_any_parallelism(features, monkey
 
 def test_importance_finds_a_planted_leak_and_a_planted_season(spark):
     rows = [
-        (block, block % 12, shop, item, float(sells), float((block * 7 + item) % 5), sells * (9.0 if block % 12 == 11 else 2.0))
+        (
+            block,
+            block % 12,
+            shop,
+            item,
+            float(sells),
+            float((block * 7 + item) % 5),
+            sells * (9.0 if block % 12 == 11 else 2.0),
+        )
         for block in range(24)
         for shop in range(4)
         for item in range(30)

@@ -39,7 +39,9 @@ def test_tables_of_records(spark, sales):
 
 def test_tables_of_months(sales):
     monthly = profiling.monthly_sales_raw(sales)
-    assert tuples(monthly) == [(0, 1, 10, 25, 20, 6), (2, 1, 10, 2, 2, None), (2, 1, 11, -1, 0, -1), (12, 1, 11, 0, 0, 5)]
+    assert tuples(monthly) == [
+        (0, 1, 10, 25, 20, 6), (2, 1, 10, 2, 2, None), (2, 1, 11, -1, 0, -1), (12, 1, 11, 0, 0, 5)
+    ]
     first_months = [row[:5] for row in tuples(profiling.seasonality_matrix(monthly))]
     assert first_months == [("mean", 0, 20, 0, 1), ("mean", 1, 0, 0, 0), ("total", 0, 20, 0, 2), ("total", 1, 0, 0, 0)]
     assert tuples(profiling.months_with_sales(monthly)) == [(1, 10, 2), (1, 11, 0)]
@@ -50,5 +52,7 @@ def test_tables_of_months(sales):
 
 
 def test_score_summary(spark):
-    scores = scores_frame(spark, [(3, 1, 10, 0.25, 4.0, None), (3, 1, 11, 0.75, None, None), (3, 1, 12, None, -2.0, None)])
+    scores = scores_frame(
+        spark, [(3, 1, 10, 0.25, 4.0, None), (3, 1, 11, 0.75, None, None), (3, 1, 12, None, -2.0, None)]
+    )
     assert tuples(score_summary(scores)) == [(3, 3, 0.25, 0.5, 0.75, -2.0, 1.0, 4.0)]
