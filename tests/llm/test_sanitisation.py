@@ -137,14 +137,15 @@ def test_copies_of_one_text_are_a_single_witness(spark):
 
 def test_awkward_rows_keep_their_other_columns(spark):
     rows = [(None, "😀 a@b.co", None), (None, "😀 a@b.co", None), (30, "call +4222222222222 now", "en")]
-    expected = [(None, "😀 [EMAIL]", None), (None, "😀 [EMAIL]", None), (30, "call [PHONE] now", "en")]
+    expected = [(None, "😀 [EMAIL]", None), (None, "😀 [EMAIL]", None), (30, "cal* [PHONE] [REDACTED]", "en")]
     docs = make_docs(spark, AWKWARD_ROWS + rows, clashing=True)
     found = sanitise(docs, spans_col="changes")
     assert found.columns == [*docs.columns, "changes"]
     found = found.collect()
     assert bag(row[:3] for row in found) == bag(AWKWARD_ROWS + expected)
     assert {(row.spans, row.row, row.terms) for row in found} == {("spans", "row", "terms")}
-    assert {span for row in found for span in row.changes} == {("email", 2, 8), ("card", 6, 19), ("phone", 5, 19)}
+    spans = {span for row in found for span in row.changes}
+    assert spans == {("email", 2, 8), ("card", 6, 19), ("phone", 5, 19), ("term", 0, 4), ("term", 20, 23)}
 
 
 def test_an_empty_table_stays_empty(no_docs):
