@@ -15,7 +15,7 @@ MEASURED_FEATURES = [
 ]
 
 _SPLITS = ("train", "valid", "test")
-_SCHEMA = "feature string, split string, n bigint, n_train bigint, mean_value double, train_mean double, distance double"
+_SCHEMA = "feature string, split string, n long, n_train long, mean_value double, train_mean double, distance double"
 
 
 def feature_drift(matrix: DataFrame, decimals: int = 6) -> DataFrame:
