@@ -18,20 +18,21 @@ def staged(spark, docs, data_dir):
 def test_every_stage_catches_its_case_and_leaves_the_rest(spark, small_dir):
     leak = tables.benchmark(spark, small_dir).first().text
     rows = [(number, prose(number, 1500)) for number in range(10)]
-    # The address is made up for the test.
+    # The name and the address are made up for the test.
     rows += [
         (10, "?! 42"),
         (11, rows[0][1]),
         (12, f"{rows[1][1]} end"),
         (13, f"{prose(13, 99)} {leak}"),
-        (14, f"{prose(14, 50)} a@example.org"),
+        (14, f"{prose(14, 50)} and is of the Qzyx a@example.org"),
     ]
     docs = make_docs(spark, rows)
     *results, sequences = staged(spark, docs, small_dir)
     assert [
         set(range(15)) - {row.doc_id for row in kept} for kept in results
     ] == [{10}, {10, 11, 12}, *[{10, 11, 12, 13}] * 2]
-    assert bag(results[-1]) == bag(make_docs(spark, [*rows[:10], (14, f"{prose(14, 50)} [EMAIL]")]))
+    sanitised = (14, f"{prose(14, 50)} and is of the [REDACTED] [EMAIL]")
+    assert bag(results[-1]) == bag(make_docs(spark, [*rows[:10], sanitised]))
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == {*range(10), 14}
 
 
