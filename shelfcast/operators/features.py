@@ -1,29 +1,30 @@
 """The feature matrix.
 
-The dense panel is the largest table there is, so it is built where it is needed: partitioned by item, with hot items
-sliced by shop. There the windows over each pair and the join with the item's statistics need no shuffle. Shop
-statistics are broadcast while they are small enough and joined in slices beyond that. The arithmetic that makes the
-rows wide comes last, after any sorting.
+The dense panel is the largest table there is, so it is never shuffled. The requested pairs are cut into equally large
+ranges of shop and item, which no hot shop or item can unbalance. Each range receives its pairs' sales and one copy of
+the statistics of each of its items and shops, and only then expands into months. The arithmetic that makes the rows
+wide comes last, after any sorting.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import BLOCK, FEATURE_COLUMNS, ITEM, LABEL, PAIR, SHOP, SPLIT
+from shelfcast.columns import BLOCK, FEATURE_COLUMNS, ITEM, LABEL, PAIR, PRICE, SHOP, SPLIT, UNITS
 from shelfcast.concurrency import run_together
 from shelfcast.functions import demand as derived
 from shelfcast.functions.calendar import calendar_features, cyclic_month
 from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.history import history_at, with_history
 from shelfcast.operators.monthly import block_literal, global_month_stats, item_month_stats, shop_month_stats
-from shelfcast.operators.panel import Demand, dense_panel, with_labels
+from shelfcast.operators.panel import Demand, dense_panel, panel_partitions, with_labels
 from shelfcast.operators.prices import effective_price_cap
 from shelfcast.operators.ranges import KeyRanges
 from shelfcast.operators.skew import SLICE, find_hot_keys, join_lookup
+from shelfcast.rows import constant_array
 from shelfcast.settings import FeatureSettings
 from shelfcast.sources.storage import materialize
 
@@ -54,24 +55,60 @@ def panel_with_item_stats(demand: Demand) -> DataFrame:
     return _looked_up(joined, F.col("by_month"), ITEM_STATS).drop("by_month", SLICE)
 
 
-def _with_chain_and_shop_stats(rows: DataFrame, monthly: DataFrame, pairs: DataFrame, rows_per_pair: int) -> DataFrame:
-    chain = global_month_stats(monthly).agg(_by_month(CHAIN_STATS)).scalar()
-    # Stored, the shops' size is known in time to spare the rows a shuffle whenever it allows a broadcast.
-    shops = materialize(shop_month_stats(monthly), "shop-stats")
-    joined = join_lookup(rows, shops, find_hot_keys(pairs, [SHOP], weight=rows_per_pair), [BLOCK])
-    return _looked_up(_zero_filled(joined, SHOP_STATS), chain, CHAIN_STATS)
+def _chain_by_month(monthly: DataFrame) -> Column:
+    return global_month_stats(monthly).agg(_by_month(CHAIN_STATS)).scalar()
+
+
+def _pairs_in_ranges(demand: Demand) -> DataFrame:
+    """One row per pair, partitioned by range, with the monthly maps ``of_pair``, ``of_item`` and ``of_shop``.
+
+    An item's map travels as a row without a shop, and a shop's as a row without an item. Nulls sort first, so within a
+    range each such row leads the pairs that it is handed to.
+    """
+    ranges = KeyRanges.of(demand.pairs, F.struct(*PAIR), panel_partitions(demand.pairs.sparkSession))
+    pairs = demand.pairs.select(*PAIR, ranges.number(F.struct(*PAIR)).alias(SLICE))
+
+    def once_per_range(table: DataFrame, key: str, by_month: Column) -> DataFrame:
+        return pairs.select(key, SLICE).distinct().join(table.groupBy(key).agg(by_month), key)
+
+    sales = demand.monthly.groupBy(PAIR).agg(_by_month([UNITS, PRICE]).alias("of_pair"))
+    items = once_per_range(item_month_stats(demand.monthly), ITEM, _by_month(ITEM_STATS).alias("of_item"))
+    shops = once_per_range(shop_month_stats(demand.monthly), SHOP, _by_month(SHOP_STATS).alias("of_shop"))
+    return (
+        pairs.join(sales, PAIR, "left")
+        .unionByName(items, allowMissingColumns=True)
+        .unionByName(shops, allowMissingColumns=True)
+        .repartitionById(ranges.count, SLICE)
+        .withColumn("of_item", F.first("of_item").over(Window.partitionBy(SLICE, ITEM).orderBy(SHOP)))
+        .withColumn("of_shop", F.first("of_shop").over(Window.partitionBy(SLICE, SHOP).orderBy(ITEM)))
+        .dropna(subset=PAIR)
+    )
 
 
 def enriched_panel(demand: Demand) -> DataFrame:
-    """The dense panel with its history columns and the previous month's chain, item and shop statistics."""
-    return _with_chain_and_shop_stats(panel_with_item_stats(demand), demand.monthly, demand.pairs, demand.n_months)
+    """The dense panel with its history columns and the previous month's chain, item and shop statistics.
+
+    Its partitions are ranges of shop and item, in ascending order.
+    """
+    maps = ["of_pair", "of_item", "of_shop", "of_chain"]
+    months = (
+        _pairs_in_ranges(demand)
+        .withColumn("of_chain", _chain_by_month(demand.monthly))
+        .withColumn(BLOCK, F.explode(constant_array(range(demand.n_months), "int")))
+        .withColumns({name: F.col(name)[F.col(BLOCK)] for name in maps})
+        .select(BLOCK, *PAIR, SLICE, *(f"{name}.*" for name in maps))
+    )
+    return with_history(_zero_filled(months, [UNITS, *ITEM_STATS, *SHOP_STATS, *CHAIN_STATS])).drop(SLICE)
 
 
 def _enriched_forecast_month(demand: Demand) -> DataFrame:
     rows = history_at(demand.pairs, demand.monthly, demand.forecast_block).where(F.col(BLOCK) >= 0)
     last_month = demand.monthly.where(F.col(BLOCK) == block_literal(demand.last_block))
-    with_items = join_lookup(rows, item_month_stats(last_month), find_hot_keys(demand.pairs, [ITEM]), [BLOCK])
-    return _with_chain_and_shop_stats(_zero_filled(with_items, ITEM_STATS), last_month, demand.pairs, 1)
+    # Stored, the shops' size is known in time to spare the rows a shuffle whenever it allows a broadcast.
+    shops = materialize(shop_month_stats(last_month), "shop-stats")
+    for key, statistics in ((ITEM, item_month_stats(last_month)), (SHOP, shops)):
+        rows = join_lookup(rows, statistics, find_hot_keys(demand.pairs, [key]), [BLOCK])
+    return _looked_up(_zero_filled(rows, ITEM_STATS + SHOP_STATS), _chain_by_month(last_month), CHAIN_STATS)
 
 
 def _row_features(demand: Demand, settings: FeatureSettings) -> dict[str, Column]:
@@ -98,8 +135,6 @@ def feature_matrix(demand: Demand, settings: FeatureSettings = FeatureSettings()
     )
     rows = with_labels(rows, demand.last_block)
     if ordered:
-        ranges = KeyRanges.of(demand.pairs, F.struct(*PAIR))
-        rows = rows.repartitionById(ranges.count, ranges.number(F.struct(*PAIR)))
         rows = rows.sortWithinPartitions(SPLIT, *PAIR, BLOCK)
     return rows.withColumns(features).select(*FEATURE_COLUMNS, LABEL, SPLIT)
 

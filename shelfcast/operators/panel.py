@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import BLOCK, ITEM, LABEL, PAIR, PRICE, SHOP, SPLIT, UNITS
@@ -12,6 +12,7 @@ from shelfcast.functions.numeric import or_zero
 from shelfcast.operators.cleaning import clean_sales, requested_pairs
 from shelfcast.operators.monthly import block_literal, last_block, monthly_sales, of_pairs
 from shelfcast.operators.skew import SLICE, HotKeys
+from shelfcast.rows import shuffle_partitions
 from shelfcast.settings import SalesLimits
 from shelfcast.sources.storage import materialize
 
@@ -61,6 +62,11 @@ def series_window(rows: DataFrame) -> WindowSpec:
     return Window.partitionBy([name for name in (ITEM, SLICE, SHOP) if name in rows.columns]).orderBy(BLOCK)
 
 
+def panel_partitions(spark: SparkSession) -> int:
+    """A fixed count, which keeps adaptive execution from merging partitions that are about to grow many times over."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def dense_panel(demand: Demand, grouped_by: HotKeys = HotKeys((ITEM, SHOP))) -> DataFrame:
     """Units (0 without records) and mean price (null without records) of every requested pair in every month.
 
@@ -68,13 +74,10 @@ def dense_panel(demand: Demand, grouped_by: HotKeys = HotKeys((ITEM, SHOP))) ->
     the months up to the pair's next one. The panel is thus born partitioned by the slices of ``grouped_by``, and
     neither windows over a pair nor joins on those slices shuffle it.
     """
-    spark = demand.pairs.sparkSession
     openings = demand.pairs.select(F.lit(_OPENING).alias(BLOCK), *PAIR)
     observed = demand.monthly.where(F.col(BLOCK) >= 0).select(BLOCK, *PAIR, UNITS, PRICE)
     sparse = grouped_by.spread(observed.unionByName(openings, allowMissingColumns=True), SHOP)
-    # A fixed count keeps adaptive execution from merging partitions that are about to grow many times over.
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    placed = sparse.repartition(partitions, *grouped_by.slice_keys)
+    placed = sparse.repartition(panel_partitions(sparse.sparkSession), *grouped_by.slice_keys)
 
     series = series_window(placed)
     stretches = placed.withColumns(
