@@ -22,7 +22,7 @@ from shelfcast.settings import QUICK_MODELS, BoostingSettings, FeatureSettings,
 from shelfcast.sources import tables
 from shelfcast.sources.feature_tables import Manifest
 from tests.support.compare import assert_same_rows
-from tests.support.frames import column
+from tests.support.frames import column, physical_plan
 
 SCHEMA = "date_block_num int, month int, shop_id bigint, item_id bigint, y double"
 
@@ -173,6 +173,14 @@ def test_a_saved_model_scores_the_same_and_saving_again_replaces_it(spark, featu
     assert_same_rows(hurdle_predict(loaded, features.test_features()), hurdle_predict(model, features.test_features()))
 
 
+def test_both_stages_are_scored_with_one_join_per_id_and_as_each_would_be_alone(features, model):
+    rows = features.test_features()
+    rows = rows.union(rows.withColumn("item_id", -1 - F.col("item_id")))
+    together = model.score(rows)
+    assert physical_plan(together).count("Join ") == 2
+    assert_same_rows(together, model.stages["mu"].predict(model.stages["p"].predict(rows, "p"), "mu"))
+
+
 def test_a_half_saved_model_is_refused(spark, model, tmp_path, monkeypatch):
     model.save(spark, str(tmp_path))
     monkeypatch.setattr(BoostedTrees, "save", lambda *_: 1 / 0)
