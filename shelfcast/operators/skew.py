@@ -53,10 +53,10 @@ class HotKeys:
         return sized.select(*table.columns, choose(F.coalesce("n_slices", F.lit(1))).alias(SLICE))
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int = 1) -> HotKeys:
+def find_hot_keys(rows: DataFrame, columns: Sequence[str], weight: int | Column = 1) -> HotKeys:
     """The keys that exceed one slice, if each of ``rows`` stands for ``weight`` rows of the join."""
     slice_rows = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    n_slices = F.ceil(F.count("*") * weight / slice_rows).alias("n_slices")
+    n_slices = F.ceil(F.sum(F.lit(weight)) / slice_rows).alias("n_slices")
     hot = rows.groupBy(F.xxhash64(*columns).alias("hot_key")).agg(n_slices).where("n_slices > 1")
     n_hot = hot.count()
     if not n_hot:
