@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import find_roots, with_components
-from shelfcast.operators.skew import join_salted
+from shelfcast.operators.skew import find_hot_keys, join_lookup, join_salted
 from shelfcast.sources.storage import materialize
 
 # Articles, forms of "to be" and "to have", and the most common conjunctions, prepositions and pronouns.
@@ -133,8 +133,10 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """
     postings = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = materialize(postings.groupBy("signature").count().where("count > 1"), "shared-signatures")
+    hot = find_hot_keys(shared, ["signature"], weight=F.col("count"))
+    counted = join_lookup(postings, shared, hot, spread_by=["node"]).dropna(subset="count")
     from_last = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("signature")))
-    ranked = postings.join(shared, "signature").withColumn("from_last", from_last)
+    ranked = counted.withColumn("from_last", from_last)
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
     leading = ranked.where(F.col("from_last") / F.col("size") >= threshold)

@@ -5,6 +5,7 @@ import regex
 
 from shelfcast.llm import spotsigs, tables
 from shelfcast.llm.spotsigs import SpotSettings, compare_texts, near_duplicate_classes
+from shelfcast.operators.skew import ROWS_PER_SLICE_SETTING
 from shelfcast.rows import constant_table
 from tests.llm.corpora import AWKWARD_ROWS, bag, edited, make_docs, prose, smallest_ids
 
@@ -61,5 +62,14 @@ def test_classes_equal_brute_force_with_a_large_group_of_near_copies(spark, smal
     assert bag(near_duplicate_classes(make_docs(spark, rows, clashing=True))) == bag(expected)
 
 
+def test_slicing_a_signature_that_every_set_has_changes_no_index_entry(spark, configure):
+    rows = [(node, [-1, node // 2, 1000 + node // 3, 2000 + node // 5, 3000 + node // 50]) for node in range(300)]
+    sets = constant_table(spark, rows, "node bigint, signatures array<bigint>")
+    whole = spotsigs._index_entries(sets, 0.8).collect()
+    configure(ROWS_PER_SLICE_SETTING, 16)
+    assert bag(spotsigs._index_entries(sets, 0.8)) == bag(whole)
+    assert len(whole) == len(rows) * 2 * 2  # the two rarest signatures of each set, in two length partitions
+
+
 def test_an_empty_table_stays_empty(spark, no_docs):
     assert near_duplicate_classes(no_docs).collect() == compared(spark, []).collect() == []
