@@ -171,10 +171,15 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, tile_side:
     return tiles.mapInArrow(partial(_link_tiles, max_distance), "one bigint, other bigint")
 
 
+def _row_hash() -> Column:
+    """Tells apart rows that share an id but not a text, and a null id from any other."""
+    return F.xxhash64(F.col("doc_id").isNull(), "text").alias("row_hash")
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     ship_package(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    members = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint), "fingerprints")
+    members = materialize(docs.select("doc_id", _row_hash(), fingerprint), "fingerprints")
     return with_components(members, "fingerprint", link_fingerprints(members, max_distance))
 
 
@@ -190,16 +195,18 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_dista
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each component, with all its columns: the one with the smallest id, null ids coming last.
 
-    Rows that share an id are told apart by their texts, and then by their other plain columns.
+    Rows that share an id are told apart by their texts, and then by their other plain columns. Texts are shuffled once,
+    and repeats of a row are dropped on both sides of that shuffle, so they cannot crowd a task.
     """
-    identity = F.struct("doc_id", "text_hash")
-    first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), identity)).alias("identity")
-    keepers = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first)
-
-    plain = (field.name for field in docs.schema if isinstance(field.dataType, AtomicType) and field.name != "text")
-    among_repeats = F.row_number().over(Window.partitionBy("identity").orderBy(*(F.col("row")[name] for name in plain)))
-    rows = docs.select(
-        F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
-    )
-    single = rows.withColumn("place", among_repeats).where("place = 1")
-    return single.join(keepers, "identity", "left_semi").select("row.*")
+    identity, id_key = ["id_key", "row_hash"], F.coalesce("doc_id", F.lit(0)).alias("id_key")
+    members = _grouped(docs, shingle_words, max_distance).select("root", "doc_id", id_key, "row_hash")
+    first = F.min(F.struct(F.col("doc_id").isNull(), *identity)).alias("first")
+    keepers = members.groupBy("root").agg(first).select("first.id_key", "first.row_hash")
+
+    rows = docs.select(F.struct("*").alias("row"), id_key, _row_hash())
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        plain = (field.name for field in docs.schema if isinstance(field.dataType, AtomicType) and field.name != "text")
+        among_repeats = Window.partitionBy(identity).orderBy(*(F.col("row")[name] for name in plain))
+        rows = rows.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
+    # An inner join, because Spark would move a semi join below the window and shuffle every repeat.
+    return rows.join(keepers, identity).select("row.*")

@@ -98,5 +98,20 @@ def test_one_of_several_identical_rows_stays(spark):
     assert [row.lang for row in simhash.drop_near_duplicates(docs).collect()] == ["de"]
 
 
+def test_a_null_id_is_not_taken_for_id_zero(spark):
+    docs = make_docs(spark, [(None, prose(1, 30), "de"), (0, prose(1, 30), "fr")])
+    assert [row.doc_id for row in simhash.drop_near_duplicates(docs).collect()] == [0]
+
+
+@pytest.mark.parametrize("second_id", [1, 2], ids=["repeated ids", "distinct ids"])
+def test_texts_are_shuffled_once(spark, configure, second_id):
+    docs = make_docs(spark, [(1, prose(1, 30), "en"), (second_id, prose(2, 30), "en")])
+    kept = simhash.drop_near_duplicates(docs)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    shuffled_columns = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("row#" in columns for columns in shuffled_columns) == 1
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert simhash.near_duplicate_components(no_docs).collect() == simhash.drop_near_duplicates(no_docs).collect() == []
