@@ -46,12 +46,10 @@ class Level:
     def of(cls, keys: DataFrame, n_keys: int, number: int, n_hashes: int) -> Level:
         """The filter of some keys, sized to be half full."""
         level = cls(number, n_hashes, [0] * math.ceil(n_keys * n_hashes / math.log(2) / 64))
-        bits = keys.select(
-            F.explode(F.transform(level._seeds(), lambda seed: level._bit(F.col("key"), seed))).alias("bit")
-        )
-        for place, word in bits.groupBy(F.shiftright("bit", 6)).agg(
-            F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
-        ).collect():
+        own_bits = F.transform(level._seeds(), lambda seed: level._bit(F.col("key"), seed))
+        bits = keys.select(F.explode(own_bits).alias("bit"))
+        words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
+        for place, word in words.collect():
             level.words[place] = word
         return level
 
@@ -77,11 +75,11 @@ class BloomCascade:
 
 
 def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) -> BloomCascade:
-    """The cascade that tells ``listed`` from the rest of ``universe``. Both have a column ``key``, with repeats or
-    nulls.
+    """The cascade that tells ``listed`` from the rest of ``universe``.
 
-    The universe is scanned once and never shuffled. ``universe_size`` may be rough: it makes the first level just
-    strict enough to let through about as many wrong keys as there are listed ones.
+    Both have a column ``key``, which may repeat or be null. The universe is scanned once and never shuffled.
+    ``universe_size`` may be rough: it makes the first level just strict enough to let through about as many wrong keys
+    as there are listed ones.
     """
     encoded = materialize(listed.select("key").dropna().distinct(), "listed-keys")
     n_keys = encoded.count()

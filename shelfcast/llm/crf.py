@@ -49,8 +49,7 @@ class ChainModel:
 
 
 def pair_marginals(scores: np.ndarray, steps: Sequence[np.ndarray]) -> np.ndarray:
-    """The probability of each ``[position, previous label, label]``, given its score, by the forward-backward
-    algorithm.
+    """The probability of each scored ``[position, previous label, label]``, by the forward-backward algorithm.
 
     Chains lie end to end and advance together: ``steps[t]`` holds the positions that are ``t``-th in their chain.
     """

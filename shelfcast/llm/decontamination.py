@@ -94,9 +94,8 @@ class ItemIndex:
 
     def __init__(self, items: Sequence[tuple[int | None, str]], settings: SearchSettings) -> None:
         self._settings = settings
-        self._multipliers = np.random.default_rng(settings.seed).integers(
-            1 << 32, size=settings.n_hashes, dtype="u4"
-        ) | 1
+        draw = np.random.default_rng(settings.seed)
+        self._multipliers = draw.integers(1 << 32, size=settings.n_hashes, dtype="u4") | 1
         self._items: list[tuple[int | None, str]] = []
         signatures, sizes = [], []
         for item_id, text in items:
@@ -206,7 +205,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, settings: SearchSettin
 def drop_contaminated(docs: DataFrame, items: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
     for number, block in enumerate(_item_blocks(items, settings)):
-        docs = (
-            materialize(docs, "decontaminated") if number else docs
-        ).where(F.size(_contained_items(block, settings)) == 0)
+        if number:
+            docs = materialize(docs, "decontaminated")
+        docs = docs.where(F.size(_contained_items(block, settings)) == 0)
     return docs

@@ -80,8 +80,7 @@ class LanguageProfiles:
     document_size: int = 300
 
     def identify(self, text: Column) -> Column:
-        """A struct of the nearest language ``lang`` and a ``score``: 1 less its distance's share of the greatest
-        possible.
+        """A struct of the nearest language, ``lang``, and a ``score`` from 0 (greatest distance) to 1 (none).
 
         An n-gram that a language lacks is ``size`` places off. Of equally near languages the first in alphabetical
         order wins. A text that is null or has no letter is ``und`` with score 0, as is any text if nothing was learned.
@@ -96,9 +95,7 @@ class LanguageProfiles:
 
     @cached_property
     def _rank_table(self) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """The languages, all their n-grams in key order, and each language's ranks; the last column is for all
-        others.
-        """
+        """The languages, their n-grams in key order, and each language's ranks; the last column is for unknown ones."""
         languages = sorted(self.ngrams)
         packed = [[_packed(ngram) for ngram in self.ngrams[language]] for language in languages]
         known = np.array(sorted({_GRAM_MASK}.union(*packed)))
@@ -133,13 +130,10 @@ def _ngrams_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def learn_profiles(labelled: DataFrame, size: int = 1000, document_size: int = 300) -> LanguageProfiles:
-    """Count n-grams over every whole ``text`` with a ``lang``. Rows that lack either are skipped; repeats count
-    again.
-    """
+    """Count n-grams over every whole ``text`` with a ``lang``. Rows that lack either are skipped; repeats count."""
     ship_package(labelled.sparkSession)
-    partial = labelled.select("lang", "text").dropna().mapInArrow(
-        _ngrams_by_language, "lang string, ngram long, n long"
-    )
+    texts = labelled.select("lang", "text").dropna()
+    partial = texts.mapInArrow(_ngrams_by_language, "lang string, ngram long, n long")
     counts = partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     length = sum((F.col("ngram") % (1 << shift) > 0).cast("int") for shift in _SHIFTS[:2])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), length, "ngram"))

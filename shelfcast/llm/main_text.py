@@ -80,15 +80,12 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int =
     """
     ship_package(labelled.sparkSession)
     sample = sample_pages(labelled.select("html", "main_text").dropna(), max_pages)
-    examples = sample.mapInArrow(
-        _examples, from_arrow_schema(_EXAMPLES)
-    ).where(F.size("labels") <= max_blocks).collect()
-    return fit_chain_model(
-        [
-            (Chain([names.split(" ") for names in features], relations), labels)
-            for features, relations, labels in examples
-        ]
-    )
+    examples = sample.mapInArrow(_examples, from_arrow_schema(_EXAMPLES)).where(F.size("labels") <= max_blocks)
+    chains = [
+        (Chain([names.split(" ") for names in features], relations), labels)
+        for features, relations, labels in examples.collect()
+    ]
+    return fit_chain_model(chains)
 
 
 def main_text(model: ChainModel, markup: str) -> str:
@@ -100,7 +97,8 @@ def main_text(model: ChainModel, markup: str) -> str:
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """Every row with the main ``text`` of its whole ``html``, which replaces any column of that name.
 
-    Null, or a page without main text, gives an empty string.
+    Null, or a page without main text, gives an empty string. Pages of any length are decoded whole, a block that scores
+    alike under both labels is clutter, and repeated rows are all returned.
     """
     ship_package(pages.sparkSession)
     return pages.withColumn("text", _per_page(lambda markup: main_text(model, markup)))

@@ -81,12 +81,14 @@ def cut_pieces(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY) ->
 
 
 def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
-    """Add ``rank``, from 0: the pieces in earlier lanes of the same length, plus the place in the piece's own lane."""
+    """Add ``rank``, from 0: the pieces in earlier lanes of the same length, plus the place in the piece's own lane.
+
+    The broadcast table has one row per lane, so at most ``MAX_LANES + capacity`` whatever the size of the corpus.
+    """
     lane_pieces = max(sum(histogram.values()) // MAX_LANES + 1, MIN_LANE_PIECES)
     n_lanes = constant_array([histogram.get(length, 0) // lane_pieces + 1 for length in range(capacity + 1)], "int")
-    laned = pieces.withColumn(
-        "lane", F.pmod(F.xxhash64("doc_id", "piece"), F.get(n_lanes, F.col("length").cast("int")))
-    )
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.get(n_lanes, F.col("length").cast("int")))
+    laned = pieces.withColumn("lane", lane)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "rest")) - 1
@@ -124,13 +126,13 @@ def pack_sequences(docs: DataFrame, encoding: Encoding, capacity: int = CAPACITY
     """
     placed = place_pieces(cut_pieces(docs, encoding, capacity), capacity).repartition("sequence_id")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids"))).alias("parts")
-    return placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order).select(
+    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order)
+    joined_ids = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
+    return sequences.select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.piece").alias("pieces"),
         F.col("parts.length").alias("lengths"),
         "n_tokens",
-        encoding.as_array(
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-        ).alias("input_ids"),
+        encoding.as_array(joined_ids).alias("input_ids"),
     )

@@ -53,9 +53,7 @@ def roles(tag: str, attributes: str) -> frozenset[str]:
 
 
 def _trust(page: Page, exempt: Collection[Element] = ()) -> dict[Element | None, float]:
-    """How much each element's ancestors make it look like content: a little more for saying so, far less for
-    clutter.
-    """
+    """How much each element's ancestors make it look like content: a bit more for saying so, far less for clutter."""
     trust = {None: 1.0}
     for element in page.elements:
         own = roles(element.tag, element.attributes)
@@ -66,9 +64,7 @@ def _trust(page: Page, exempt: Collection[Element] = ()) -> dict[Element | None,
 
 
 def _headline(page: Page) -> int | None:
-    """The block that most likely names the article: a heading that repeats the title, or else the most prominent
-    one.
-    """
+    """The heading that most likely names the article: one that repeats the title, or else the most prominent."""
     trust = _trust(page)
 
     def fitness(number: int) -> tuple[int, float]:
@@ -159,9 +155,7 @@ def page_chain(page: Page) -> Chain:
         if kind == "within" and own - {CONTENT}:
             added.append("clutter")
         added += [name for name, region in regions.items() if element is region]
-        if element is core or (
-            element.parent, element.tag, element.attributes
-        ) == (core.parent, core.tag, core.attributes):
+        if (element.parent, element.tag, element.attributes) == (core.parent, core.tag, core.attributes):
             added.append(f"like-core:{element is core or element.tag == 'section' or bool(element.attributes)}")
         inherited[element] = inherited[element.parent].union(added)
 

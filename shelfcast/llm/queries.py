@@ -54,13 +54,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_record_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token records, and list what the files hold for each: its place, length and checksum."""
     folder = scratch_folder(spark, "token-records")
-    write_records(
-        tables.documents(spark, data_dir), folder, Encoding(tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1)
-    )
-    n_tokens, checksum = F.expr("length(ids) div 4"), F.crc32("ids")
-    return read_records(spark, folder).select(
-        "doc_id", "start", n_tokens.alias("n_tokens"), checksum.alias("ids_crc32")
-    )
+    encoding = Encoding(tokenizer_file(TOKENIZER, tokenizer_dir), end_id=1)
+    write_records(tables.documents(spark, data_dir), folder, encoding)
+    n_tokens, checksum = F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    return read_records(spark, folder).select("doc_id", "start", n_tokens, checksum)
 
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,9 +119,8 @@ def compare_texts(
         neighbours = F.abs(length_partition(F.size(one), threshold) - length_partition(F.size(other), threshold)) <= 1
         results[f"{name}_likeness"] = likeness(one, other)
         results[f"{name}_matches"] = neighbours & (likeness(one, other, threshold) > 0)
-    return signed.withColumns(results).withColumns(
-        {column: fingerprint_text(F.col(column)) for column in sets.values()}
-    )
+    as_text = {column: fingerprint_text(F.col(column)) for column in sets.values()}
+    return signed.withColumns(results).withColumns(as_text)
 
 
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
@@ -164,17 +163,15 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     roots = find_roots(_verified(members.select("node", "leader").toDF("one", "other"), sets, threshold))
 
     classed = join_salted(members, roots, ["node"], "bucket", "left").withColumn("root", F.coalesce("root", "node"))
-    largest = classed.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("top")
-    )
+    class_sizes = classed.groupBy("bucket", "root").count()
+    largest = class_sizes.groupBy("bucket").agg(F.max(F.struct("count", "root")).alias("top"))
     outsiders = join_salted(classed, largest, ["bucket"], "node").where("root != top.root")
     n_slices = F.ceil(F.col("n_members") / MEMBERS_PER_SLICE)
     one = outsiders.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).alias("one")
     other = classed.withColumn("slice", F.pmod("node", n_slices)).alias("other")
     length_ratio = F.least("one.size", "other.size") / F.greatest("one.size", "other.size")
-    met = one.join(other, ["bucket", "slice"]).where(
-        (F.col("one.root") != F.col("other.root")) & (length_ratio >= threshold)
-    )
+    unconnected = F.col("one.root") != F.col("other.root")
+    met = one.join(other, ["bucket", "slice"]).where(unconnected & (length_ratio >= threshold))
     unordered = met.select(F.least("one.node", "other.node"), F.greatest("one.node", "other.node")).toDF("one", "other")
     return _verified(unordered, sets, threshold).union(roots)
 

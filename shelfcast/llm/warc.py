@@ -1,6 +1,4 @@
-"""Web archive files (ISO 28500). In a DataFrame a record is its ``head``, the header lines, and its binary
-``block``.
-"""
+"""Web archive files (ISO 28500). In a DataFrame a record is its header lines, ``head``, and its binary ``block``."""
 
 from __future__ import annotations
 
