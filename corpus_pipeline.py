@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
-it kept. All but the last return the columns they were given.
+it kept. All but the last return the columns they were given, extra ones included, whatever their names. Texts of any
+length are processed whole, ids may be null or repeated, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -21,28 +22,44 @@ from shelfcast.sources.storage import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop texts that have no letter or resemble none of them."""
+    """Learn the corpus's languages from its labels, and drop texts that have no letter or resemble none of them.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any other, and so is each
+    repeat of a row. A corpus without any label keeps every text that has a letter.
+    """
     return keep_known_languages(docs, learn_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked at 4 or fewer differing bits."""
+    """Keep the document with the smallest id of each group whose SimHashes are linked at 4 or fewer differing bits.
+
+    Null and wordless texts form one group, null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark`` table."""
+    """Drop the documents that have 80% or more of the five-word shingles of an item in the folder's ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, tables.benchmark(spark, sf_dir))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the words that give them away. Every document stays, and ``n_chars`` is counted anew."""
+    """Mask identifiers and the words that give them away, and count ``n_chars`` anew.
+
+    Every row stays, repeats included. A text without an identifier, also a null or empty one, is not changed.
+    """
     sanitised = sanitise(docs, spans_col=None)
     return sanitised.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of at most 2048 tokens, one per row."""
+    """Tokenise the documents and pack them into sequences of at most 2048 tokens, one per row.
+
+    A null or empty text is just the end id, and a longer document is cut into pieces. Every repeat of a row is packed.
+    """
     return pack_sequences(docs, Encoding(tokenizer_file(TOKENIZER), end_id=0, id_bytes=2))
 
 

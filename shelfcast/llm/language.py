@@ -155,6 +155,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score``. Texts that are ``und`` or in an unknown script go."""
+    """The rows, unchanged, that score above ``min_score``. Texts without a letter or in an unknown script go.
+
+    If no language was learned, there is no evidence against any text, and all that have a letter stay.
+    """
+    if not profiles.ngrams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     ship_package(docs.sparkSession)
     return docs.where(profiles.identify(F.col("text"))["score"] > min_score)

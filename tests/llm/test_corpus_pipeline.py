@@ -28,9 +28,8 @@ def test_every_stage_catches_its_case_and_leaves_the_rest(spark, small_dir):
     ]
     docs = make_docs(spark, rows)
     *results, sequences = staged(spark, docs, small_dir)
-    assert [
-        set(range(15)) - {row.doc_id for row in kept} for kept in results
-    ] == [{10}, {10, 11, 12}, *[{10, 11, 12, 13}] * 2]
+    gone = [set(range(15)) - {row.doc_id for row in kept} for kept in results]
+    assert gone == [{10}, {10, 11, 12}, {10, 11, 12, 13}, {10, 11, 12, 13}]
     sanitised = (14, f"{prose(14, 50)} and is of the [REDACTED] [EMAIL]")
     assert bag(results[-1]) == bag(make_docs(spark, [*rows[:10], sanitised]))
     assert {doc_id for row in sequences for doc_id in row.doc_ids} == {*range(10), 14}

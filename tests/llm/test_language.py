@@ -64,9 +64,14 @@ def test_awkward_rows_are_all_judged(awkward_docs):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = make_docs(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
-    assert {
-        (row.lang_pred, row.score) for row in identify_languages(docs, learn_profiles(docs)).collect()
-    } == {("aa", 1)}
+    rows = identify_languages(docs, learn_profiles(docs)).collect()
+    assert {(row.lang_pred, row.score) for row in rows} == {("aa", 1)}
+
+
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = make_docs(spark, [(1, "some words"), (2, "слова"), (3, "12 34"), (4, ""), (5, None)])
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {row.doc_id for row in keep_known_languages(unlabelled, learn_profiles(unlabelled)).collect()} == {1, 2}
 
 
 def test_without_training_rows_everything_is_undetermined(spark, no_docs):
