@@ -64,7 +64,7 @@ class RequestStream:
 class ForecastTrackingStream:
     """Keeps each shop's demand so far beside its forecast, for every month in the table at ``scores_path``.
 
-    Version 0 of the tracking table shows the forecasts with nothing sold; batch n publishes version n + 1.
+    A batch renews the months that it touched. When the scores change, the next batch or restart renews all months.
     """
 
     folder: str
@@ -73,28 +73,30 @@ class ForecastTrackingStream:
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Start or resume. Sales of all months are kept, so a month that is scored later is counted in full."""
-        months = blocks_in(self._forecasts(feed.spark))
-        self._publish(feed.spark, 0, months)
+        self._publish(feed.spark)
         return feed.for_each_batch(feed.sales(), self.folder, self.apply)
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
-        """Merge one batch and publish the months it touched."""
-        monthly = self._monthly(sales.sparkSession)
-        monthly.merge(batch_id, sales)
-        self._publish(sales.sparkSession, batch_id + 1, monthly.last_changed_months())
+        """Merge one batch and bring the tracking table up to date."""
+        self._monthly(sales.sparkSession).merge(batch_id, sales)
+        self._publish(sales.sparkSession)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The published tracking table."""
         return self._tracking(spark).read()
 
-    def _publish(self, spark: SparkSession, version: int, months: list[int]) -> None:
-        tracking = self._tracking(spark)
-        if not tracking.is_applied(version):
-            forecasts = self._forecasts(spark).where(F.col(BLOCK).isin(months))
-            tracking.replace_months(version, shop_month_errors(forecasts, self._monthly(spark).read(months)))
-
-    def _forecasts(self, spark: SparkSession) -> DataFrame:
-        return usable_forecasts(read_scores(spark, self.scores_path))
+    def _publish(self, spark: SparkSession) -> None:
+        """Each version's bookmark names the sales and scores that it shows, so a replay publishes nothing."""
+        monthly, tracking = self._monthly(spark), self._tracking(spark)
+        n_batches, shown = monthly.table.next_version(), tracking.current().bookmark
+        inputs = {"batches": n_batches, "scores": fingerprint(spark, [self.scores_path])}
+        if shown == inputs:
+            return
+        one_batch_behind = shown == inputs | {"batches": n_batches - 1}
+        forecasts = usable_forecasts(read_scores(spark, self.scores_path))
+        months = monthly.last_changed_months() if one_batch_behind else blocks_in(forecasts)
+        errors = shop_month_errors(forecasts.where(F.col(BLOCK).isin(months)), monthly.read(months))
+        tracking.replace_months(tracking.next_version(), errors, inputs, only=not one_batch_behind)
 
     def _monthly(self, spark: SparkSession) -> MonthlyTable:
         return MonthlyTable(spark, f"{self.folder}/monthly", self.limits)
