@@ -1,7 +1,7 @@
-"""A stored monthly demand table that absorbs sales deliveries, late records included.
+"""Stored monthly demand that absorbs sales deliveries, late records included.
 
-The table keeps unclipped, additive totals, so a delivery is merged from its own rows alone and the result does not
-depend on how sales were cut into deliveries. Only the months that a delivery touches are read and rewritten.
+The tables keep unclipped, additive totals, so a delivery is merged from its own rows alone and the result does not
+depend on how sales were cut into deliveries. ``MonthlyTable`` is laid out for reading by month, ``PairLedger`` by pair.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import DAILY_PRICE, DAILY_UNITS, LOADED_AT, PAIR_MONTH, PRICE, UNITS
+from shelfcast.columns import DAILY_PRICE, DAILY_UNITS, LOADED_AT, PAIR, PAIR_MONTH, PRICE, UNITS
 from shelfcast.functions.numeric import clip_units
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.monthly import blocks_in
@@ -21,6 +21,10 @@ from shelfcast.settings import SalesLimits
 from shelfcast.sources.versioned import VersionedTable
 
 _SCHEMA = "date_block_num int, shop_id bigint, item_id bigint, n_rows bigint, net_units double, price_sum double"
+_TOTALS = ("n_rows", "net_units", "price_sum")
+
+LEDGER_BUCKETS = 256
+"""A ledger's files are sorted by this many hash buckets of the pair, so that a lookup can skip the other buckets."""
 
 
 def loaded_between(after: datetime | None, through: datetime | None) -> Column:
@@ -41,8 +45,24 @@ def even_cutoffs(sales: DataFrame, deliveries: int) -> list[datetime]:
     return [last - (last - first) * remaining / deliveries for remaining in reversed(range(deliveries))]
 
 
+def _as_totals(kept: DataFrame) -> DataFrame:
+    return kept.select(*PAIR_MONTH, F.lit(1), DAILY_UNITS, DAILY_PRICE).toDF(*PAIR_MONTH, *_TOTALS)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(PAIR_MONTH).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _as_demand(summed: DataFrame) -> DataFrame:
+    units, price = clip_units("net_units"), F.col("price_sum") / F.col("n_rows")
+    return summed.select(*PAIR_MONTH, "n_rows", "net_units", units.alias(UNITS), price.alias(PRICE))
+
+
 class MonthlyTable:
-    """Feed it either numbered deliveries through ``merge`` or a growing sales table through ``catch_up``."""
+    """Feed it either numbered deliveries through ``merge`` or a growing sales table through ``catch_up``.
+
+    Only the months that a delivery touches are read and rewritten.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, limits: SalesLimits = SalesLimits()) -> None:
         self.table = VersionedTable(spark, folder, _SCHEMA)
@@ -50,13 +70,7 @@ class MonthlyTable:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """Per pair-month: records, net units, clipped units and mean price."""
-        return self.table.read(months).select(
-            *PAIR_MONTH,
-            "n_rows",
-            "net_units",
-            clip_units("net_units").alias(UNITS),
-            (F.col("price_sum") / F.col("n_rows")).alias(PRICE),
-        )
+        return _as_demand(self.table.read(months))
 
     def merge(self, number: int, delivery: DataFrame, loaded_through: datetime | None = None) -> None:
         """Add delivery ``number`` (from 0) of uncleaned sales, unless it is in the table already."""
@@ -64,13 +78,7 @@ class MonthlyTable:
             return
         kept = clean_sales(delivery, self.limits)
         months = blocks_in(kept)
-        additions = {"n_rows": F.lit(1), "net_units": F.col(DAILY_UNITS), "price_sum": F.col(DAILY_PRICE)}
-        merged = (
-            kept.select(*PAIR_MONTH, *(value.alias(name) for name, value in additions.items()))
-            .unionByName(self.table.read(months))
-            .groupBy(PAIR_MONTH)
-            .agg(*(F.sum(name).alias(name) for name in additions))
-        )
+        merged = _summed(_as_totals(kept).unionByName(self.table.read(months)))
         bookmark = {"months": months, "loaded_through": loaded_through and loaded_through.isoformat()}
         self.table.replace_months(number, merged, bookmark)
 
@@ -93,3 +101,30 @@ class MonthlyTable:
     def last_changed_months(self) -> list[int]:
         """The months that the newest delivery touched."""
         return self.table.current().bookmark.get("months", [])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash(*PAIR), LEDGER_BUCKETS).alias("bucket")
+
+
+def _in_buckets(parts: DataFrame) -> DataFrame:
+    return _summed(parts).select("*", _bucket()).sortWithinPartitions("bucket", *PAIR)
+
+
+class PairLedger:
+    """Each delivery appends its own totals and leaves all other files alone, until several are compacted into one."""
+
+    def __init__(self, spark: SparkSession, folder: str, limits: SalesLimits = SalesLimits()) -> None:
+        self.table = VersionedTable(spark, folder, f"{_SCHEMA}, bucket int")
+        self.limits = limits
+
+    def merge(self, number: int, delivery: DataFrame) -> None:
+        """Add delivery ``number`` (from 0) of uncleaned sales, unless it is in the ledger already."""
+        if not self.table.is_applied(number):
+            self.table.append(number, _in_buckets(_as_totals(clean_sales(delivery, self.limits))), compact=_in_buckets)
+
+    def read(self, pairs: DataFrame) -> DataFrame:
+        """All months of some pairs, with the columns of ``MonthlyTable.read``. Only their buckets are scanned."""
+        buckets = [bucket for (bucket,) in pairs.select(_bucket()).distinct().collect()]
+        nearby = self.table.read().where(F.col("bucket").isin(buckets))
+        return _as_demand(_summed(nearby.join(pairs.select(PAIR).distinct(), PAIR, "left_semi")))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.columns import PAIR, PAIR_MONTH, PRICE, UNITS
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.history import lifetime_totals
-from shelfcast.plans.monthly_table import MonthlyTable
+from shelfcast.plans.monthly_table import MonthlyTable, PairLedger
 from shelfcast.settings import SalesLimits
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.feeds import Feed
@@ -54,8 +54,8 @@ def _newest_histories(changes: DataFrame) -> DataFrame:
 class PairHistoryStream:
     """Keeps each pair's selling months, last sale, lifetime units and last price current.
 
-    A late return can undo a selling month, so these cannot be running totals. The pairs of each batch are summed up
-    again from their stored months and appended as changes, so a batch leaves the other pairs' files alone.
+    A late return can undo a selling month, so these cannot be running totals. Each batch is appended to a ledger, from
+    which its pairs are summed up again and appended as changes. So a batch leaves the other pairs' files alone.
     """
 
     folder: str
@@ -67,13 +67,12 @@ class PairHistoryStream:
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         """Merge one batch and publish its pairs. After a stop between the two steps, a replay does only the second."""
-        monthly = MonthlyTable(sales.sparkSession, f"{self.folder}/monthly", self.limits)
-        monthly.merge(batch_id, sales)
+        ledger = PairLedger(sales.sparkSession, f"{self.folder}/ledger", self.limits)
+        ledger.merge(batch_id, sales)
         pairs = self._pairs(sales.sparkSession)
         if pairs.is_applied(batch_id):
             return
-        touched = clean_sales(sales, self.limits).select(PAIR).distinct()
-        changed = lifetime_totals(monthly.read().join(touched, PAIR, "left_semi"))
+        changed = lifetime_totals(ledger.read(clean_sales(sales, self.limits)))
         stamped = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("long"))
         pairs.append(batch_id, stamped, compact=_newest_histories)
 

@@ -9,13 +9,13 @@ from py4j.protocol import Py4JJavaError
 from shelfcast.operators.panel import Demand
 from shelfcast.plans.current_forecasts import CurrentForecasts
 from shelfcast.plans.feature_refresh import HistoryTable, history_rows
-from shelfcast.plans.monthly_table import MonthlyTable, even_cutoffs
+from shelfcast.plans.monthly_table import MonthlyTable, PairLedger, even_cutoffs
 from shelfcast.queries.sales import MONTHLY_TOTALS_SQL
 from shelfcast.sources import tables
 from shelfcast.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import FIRST_DAY, sale
-from tests.support.frames import requests_frame, sales_frame, scores_frame, tuples, values_frame
+from tests.support.frames import physical_plan, requests_frame, sales_frame, scores_frame, tuples, values_frame
 
 
 def test_clipping_applies_to_the_total_and_a_replayed_delivery_counts_once(spark, tmp_path):
@@ -34,6 +34,26 @@ def test_a_delivery_rewrites_only_its_own_months(spark, tmp_path):
     assert january in table.table.live_folders() and february not in table.table.live_folders()
 
 
+def test_a_one_pair_delivery_writes_one_ledger_row_and_a_lookup_scans_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.versioned.COMPACTED_STEPS", 3)
+    ledger, late = PairLedger(spark, str(tmp_path)), sales_frame(spark, [sale(0, 1, 10, -6.0, 40.0)])
+    ledger.merge(0, sales_frame(spark, [sale(0, 1, item, 30.0) for item in range(50)]))
+    (first,) = ledger.table.live_folders()
+
+    for _ in range(2):
+        ledger.merge(1, late)
+
+    assert first in ledger.table.live_folders() and ledger.table.read().count() == 51
+    assert "EqualTo(bucket," in physical_plan(ledger.read(late))
+    assert tuples(ledger.read(late)) == [(0, 1, 10, 2, 24.0, 20.0, 25.0)]
+
+    ledger.merge(2, late)
+
+    assert len(ledger.table.live_folders()) == 1 and ledger.table.read().count() == 50
+    assert tuples(ledger.read(late)) == [(0, 1, 10, 3, 18.0, 18.0, 30.0)]
+    assert tuples(ledger.read(late.limit(0))) == []
+
+
 def test_a_delivery_cannot_overtake_its_predecessor(spark, tmp_path):
     with pytest.raises(ValueError, match="needs step 0"):
         MonthlyTable(spark, str(tmp_path)).merge(1, sales_frame(spark, []))
