@@ -1,6 +1,7 @@
 """Encoding, early stopping and saved models, on a planted signal."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BLOCK, FEATURE_COLUMNS, FEATURE_TYPES
 from shelfcast.models import boosting
 from shelfcast.models.backtest import rolling_backtest
-from shelfcast.models.boosting import BoostedTrees, best_round, stopping_round
+from shelfcast.models.boosting import BoostedTrees, best_round, may_stop_within, stopping_round
 from shelfcast.models.bundle import Bundle
 from shelfcast.models.encoding import PRIOR_ROWS, fit_encoder
 from shelfcast.models.hurdle import fit_hurdle, hurdle_predict, hurdle_stages
@@ -57,6 +58,24 @@ def test_patience_counts_from_the_last_new_minimum(losses, stop, best):
     assert best_round(losses[:stop]) == best
 
 
+def test_a_step_is_grown_early_exactly_when_no_outcome_could_stop_the_boosting():
+    for n_known, n_more, patience in product(range(4), range(1, 4), range(1, 6)):
+        for known in product((1, 2), repeat=n_known):
+            if stopping_round(known, patience) is None:
+                outcomes = (known + more for more in product((0, 1, 3), repeat=n_more))
+                could_stop = any(stopping_round(losses, patience) for losses in outcomes)
+                assert may_stop_within(known, n_more, patience) == could_stop
+
+
+def test_validating_beside_the_next_step_changes_no_loss(features):
+    def losses(patience):
+        settings = QUICK_MODELS.override(rate=0.02, leaves=2, patience=patience, max_rounds=6, trees_per_step=2)
+        rows = features.labelled("train")
+        return hurdle_stages(settings)["sale"].fit(rows, rows, ["cnt_lag_1", "mean_6"]).trees.losses
+
+    assert losses(patience=100) == losses(patience=1)
+
+
 def test_id_codes_use_only_earlier_months_and_unseen_values_are_tolerated(spark):
     train = constant_table(spark, [(0, 0, 1, 7, 6.0), (1, 1, 1, 7, 0.0), (3, 3, 1, 7, 9.0), (4, 4, 2, 7, 1.0)], SCHEMA)
     later = constant_table(spark, [(5, 1, 1, 7, None), (6, 11, 99, 7, None)], SCHEMA)
