@@ -236,8 +236,8 @@ def _named(percentiles: Column, levels: dict[str, float]) -> list[Column]:
 
 
 def monthly_percentiles(monthly_raw: DataFrame) -> DataFrame:
-    """Per month: exact percentiles of the pairs' unclipped units. ``monthly_raw`` may be read several times."""
-    by_month = quantiles_by(monthly_raw, UNITS, list(MONTHLY_LEVELS.values()), by=BLOCK)
+    """Per month: exact percentiles of the pairs' unclipped units. ``monthly_raw`` is computed at most twice."""
+    by_month = quantiles_by(monthly_raw, UNITS, list(MONTHLY_LEVELS.values()), by=BLOCK, costly=True)
     schema = f"{BLOCK} int, n_pairs bigint, " + ", ".join(f"{name} double" for name in MONTHLY_LEVELS)
     rows = [(block, quantiles.count, *quantiles.values) for block, quantiles in sorted(by_month.items())]
     return constant_table(monthly_raw.sparkSession, rows, schema)

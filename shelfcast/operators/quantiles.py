@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import as_column, finite
 from shelfcast.rows import constant_table
+from shelfcast.sources.storage import materialize
 
 Levels = Sequence[float | Fraction]
 _Rank = tuple[Hashable, int]
@@ -99,22 +100,32 @@ def _cut(values: DataFrame, runs: Sequence[_Run]) -> dict[_Run, list[_Run]]:
     return {run: _as_runs(pieces[number], run.group, run.first_rank) for number, run in enumerate(runs)}
 
 
-def _values_at(values: DataFrame, located: dict[_Rank, _Run], slack: dict[Hashable, int]) -> dict[_Rank, float]:
+def _values_at(
+    values: DataFrame, located: dict[_Rank, _Run], slack: dict[Hashable, int], costly: bool
+) -> dict[_Rank, float]:
     """The value at each rank, given the run that holds it and how many ranks each group may be off."""
     while undecided := {run for (group, rank), run in located.items() if run.value_at(rank, slack[group]) is None}:
+        if costly:
+            values, costly = materialize(values, "quantile-values"), False
         pieces = _cut(values, list(undecided))
         located = {(group, rank): _run_with(pieces.get(run, [run]), rank) for (group, rank), run in located.items()}
     return {(group, rank): run.value_at(rank, slack[group]) for (group, rank), run in located.items()}
 
 
 def quantiles_by(
-    data: DataFrame, value: Column | str, levels: Levels, by: Column | str, rank_error: float = 0.0
+    data: DataFrame,
+    value: Column | str,
+    levels: Levels,
+    by: Column | str,
+    rank_error: float = 0.0,
+    costly: bool = False,
 ) -> dict[Hashable, Quantiles]:
     """Quantiles of the finite values in each group: level q lies at position ``q * (count - 1)``, interpolated.
 
     Groups may be of any size but must be few and not null, like months or model names. Positions are computed as
     fractions, so a position that is a whole number yields exactly the value found there. Results are exact unless a
-    ``rank_error``, a share of the group's count, allows the scans to end early.
+    ``rank_error``, a share of the group's count, allows the scans to end early. If ``data`` is ``costly`` to compute
+    and one scan does not settle every level, its values are stored for the others.
     """
     values = (
         data.select(as_column(by).alias("group"), finite(as_column(value).cast("double")).alias("value"))
@@ -130,7 +141,8 @@ def quantiles_by(
         for position in positions[group]
         for rank in (math.floor(position), math.ceil(position))
     }
-    found = _values_at(values, located, {group: math.floor(count * rank_error) for group, count in counts.items()})
+    slack = {group: math.floor(count * rank_error) for group, count in counts.items()}
+    found = _values_at(values, located, slack, costly)
 
     def interpolate(group: Hashable, position: Fraction) -> float:
         below, above = found[group, math.floor(position)], found[group, math.ceil(position)]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfcast.operators import quantiles as module
 from shelfcast.operators.histograms import histogram, winsorized_histogram
@@ -81,3 +82,15 @@ def test_histograms_equal_those_of_numpy(spark):
         assert column(result, "n", "bin") == list(counts)
         np.testing.assert_allclose(column(result, "bin_lo", "bin"), edges[:-1], atol=1e-9)
         np.testing.assert_allclose(column(result, "bin_hi", "bin"), edges[1:], atol=1e-9)
+
+
+@pytest.mark.parametrize("value, n_passes", [("id % 3", 1), ("1000 + id / 1e9 + if(id = 0, 1e-2, 0)", 2)])
+def test_costly_rows_are_computed_once_if_tied_and_otherwise_twice(spark, value, n_passes):
+    n_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: n_computed.add(1) or number, "bigint").asNondeterministic()
+    rows = spark.range(1000).select(counted("id").alias("id"))
+
+    found = quantiles_by(rows, F.expr(value), [0.5], by=F.lit(0), costly=True)
+
+    assert n_computed.value == 1000 * n_passes
+    assert found == quantiles_by(spark.range(1000), F.expr(value), [0.5], by=F.lit(0))
