@@ -52,15 +52,12 @@ def transfer_plan(orders: DataFrame) -> DataFrame:
     units = queued.withColumn("unit", F.explode(F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("n"))))
     given = units.where("gives").select(ITEM, "unit", F.col(SHOP).alias("from_shop_id"))
     taken = units.where("NOT gives").select(ITEM, "unit", F.col(SHOP).alias("to_shop_id"))
-    return given.join(taken, [ITEM, "unit"]).groupBy(
-        ITEM, "from_shop_id", "to_shop_id"
-    ).agg(F.count("*").alias("units"))
+    moved = given.join(taken, [ITEM, "unit"])
+    return moved.groupBy(ITEM, "from_shop_id", "to_shop_id").agg(F.count("*").alias("units"))
 
 
 def _policy_series(forecasts: DataFrame, sales: DataFrame, first: int, last: int) -> DataFrame:
-    """Per policy and forecast pair: ``actuals`` and ``forecasts`` as arrays over the months from ``first`` to
-    ``last``.
-    """
+    """Per policy and forecast pair: ``actuals`` and ``forecasts`` as arrays over the months ``first`` to ``last``."""
 
     def by_month(name: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.col(name).isNotNull(), F.struct(BLOCK, name)))).alias(name)

@@ -23,10 +23,8 @@ def feature_drift(matrix: DataFrame, decimals: int = 6) -> DataFrame:
 
     Values are compared to ``decimals`` places, and only their counts are shuffled. An empty side has no distance.
     """
-    values = F.posexplode(
-        F.array(*(F.col(name).cast("double") for name in MEASURED_FEATURES))
-    ).alias("feature", "value")
-    exact = matrix.select(SPLIT, values).groupBy("feature", "value")
+    values = F.array(*(F.col(name).cast("double") for name in MEASURED_FEATURES))
+    exact = matrix.select(SPLIT, F.posexplode(values).alias("feature", "value")).groupBy("feature", "value")
     counted = exact.agg(*(F.count_if(F.col(SPLIT) == split).alias(split) for split in _SPLITS))
     levels = counted.groupBy("feature", F.round("value", decimals).alias("level")).agg(
         *(F.sum(F.col(split) * F.col("value")).alias(f"{split}_sum") for split in _SPLITS),

@@ -108,9 +108,8 @@ def detect_layout(spark: SparkSession, path: str, layout: CsvLayout) -> CsvLayou
     first_splits = _with_line_ids(_scan(spark, path).where(F.col("split_start") == 0))
     names = F.when(_is_header(layout), F.array_join(_header_names(), ",")).alias("names")
     earliest = first_splits.groupBy(FILE_ID, names).agg(F.min("line_id").alias("line_id"))
-    found = earliest.groupBy(FILE_ID).agg(
-        F.min_by("names", "line_id").alias("names")
-    ).select("names").distinct().collect()
+    first_lines = earliest.groupBy(FILE_ID).agg(F.min_by("names", "line_id").alias("names"))
+    found = first_lines.select("names").distinct().collect()
     headers = sorted(row.names for row in found if row.names)
     if not found:
         return layout

@@ -29,9 +29,7 @@ class Feed:
     interval: str | None = None
 
     def with_state_stores(self, count: int) -> Feed:
-        """This feed in a session of its own, whose queries get ``count`` state stores and not one per shuffle
-        partition.
-        """
+        """This feed in its own session, whose queries get ``count`` state stores, not one per shuffle partition."""
         session = self.spark.newSession()
         for name, value in (self.spark.conf.getAll | {"spark.sql.shuffle.partitions": count}).items():
             if session.conf.isModifiable(name):
