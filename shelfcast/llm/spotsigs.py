@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures (Theobald et al., 2008), in Spark SQL expressions alone.
 
 Common words such as articles are frequent in running prose and rare in menus and banners. Each one *anchors* a
-signature: itself and a chain of the content words that follow it. A fingerprint is the set of a text's signatures, and
+signature: itself and a chain of the content words that follow it. Lists, tables and unknown languages have long
+stretches without an anchor, and there every word starts a chain. A fingerprint is the set of a text's signatures, and
 two are as alike as their Jaccard similarity.
 """
 
@@ -32,11 +33,15 @@ MEMBERS_PER_SLICE = 4096
 
 @dataclass(frozen=True)
 class SpotSettings:
-    """A chain takes every ``spot_distance``-th content word after an anchor until it has ``chain_length`` of them."""
+    """A chain takes every ``spot_distance``-th content word after an anchor until it has ``chain_length`` of them.
+
+    Up to ``max_gap`` words in a row without an anchor, such as a short menu, start no chains of their own.
+    """
 
     anchors: frozenset[str] = frozenset(" ".join(COMMON_WORDS.values()).split())
     spot_distance: int = 1
     chain_length: int = 2
+    max_gap: int = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,27 +52,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def spot_signatures(text: Column, settings: SpotSettings = SpotSettings()) -> Column:
     """A text's distinct signatures as sorted 64-bit hashes. Words are runs of letters and digits, in any case.
 
-    A chain is cut short by the end of the text. If no anchor is followed by a content word, as in a list or an unknown
-    language, every word starts a chain. A text without words has itself as its one signature; null is empty and has
-    none.
+    A chain is cut short by the end of the text. In any stretch of more than ``max_gap`` words without an anchor, every
+    word starts a chain, and so does every word of a text that would otherwise have none. A text without words has
+    itself as its one signature; null is empty and has none.
     """
     text = F.coalesce(text, F.lit(""))
     anchors = sorted(settings.anchors)
     steps = [settings.spot_distance * link for link in range(1, settings.chain_length + 1)]
 
-    def anchored(words: Column, content: Column) -> Column:
+    def anchored(words: Column, places: Column, content: Column) -> Column:
         # With n anchors before it, the anchor at place p is followed by content word p - n.
-        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
         return F.transform(
             F.filter(places, lambda place, n: place - n + steps[0] <= F.size(content)),
             lambda place, n: F.xxhash64(words[place], *(F.get(content, place - n + step - 1) for step in steps)),
         )
 
-    def signatures(words: Column) -> Column:
-        spots = _let(F.filter(words, lambda word: ~word.isin(anchors)), lambda content: anchored(words, content))
-        plain = F.transform(
-            words, lambda word, place: F.xxhash64(word, *(F.get(words, place + step) for step in steps))
+    def from_every_word(words: Column, first: Column, stop: Column) -> Column:
+        return F.transform(
+            F.sequence(first, stop - 1), lambda place: F.xxhash64(*(F.get(words, place + step) for step in (0, *steps)))
         )
+
+    def unanchored(words: Column, places: Column) -> Column:
+        def stretch_before(stop: Column, n: Column) -> Column:
+            first = F.coalesce(F.get(places, n - 1) + 1, F.lit(0))
+            return F.when(stop - first > settings.max_gap, from_every_word(words, first, stop))
+
+        return F.flatten(F.array_compact(F.transform(F.concat(places, F.array(F.size(words))), stretch_before)))
+
+    def chains(words: Column, places: Column) -> Column:
+        content = F.filter(words, lambda word: ~word.isin(anchors))
+        return F.concat(_let(content, lambda bound: anchored(words, places, bound)), unanchored(words, places))
+
+    def signatures(words: Column) -> Column:
+        places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
+        spots = _let(places, lambda bound: chains(words, bound))
+        plain = from_every_word(words, F.lit(0), F.size(words))
         wordless = F.array_repeat(F.xxhash64(text), (text != "").cast("int"))
         return _let(
             spots, lambda found: F.when(F.size(found) > 0, found).when(F.size(words) > 0, plain).otherwise(wordless)

@@ -1,5 +1,7 @@
 """Spot signatures and their pruned comparison against brute force."""
 
+from itertools import groupby
+
 import pytest
 import regex
 
@@ -19,7 +21,10 @@ def plain_signatures(text, settings=SpotSettings()):
             following = [word, *following][:reach]
         elif len(following) >= step:
             spots.add((word, *following[step - 1 :: step]))
-    chains = {tuple(words[at : at + reach + 1 : step]) for at in range(len(words))}
+    chains = [tuple(words[at : at + reach + 1 : step]) for at in range(len(words))]
+    for is_anchor, run in groupby(chains, lambda chain: chain[0] in settings.anchors):
+        if not is_anchor and len(stretch := list(run)) > settings.max_gap:
+            spots.update(stretch)
     return frozenset(spots or chains or ([text] if text else []))
 
 
@@ -31,6 +36,24 @@ def compared(spark, pairs, **options):
     return compare_texts(constant_table(spark, pairs, "text string, other string"), "text", ["other"], **options)
 
 
+def listing(name, n_entries):
+    return " | ".join(f"{name}{number}" for number in range(n_entries))
+
+
+def test_different_lists_with_one_footer_are_not_alike(spark):
+    one, other = (f"{listing(name, 100)}\nPrices are subject to change." for name in ("bolt", "seed"))
+    row = compared(spark, [(one, other)]).first()
+    assert row.other_likeness < 0.05 and not row.other_matches
+    docs = make_docs(spark, [(1, one), (2, other), (3, one.replace("bolt50", "nut"))])
+    assert {row.doc_id: row.class_id for row in near_duplicate_classes(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_a_list_stays_alike_wherever_a_line_of_prose_is_added(spark):
+    text, line = listing("bolt", 100), "Thanks for the kind order."
+    copies = [f"{text} {line}", f"{line} {text}", text.replace("bolt50", f"{line} bolt50")]
+    assert all(row.other_likeness > 0.85 for row in compared(spark, [(text, copy) for copy in copies]).collect())
+
+
 def test_menus_without_anchors_do_not_change_a_fingerprint(spark):
     story = "At a rally to kick off the campaign season, the mayor was very clear."
     row = compared(spark, [(story, f"Home News Sports {story.upper()} Contact Imprint")]).first()
