@@ -2,7 +2,7 @@
 
 A *protected entity* is one particular e-mail address, IP address, card number or phone number, or a term that the
 policy names. Masking it is not enough if the words around it give it away, as a surname does an address. So the whole
-corpus is counted: the documents that mention entity ``c``, those that have term ``t``, and those with ``t`` near ``c``.
+corpus is counted: the documents that mention entity ``c``, those that have term ``t``, and those that have both.
 The term *discloses* ``PMI(c; t) / IC(c)`` of the entity, where ``IC(c) = -log p(c)``; that is 1 if the term never
 occurs without the entity. In the documents where they meet, a term that discloses too much gives way to its most
 specific generalisation that does not, and is removed if there is none. Documents without an entity are left as they
@@ -46,9 +46,10 @@ _CONTEXTS = pa.schema(
 class Policy:
     """What to protect, and how strictly.
 
-    A term is near an entity within ``window`` words. It counts as revealing once it discloses ``max_disclosure`` and
-    was near the entity in ``min_texts`` different texts. One suffices by default: a word that the whole corpus has only
-    beside an address may well be its owner's name.
+    A term counts as revealing once it discloses ``max_disclosure`` and met the entity in ``min_texts`` different texts.
+    One suffices by default: a word that the whole corpus has only with an address may well be its owner's name.
+    An entity that recurs in different texts meets all their words, however far away. If a single text has it, counts
+    cannot tell a name from that text's other rare words, so it meets those within ``window`` words.
     A word generalises along ``broader``, a taxonomy of single lower-case words, and last to its first ``stem_chars``.
     """
 
@@ -149,17 +150,33 @@ def _find_contexts(policy: Policy, ladder: _Ladder, batches: Iterator[pa.RecordB
     return in_batches(contexts, _CONTEXTS, lambda context: context[-1].nbytes)
 
 
-def _revealing_terms(docs: DataFrame, suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
-    """Per ``doc_key``, the ``terms`` that disclose too much of an entity they are near. Entities are kept as hashes."""
-    found = suspects.select("doc_key", F.xxhash64("row.text").alias("text_hash"), "row.text").mapInArrow(
-        partial(_find_contexts, policy, ladder), from_arrow_schema(_CONTEXTS)
-    )
+def _meetings(suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
+    """Per document and ``entity``, kept as a hash: the ``terms`` it meets there, and its documents, ``n_entity``."""
+
+    @F.arrow_udf("array<bigint>")
+    def all_terms(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(ladder.terms(Words([text]))) for text in as_strings(texts)], pa.list_(pa.int64()))
+
+    texts = suspects.select("doc_key", F.xxhash64("row.text").alias("text_hash"), "row.text")
+    found = texts.mapInArrow(partial(_find_contexts, policy, ladder), from_arrow_schema(_CONTEXTS))
     contexts = materialize(found.withColumn("entity", F.xxhash64("entity")), "contexts")
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    recurring = join_salted(contexts, entities.where(F.col("n_entity") >= policy.min_texts), ["entity"], "doc_key")
-    recurring = materialize(recurring, "recurring-contexts")
+    entities = contexts.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), (F.min("text_hash") != F.max("text_hash")).alias("recurs")
+    )
+    counted = join_salted(contexts, entities.where(F.col("n_entity") >= policy.min_texts), ["entity"], "doc_key")
+    counted = materialize(counted, "counted-contexts")
+
+    held = counted.where("recurs").groupBy("doc_key").agg(F.collect_set(F.struct("entity", "n_entity")).alias("held"))
+    holders = texts.join(materialize(held, "recurring-entities"), "doc_key")
+    whole = materialize(holders.withColumn("terms", all_terms("text")).drop("text"), "document-terms")
+    anywhere = whole.select("doc_key", "text_hash", "terms", F.inline("held"))
+    return counted.where(~F.col("recurs")).drop("recurs").unionByName(anywhere)
 
-    distinct = recurring.groupBy("entity", "n_entity", "text_hash", "terms").count()
+
+def _revealing_terms(docs: DataFrame, suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
+    """Per ``doc_key``, the ``terms`` that disclose too much of an entity that the document holds."""
+    meetings = _meetings(suspects, policy, ladder)
+    distinct = meetings.groupBy("entity", "n_entity", "text_hash", "terms").count()
     together = distinct.withColumn("term", F.explode("terms")).groupBy("entity", "n_entity", "term").agg(
         F.sum("count").alias("n_both"), F.count("*").alias("n_texts")
     )
@@ -171,8 +188,8 @@ def _revealing_terms(docs: DataFrame, suspects: DataFrame, policy: Policy, ladde
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
     revealing = evidence.where((mutual_information > 0) & (mutual_information >= policy.max_disclosure * information))
     revealing = materialize(revealing.select("entity", "term"), "revealing-terms")
-    nearby = recurring.select("doc_key", "entity", F.explode("terms").alias("term"))
-    present = join_salted(nearby, revealing, ["entity", "term"], "doc_key")
+    met = meetings.select("doc_key", "entity", F.explode("terms").alias("term"))
+    present = join_salted(met, revealing, ["entity", "term"], "doc_key")
     return present.groupBy("doc_key").agg(F.collect_set("term").alias("terms"))
 
 

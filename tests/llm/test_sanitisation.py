@@ -54,6 +54,8 @@ def plain_term_spans(texts, policy):
             contexts[kind, text[start:end].lower()][number].update(word for word, *_ in near)
     revealing = defaultdict(set)
     for found in contexts.values():
+        if len({texts[number] for number in found}) > 1:
+            found = {number: {word for word, *_ in words[number]} for number in found}
         information = math.log(len(texts) / len(found))
         for term in set().union(*found.values()):
             holders = [number for number, near in found.items() if term in near]
@@ -129,6 +131,19 @@ def test_revealing_words_are_generalised_no_further_than_needed(spark):
     assert all(texts[number] == text for number, text in rows[3:60])
 
 
+@pytest.mark.parametrize("n_near", [0, 3, 9])
+def test_a_name_is_masked_in_every_document_with_its_address_however_far_apart(spark, n_near):
+    body = "we met and talked " * 10
+    letters = [
+        f"Dear Quixby {body * (number + 1)}{'Quixby ' * (number < n_near)}q@example.org" for number in range(10)
+    ]
+    others = ["Quixby talked", *(f"Dear {body}{number}" for number in range(90))]
+    rows = list(enumerate(letters + others))
+    masked = [text.replace("Quixby", "[REDACTED]").replace("q@example.org", "[EMAIL]") for text in letters]
+    found = sanitise(make_docs(spark, [*rows, rows[0]])).select("doc_id", "text")
+    assert bag(found) == bag([*enumerate(masked + others), (0, masked[0])])
+
+
 def test_copies_of_one_text_are_a_single_witness(spark):
     rows = [(number, "rare words beside 10.0.0.1" if number < 20 else prose(number, 9)) for number in range(60)]
     sanitised = sanitise(make_docs(spark, rows), Policy(min_texts=2))
