@@ -3,8 +3,8 @@
 The *containment* of an item is the share of its distinct word shingles that a document has. MinHash measures Jaccard
 similarity instead, which is close to 0 for a short item in a long document. Partitioning by size bridges the two (Zhu
 et al., 2016). Items are partitioned by their number of shingles, in powers of two. For each partition a document is cut
-into half-overlapping windows of twice that size, so a quoted item lies whole in one of them. The sizes turn the
-containment threshold into a least similarity, and that into the number of MinHash values that must agree.
+into half-overlapping windows of twice that size. A MinHash value of an item agrees if any window has it, so the item
+may be quoted in parts any distance apart. The sizes turn the containment threshold into the number that must agree.
 
 Candidates are then compared word for word with the whole document, so every reported containment is exact. Case,
 punctuation and spacing are ignored. Documents are never shuffled.
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import Words, ragged_range
+from shelfcast.llm.text import Words, ragged_range, run_starts
 from shelfcast.llm.workers import as_strings, ship_package, slices
 from shelfcast.rows import totals
 from shelfcast.sources.storage import materialize
@@ -54,9 +54,12 @@ class SearchSettings:
             raise ValueError(f"min_containment must lie in (0, 1], not {self.min_containment}")
 
     def agreements_needed(self, item_size: int, window_size: int) -> int:
-        """The most MinHash values that can be required to agree without exceeding the miss rate; at least 1."""
+        """The most MinHash values that can be required to agree without exceeding the miss rate; at least 1.
+
+        A value agrees if a shared shingle is the least of the item and of a window, which at worst share no other.
+        """
         shared, n = self.min_containment * item_size, self.n_hashes
-        similarity = shared / (item_size + window_size - shared)
+        similarity = shared / (item_size + window_size - 1)
         chances = (math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n))
         return max(sum(missed <= self.miss_rate for missed in accumulate(chances)), 1)
 
@@ -65,28 +68,36 @@ def _shingle_set(words: Sequence[str], width: int) -> set[tuple[str, ...]]:
     return set(zip(*(words[skip:] for skip in range(min(width, len(words))))))
 
 
+def _stride(size: int) -> int:
+    return max(1 << (size - 1).bit_length(), MIN_STRIDE)
+
+
 class _Partition:
     """The MinHash values of items of about one size, sorted for lookup behind a table of their low bits."""
 
-    def __init__(self, items: np.ndarray, signatures: np.ndarray, agreements_needed: int) -> None:
+    def __init__(self, items: np.ndarray, signatures: np.ndarray) -> None:
         n_hashes = signatures.shape[1]
         keys = (signatures.astype(np.int64) * n_hashes + np.arange(n_hashes)).ravel()
         order = np.argsort(keys)
         self._keys, self._items = keys[order], items[order // n_hashes].astype(np.int32)
         self._occurs = np.zeros(max(8 << len(keys).bit_length(), 1 << 20), bool)
         self._occurs[signatures & (len(self._occurs) - 1)] = True
-        self._agreements_needed = agreements_needed
 
-    def candidates(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The windows and items whose signatures agree often enough."""
+    def hits(self, owners: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+        """Each indexed value that a window has, as its place in the index below the number of the window's text."""
         likely = np.flatnonzero(self._occurs.take(signatures & (len(self._occurs) - 1)))
         windows, hash_numbers = np.divmod(likely, signatures.shape[1])
         keys = signatures.ravel()[likely].astype(np.int64) * signatures.shape[1] + hash_numbers
         first = np.searchsorted(self._keys, keys)
-        n_items = np.searchsorted(self._keys, keys, "right") - first
-        agreeing = np.repeat(windows, n_items) << 32 | self._items[ragged_range(first, n_items)]
+        return (owners[windows] << 32 | first)[self._keys.take(first, mode="clip") == keys]
+
+    def agreements(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts and items that distinct ``hits`` connect, and in how many values they agree."""
+        texts, first = np.divmod(hits, 1 << 32)
+        n_items = np.searchsorted(self._keys, self._keys[first], "right") - first
+        agreeing = np.repeat(texts, n_items) << 32 | self._items[ragged_range(first, n_items)]
         pairs, n_agreements = np.unique(agreeing, return_counts=True)
-        return np.divmod(pairs[n_agreements >= self._agreements_needed], 1 << 32)
+        return *np.divmod(pairs, 1 << 32), n_agreements
 
 
 class ItemIndex:
@@ -105,12 +116,13 @@ class ItemIndex:
                 self._items.append((item_id, " ".join(words.spelled(0))))
                 signatures.append((shingles[:, None] * self._multipliers).min(axis=0))
                 sizes.append(len(shingles))
-        strides = np.array([max(1 << (size - 1).bit_length(), MIN_STRIDE) for size in sizes])
+        needed = {size: settings.agreements_needed(size, 2 * _stride(size)) for size in set(sizes)}
+        self._agreements_needed = np.array([needed[size] for size in sizes])
+        strides = np.array([_stride(size) for size in sizes])
         self._partitions: dict[int, _Partition] = {}
         for stride in np.unique(strides).tolist():
             members = np.flatnonzero(strides == stride)
-            needed = settings.agreements_needed(min(sizes[member] for member in members), 2 * stride)
-            self._partitions[stride] = _Partition(members, np.array([signatures[member] for member in members]), needed)
+            self._partitions[stride] = _Partition(members, np.array([signatures[member] for member in members]))
 
     def search(self, texts: Sequence[str]) -> list[list[tuple[int | None, int, int]]]:
         """For each text, the items it contains: their ids, their numbers of shingles, and how many the text has."""
@@ -138,10 +150,15 @@ class ItemIndex:
             step = max(SHINGLES_AT_ONCE, overlap)
             parts = (shingles[start : start + step + overlap] for start in range(0, len(shingles), step))
             stretches = [(part, np.array([len(part)])) for part in parts]
+        hits = {partition: np.empty(0, np.int64) for partition in self._partitions.values()}
         for stretch in stretches:
             for partition, owners, signatures in self._windows(*stretch):
-                windows, items = partition.candidates(signatures)
-                found.update(zip(owners[windows].tolist(), items.tolist()))
+                merged = np.sort(np.concatenate([hits[partition], partition.hits(owners, signatures)]))
+                hits[partition] = merged[run_starts(merged)]
+        for partition, distinct in hits.items():
+            texts, items, n_agreements = partition.agreements(distinct)
+            enough = n_agreements >= self._agreements_needed[items]
+            found.update(zip(texts[enough].tolist(), items[enough].tolist()))
         return found
 
     def _windows(self, shingles: np.ndarray, counts: np.ndarray) -> Iterator[tuple[_Partition, np.ndarray, np.ndarray]]:

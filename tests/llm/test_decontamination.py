@@ -1,5 +1,6 @@
 """The containment search against comparing every document with every item."""
 
+import pytest
 import regex
 
 from shelfcast.llm import tables
@@ -76,6 +77,17 @@ def test_a_short_item_is_found_anywhere_in_a_very_long_document():
         assert index.search([" ".join([*words[:at], item, *words[at:]])]) == [[(1, 8, 8)]]
 
 
+@pytest.mark.parametrize(("n_words", "n_parts", "gap"), [(130, 4, 300), (300, 10, 1000), (260, 7, 20_000)])
+def test_an_item_quoted_in_distant_parts_is_found(n_words, n_parts, gap):
+    between = f" {prose(-1000, gap)} "
+    for seed in range(10):
+        item = prose(seed, n_words)
+        parts = (item.split()[n_words * n // n_parts : n_words * (n + 1) // n_parts] for n in range(n_parts))
+        text = between.join(map(" ".join, parts))
+        (expected,) = brute_force([(0, text)], [(1, item)])
+        assert ItemIndex([(1, item)], SearchSettings()).search([text]) == [[expected[1:4]]]
+
+
 def test_a_phrase_that_all_items_share_makes_few_candidates():
     phrase = "which of the following is"
     index = ItemIndex([(number, f"{phrase} {prose(number, 40)}") for number in range(200)], SearchSettings())
