@@ -18,12 +18,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.text import CODE_BITS, fold, ragged_range, run_starts
 from shelfcast.llm.workers import as_strings, ship_package, slices
+from shelfcast.rows import constant_array
 
 UNDETERMINED = "und"
 
 MAX_LANGUAGES = 2000
 """Bounds the model. More labels than this are refused, since they cannot be languages."""
 
+MIN_TYPICAL_TEXTS = 20
+"""A profile fits fewer texts than this so closely that their scores say little about new ones."""
+
 # An n-gram is three code points packed into an integer, where 1 is the padding and 0 an unused place.
 _GRAM_BITS = 3 * CODE_BITS
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
@@ -154,12 +158,30 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return judged.withColumns({"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")})
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, that score above ``min_score``. Texts without a letter or in an unknown script go.
+def _typical_scores(docs: DataFrame, profiles: LanguageProfiles) -> dict[str, float]:
+    """Each language's median score over all texts that are both labelled and identified as it, if there are enough."""
+    if "lang" not in docs.columns:
+        return {}
+    judged = identify_languages(docs.select("lang", "text").dropna(), profiles)
+    # Rounding bounds the number of distinct values that an exact median has to hold.
+    score = F.when(F.col("lang") == F.col("lang_pred"), F.round("score", 3))
+    typical = judged.groupBy("lang_pred").agg(F.median(score), F.count(score)).collect()
+    return {lang: median for lang, median, n_texts in typical if n_texts >= MIN_TYPICAL_TEXTS}
+
+
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.25, min_share: float = 0.6
+) -> DataFrame:
+    """The rows, unchanged, that score above ``min_score`` and above ``min_share`` of their language's typical score.
 
+    Any text in a known script shares letters with some profile, so the bar follows the median score of the rows that
+    ``lang`` labels with that language. A language with few such rows has only ``min_score``, which drops texts without
+    a letter or in an unknown script.
     If no language was learned, there is no evidence against any text, and all that have a letter stay.
     """
     if not profiles.ngrams:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     ship_package(docs.sparkSession)
-    return docs.where(profiles.identify(F.col("text"))["score"] > min_score)
+    typical, verdict = _typical_scores(docs, profiles), profiles.identify(F.col("text"))
+    medians = F.map_from_arrays(constant_array(typical.keys(), "string"), constant_array(typical.values(), "double"))
+    return docs.where(verdict["score"] > F.greatest(F.lit(min_score), min_share * medians[verdict["lang"]]))

@@ -1,6 +1,9 @@
 """Rank-order language profiles against a plain implementation and on held-out documents."""
 
+import base64
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -50,6 +53,24 @@ def test_the_filter_keeps_the_corpus_and_rejects_letterless_and_foreign_texts(sp
     assert tuple(kept.agg(F.count("*"), F.min("doc_id")).first()) == (sample_docs.count(), 0)
 
 
+def test_the_filter_rejects_unlearned_latin_script_texts_and_keeps_short_clean_ones(spark, sample_docs):
+    # The sentences and the noise are made up for the test.
+    draw = random.Random(1)
+    foreign = [
+        "De regering heeft gisteren besloten dat alle scholen volgende week weer open gaan, ondanks de zorgen.",
+        "Il governo ha deciso ieri che tutte le scuole riapriranno la prossima settimana, nonostante i dubbi.",
+        "Hallitus päätti eilen, että kaikki koulut avataan ensi viikolla vanhempien huolista huolimatta.",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt ut labore.",
+        " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(60)),
+        base64.b64encode(draw.randbytes(400)).decode(),
+    ]
+    short = [" ".join(row.text.split()[:5]) for row in sample_docs.where("doc_id < 50").collect()]
+    added = make_docs(spark, [(-1, text, lang) for text in foreign for lang in ("en", None)])
+    docs = sample_docs.union(added).union(make_docs(spark, [(-2, text, None) for text in short]))
+    kept = keep_known_languages(docs, learn_profiles(docs)).where("doc_id < 0")
+    assert sorted(row.text for row in kept.collect()) == sorted(short)
+
+
 def test_awkward_rows_are_all_judged(awkward_docs):
     profiles = learn_profiles(awkward_docs)
     rows = identify_languages(awkward_docs, profiles).collect()
