@@ -7,23 +7,29 @@ into half-overlapping windows of twice that size. A MinHash value of an item agr
 may be quoted in parts any distance apart. The sizes turn the containment threshold into the number that must agree.
 
 Candidates are then compared word for word with the whole document, so every reported containment is exact. Case,
-punctuation and spacing are ignored. Documents are never shuffled.
+punctuation and spacing are ignored. Documents are never shuffled. Items are signed in parallel and stored in the shared
+folder, from which the search tasks load them through PyArrow.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.text import Words, ragged_range, run_starts
-from shelfcast.llm.workers import as_strings, ship_package, slices
+from shelfcast.llm.workers import as_strings, in_batches, locate, ship_package, slices
 from shelfcast.rows import totals
 from shelfcast.sources.storage import materialize
 
@@ -33,6 +39,7 @@ MIN_STRIDE = 4
 SHINGLES_AT_ONCE = 1 << 16
 
 _MATCH = pa.struct({"item_id": pa.int64(), "n_shingles": pa.int64(), "n_shared": pa.int64()})
+_SIGNED = pa.schema({"item_id": pa.int64(), "spelled": pa.string(), "size": pa.int64(), "signature": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,11 @@ class SearchSettings:
         if not 0 < self.min_containment <= 1:
             raise ValueError(f"min_containment must lie in (0, 1], not {self.min_containment}")
 
+    @cached_property
+    def multipliers(self) -> np.ndarray:
+        """One odd factor per MinHash function."""
+        return np.random.default_rng(self.seed).integers(1 << 32, size=self.n_hashes, dtype="u4") | 1
+
     def agreements_needed(self, item_size: int, window_size: int) -> int:
         """The most MinHash values that can be required to agree without exceeding the miss rate; at least 1.
 
@@ -72,6 +84,26 @@ def _stride(size: int) -> int:
     return max(1 << (size - 1).bit_length(), MIN_STRIDE)
 
 
+class _SignedItem(NamedTuple):
+    item_id: int | None
+    spelled: str
+    size: int
+    signature: bytes
+
+
+def _signed(item_id: int | None, text: str, settings: SearchSettings) -> _SignedItem:
+    words = Words([text])
+    shingles = np.unique(words.shingles(settings.shingle_words)[0].astype(np.uint32))
+    signature = (shingles[:, None] * settings.multipliers).min(axis=0, initial=(1 << 32) - 1)
+    return _SignedItem(item_id, " ".join(words.spelled(0)), len(shingles), signature.tobytes())
+
+
+def _sign_items(settings: SearchSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    items = (item for batch in batches for item in zip(batch["item_id"].to_pylist(), as_strings(batch["text"])))
+    signed = (_signed(*item, settings) for item in items)
+    return in_batches(signed, _SIGNED, lambda item: len(item.spelled) + len(item.signature))
+
+
 class _Partition:
     """The MinHash values of items of about one size, sorted for lookup behind a table of their low bits."""
 
@@ -101,21 +133,18 @@ class _Partition:
 
 
 class ItemIndex:
-    """One block of items, partitioned by size."""
+    """One block of items, partitioned by size. Those that come as a plain id and text are signed first."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], settings: SearchSettings) -> None:
-        self._settings = settings
-        draw = np.random.default_rng(settings.seed)
-        self._multipliers = draw.integers(1 << 32, size=settings.n_hashes, dtype="u4") | 1
+    def __init__(self, items: Iterable[_SignedItem | tuple[int | None, str]], settings: SearchSettings) -> None:
+        self._settings, self._multipliers = settings, settings.multipliers
         self._items: list[tuple[int | None, str]] = []
         signatures, sizes = [], []
-        for item_id, text in items:
-            words = Words([text])
-            shingles = np.unique(words.shingles(settings.shingle_words)[0].astype(np.uint32))
-            if len(shingles):
-                self._items.append((item_id, " ".join(words.spelled(0))))
-                signatures.append((shingles[:, None] * self._multipliers).min(axis=0))
-                sizes.append(len(shingles))
+        for item in items:
+            item_id, spelled, size, signature = item if isinstance(item, _SignedItem) else _signed(*item, settings)
+            if size:
+                self._items.append((item_id, spelled))
+                signatures.append(np.frombuffer(signature, np.uint32))
+                sizes.append(size)
         needed = {size: settings.agreements_needed(size, 2 * _stride(size)) for size in set(sizes)}
         self._agreements_needed = np.array([needed[size] for size in sizes])
         strides = np.array([_stride(size) for size in sizes])
@@ -192,14 +221,29 @@ def _item_blocks(items: DataFrame, settings: SearchSettings) -> list[DataFrame]:
     return [distinct.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block) for block in range(n_blocks)]
 
 
+def _stored_items(path: str) -> Iterator[_SignedItem]:
+    files, location = locate(path)
+    with files.open_input_file(location) as stream:
+        for batch in pq.ParquetFile(stream).iter_batches(1024, use_threads=False):
+            yield from (_SignedItem(**item) for item in batch.to_pylist())
+
+
+@lru_cache(maxsize=1)
+def _stored_index(paths: tuple[str, ...], settings: SearchSettings) -> ItemIndex:
+    """A worker loads a block once for all its tasks, and holds only the latest."""
+    return ItemIndex((item for path in paths for item in _stored_items(path)), settings)
+
+
 def _contained_items(block: DataFrame, settings: SearchSettings) -> Column:
     """The items of one block that ``text`` contains."""
     ship_package(block.sparkSession)
-    index = block.sparkSession.sparkContext.broadcast(ItemIndex(block.collect(), settings))
+    signed = materialize(block.mapInArrow(partial(_sign_items, settings), from_arrow_schema(_SIGNED)), "signed-items")
+    paths = tuple(sorted(map(unquote, signed.inputFiles())))
 
     @F.arrow_udf("array<struct<item_id: bigint, n_shingles: bigint, n_shared: bigint>>")
     def contained_items(texts: pa.Array) -> pa.Array:
-        found = (index.value.search(list(as_strings(texts[part]))) for part in slices(texts))
+        index = _stored_index(paths, settings)
+        found = (index.search(list(as_strings(texts[part]))) for part in slices(texts))
         return pa.array([matches for part in found for matches in part], pa.list_(_MATCH))
 
     return contained_items("text")

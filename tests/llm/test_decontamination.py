@@ -95,6 +95,21 @@ def test_a_phrase_that_all_items_share_makes_few_candidates():
     assert len(index._candidates(*texts.shingles(5))) < 200 * 100 / 100
 
 
+def test_items_are_indexed_without_being_collected(spark, monkeypatch):
+    items = [(number, prose(number, 30)) for number in range(50)]
+    docs, table = [(1, f"{prose(99, 40)} {items[7][1]}")], make_items(spark, items)
+    collect, sizes = type(table).collect, []
+
+    def counting(rows):
+        collected = collect(rows)
+        sizes.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(table), "collect", counting)
+    assert bag(find_contamination(make_docs(spark, docs), table)) == bag(brute_force(docs, items))
+    assert max(sizes) == 1
+
+
 def test_awkward_rows_equal_brute_force(spark, awkward_docs):
     items = [
         (1, None),
