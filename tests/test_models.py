@@ -164,6 +164,23 @@ def test_importance_finds_a_planted_leak_and_a_planted_season(spark):
     assert {row.stage: row.feature for row in found} == {"sale": "cnt_lag_1", "units": "month"}
 
 
+def test_importance_draws_replacements_from_all_training_rows(spark):
+    scored = []
+
+    class Recorder(Bundle):
+        def score(self, features):
+            scored.append(features)
+            return features.withColumns({"p": F.lit(0.5), "mu": F.lit(1.0)})
+
+    table = spark.range(23_000).selectExpr(f"int(id >= 2000) AS {BLOCK}", "1L AS shop_id", "id AS item_id", "1d AS y")
+    train, valid = table.where(F.col(BLOCK) == 0), table.where(F.col(BLOCK) == 1)
+
+    feature_importance(Recorder({}, Manifest(["item_id"], 1, 2)), train, valid)
+
+    donated = [row.item_id for row in scored[-1].select("item_id").collect()]
+    assert len(donated) == 21_000 and max(donated) < 2000 and len(set(donated)) > 1990
+
+
 def test_features_built_with_other_settings_are_not_scored(spark, planted_dir, model, tmp_path):
     sales, requests = (tables.table_path(planted_dir, name) for name in ("daily_sales", "forecast_requests"))
     model.save(spark, f"{tmp_path}/model")
