@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import or_zero
 from shelfcast.llm.components import find_roots, with_components
-from shelfcast.operators.skew import find_hot_keys, join_lookup, join_salted
+from shelfcast.operators.skew import MAX_BROADCAST_KEYS, find_hot_keys, join_lookup, join_salted
+from shelfcast.rows import ROW_ID, shuffle_partitions, totals
 from shelfcast.sources.storage import materialize
 
 # Articles, forms of "to be" and "to have", and the most common conjunctions, prepositions and pronouns.
@@ -30,6 +32,12 @@ COMMON_WORDS = {
 MEMBERS_PER_SLICE = 4096
 """An index list with more sets than this is cut into slices that are searched by different tasks."""
 
+SIGNATURES_PER_TASK = 2_000_000
+"""A task counts about this many signatures, so that its counters stay in memory however large the corpus is."""
+
+PROBED_SIGNATURES = 500_000
+"""About this many signatures are looked at to find the very common ones. That balances tasks and changes no result."""
+
 
 @dataclass(frozen=True)
 class SpotSettings:
@@ -142,12 +150,48 @@ def compare_texts(
     return signed.withColumns(results).withColumns(as_text)
 
 
+def _filtered(rows: DataFrame, row_ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the row id, which leaves the sets in place unless there are too many ids to broadcast."""
+    stored = materialize(row_ids.select(ROW_ID), "row-ids")
+    return rows.join(F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored, ROW_ID, how)
+
+
+def _unshared_counts(sets: DataFrame) -> DataFrame:
+    """``n_unshared``, the signatures that no other set has, for each row id with any.
+
+    Most signatures occur once, so counting them before the shuffle would only fill the memory. Those that recur within
+    a few probed sets are known to be shared and need no counting, which keeps very common ones out of a single task.
+    """
+    n_postings = totals(sets, F.sum("n_signatures"))[0] or 1
+    postings = sets.select(ROW_ID, F.explode("signatures").alias("signature"))
+    probed = postings.where(F.pmod(F.xxhash64(ROW_ID), math.ceil(n_postings / PROBED_SIGNATURES)) == 0)
+    common = probed.groupBy("signature").count().where("count > 1")
+    n_tasks = max(shuffle_partitions(sets.sparkSession), math.ceil(n_postings / SIGNATURES_PER_TASK))
+    placed = postings.join(F.broadcast(common), "signature", "left_anti").repartition(n_tasks, "signature")
+    holders = placed.groupBy("signature").agg(F.count("*").alias("n_sets"), F.min(ROW_ID).alias(ROW_ID))
+    return holders.where("n_sets = 1").groupBy(ROW_ID).agg(F.count("*").alias("n_unshared"))
+
+
+def _matchable_sets(signed: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``signatures`` of each distinct set that can be alike enough to another.
+
+    A set's similarity to any other is at most the share of its signatures that occur in other sets at all.
+    """
+    firsts = signed.groupBy("node").agg(F.min(ROW_ID).alias(ROW_ID))
+    distinct = _filtered(signed, signed.select(ROW_ID).join(firsts, ROW_ID, "left_anti"), "left_anti")
+    counted = distinct.join(_unshared_counts(distinct), ROW_ID, "left")
+    shared = F.try_divide(F.col("n_signatures") - or_zero("n_unshared"), F.col("n_signatures"))
+    matchable = _filtered(signed, counted.where(shared >= threshold), "left_semi")
+    return materialize(matchable.select("node", "signatures"), "matchable-sets")
+
+
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     """The ``bucket`` of every set ``node`` in an inverted index by signature and length partition.
 
     With signatures ordered rarest first, two sets that are alike enough share one within the leading part of each, so
     only that part is indexed. Signatures that a single set has fill the first places and need no entry. A set is also
-    entered in the next partition up, where it meets the longer sets that it may match.
+    entered in the next partition up, where it meets the longer sets that it may match. ``from_last`` counts the set's
+    signatures from the indexed one on.
     """
     postings = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = materialize(postings.groupBy("signature").count().where("count > 1"), "shared-signatures")
@@ -158,7 +202,8 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
     leading = ranked.where(F.col("from_last") / F.col("size") >= threshold)
-    return materialize(leading.select("node", "size", F.explode(buckets).alias("bucket")), "signature-index")
+    entries = leading.select("node", "size", "from_last", F.explode(buckets).alias("bucket"))
+    return materialize(entries, "signature-index")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -174,7 +219,8 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
 
     First each set is compared with one leader per bucket, which joins most of such a group. Then only the sets outside
     a bucket's largest class are compared with the rest of it; every pair that is still unconnected includes one of
-    them.
+    them. Two sets share at most what each has from their rarest common signature on, and are paired only if that is
+    enough. So texts that have little but a long notice in common do not become candidates.
     """
     index = _index_entries(sets, threshold)
     leaders = index.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n_members"))
@@ -188,9 +234,10 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
     n_slices = F.ceil(F.col("n_members") / MEMBERS_PER_SLICE)
     one = outsiders.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1))).alias("one")
     other = classed.withColumn("slice", F.pmod("node", n_slices)).alias("other")
-    length_ratio = F.least("one.size", "other.size") / F.greatest("one.size", "other.size")
+    most_shared = F.least("one.from_last", "other.from_last")
+    best_likeness = most_shared / (F.col("one.size") + F.col("other.size") - most_shared)
     unconnected = F.col("one.root") != F.col("other.root")
-    met = one.join(other, ["bucket", "slice"]).where(unconnected & (length_ratio >= threshold))
+    met = one.join(other, ["bucket", "slice"]).where(unconnected & (best_likeness >= threshold))
     unordered = met.select(F.least("one.node", "other.node"), F.greatest("one.node", "other.node")).toDF("one", "other")
     return _verified(unordered, sets, threshold).union(roots)
 
@@ -206,8 +253,8 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
     signed = docs.select("doc_id", spot_signatures(F.col("text"), settings).alias("signatures"))
-    signed = materialize(signed.withColumn("node", F.xxhash64("signatures")), "signatures")
-    sets = signed.select("node", "signatures").dropDuplicates(["node"])
-    members = signed.select("doc_id", "node", F.size("signatures").alias("n_signatures"))
-    classed = with_components(members, "node", _links(sets, threshold))
+    described = signed.withColumns({"node": F.xxhash64("signatures"), "n_signatures": F.size("signatures")})
+    signed = materialize(described.withColumn(ROW_ID, F.monotonically_increasing_id()), "signatures")
+    members = signed.select("doc_id", "node", "n_signatures")
+    classed = with_components(members, "node", _links(_matchable_sets(signed, threshold), threshold))
     return classed.select("doc_id", "n_signatures", F.col("component_id").alias("class_id"))

@@ -94,5 +94,28 @@ def test_slicing_a_signature_that_every_set_has_changes_no_index_entry(spark, co
     assert len(whole) == len(rows) * 2 * 2  # the two rarest signatures of each set, in two length partitions
 
 
+def test_only_distinct_sets_that_can_match_are_indexed(spark, monkeypatch):
+    indexed, index_entries = [], spotsigs._index_entries
+    monkeypatch.setattr(spotsigs, "PROBED_SIGNATURES", 300)
+    monkeypatch.setattr(spotsigs, "_index_entries", lambda *given: indexed.append(given[0]) or index_entries(*given))
+    rows = [(n, f"{listing(f'part{n}x', 50)} Prices are subject to change.") for n in range(30)]
+    rows += [(30, rows[0][1]), (31, listing("bolt", 18)), (32, listing("bolt", 18).replace("bolt1 ", "nut "))]
+    assert jaccard(plain_signatures(rows[31][1]), plain_signatures(rows[32][1])) == 0.8
+
+    classes = near_duplicate_classes(make_docs(spark, rows)).collect()
+
+    assert {row.doc_id: row.class_id for row in classes} == {n: n for n in range(32)} | {30: 0, 32: 31}
+    assert [sets.count() for sets in indexed] == [2]
+
+
+def test_sets_with_only_a_long_notice_in_common_are_not_paired_up(spark, monkeypatch):
+    candidates, verified = [], spotsigs._verified
+    monkeypatch.setattr(spotsigs, "_verified", lambda *given: candidates.append(given[0]) or verified(*given))
+    rows = [(node, [*range(17), *range(100 * node, 100 * node + 3)]) for node in range(1, 61)]
+    sets = constant_table(spark, rows, "node bigint, signatures array<bigint>")
+    assert spotsigs._links(sets, 0.8).collect() == []
+    assert sum(pairs.distinct().count() for pairs in candidates) <= len(rows)
+
+
 def test_an_empty_table_stays_empty(spark, no_docs):
     assert near_duplicate_classes(no_docs).collect() == compared(spark, []).collect() == []
