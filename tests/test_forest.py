@@ -1,13 +1,16 @@
 """Trees grown from shared sums: equal to MLlib's, at a fraction of the work."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from shelfcast.columns import BLOCK
 from shelfcast.models import forest
-from shelfcast.models.binning import PackedBins, gathered
+from shelfcast.models.binning import Binning, PackedBins, gathered, packed_blocks
 from shelfcast.models.boosting import BoostedTrees, Objective
 from shelfcast.models.stage import FittedStage, Stage
 from shelfcast.settings import BoostingSettings
@@ -71,6 +74,80 @@ def test_trees_that_differ_score_as_they_were_validated_also_after_saving(spark,
     assert np.sqrt(np.mean((scored.y - scored.mu) ** 2)) == pytest.approx(min(fitted.trees.losses), abs=1e-9)
 
 
+def test_rows_that_trees_reach_by_different_splits_are_summed_once(rows, monkeypatch):
+    sums, passes = forest._sums, []
+    monkeypatch.setattr(forest, "_sums", lambda *given: passes.append(sums(*given)) or dict(passes[-1]))
+
+    fit(rows, max_rounds=20, feature_share=0.5)
+
+    assert [len({own.tobytes() for own in found.values()}) for found in passes] == list(map(len, passes))
+
+
+def two_feature_trees(spark, first, second, labels):
+    """Twenty trees over two features of four bins, from blocks of 100 rows in one task."""
+    parts = zip(np.split(np.array([first, second], np.uint8).T, 4), np.split(np.array(labels, float), 4))
+    blocks = [forest.Block(PackedBins.of(bins), own, np.zeros(100)) for bins, own in parts]
+    binning = Binning(["first", "second"], [[0.5, 1.5, 2.5]] * 2, [])
+    chosen = BoostingSettings(leaves=4, min_leaf_rows=1, feature_share=0.5)
+    in_one_task = spark.sparkContext.parallelize(blocks, 1)
+    return forest.grow_forest(in_one_task, Objective.AMOUNT.derivatives, binning, chosen, [1.0] * 20, 1).forest
+
+
+def test_features_that_agree_only_in_training_keep_their_own_splits(spark):
+    both = np.arange(400) % 4
+    trees = two_feature_trees(spark, both, both, both + 1)
+
+    values, totals = trees.by_tree(PackedBins.ungrouped(np.array([[0, 3], [3, 0]], np.uint8)))
+
+    assert set(map(tuple, values.tolist())) == {*product((1, 2), (3, 4)), *product((3, 4), (1, 2))}
+    assert np.array_equal(totals, values.sum(axis=0))
+
+
+def test_nodes_with_equal_totals_but_other_rows_are_told_apart(spark):
+    first, second = np.arange(400) % 2, np.arange(400) // 2 % 2
+    trees = two_feature_trees(spark, first, second, first + second)
+
+    in_turn = {(trees.splits[(node - 1) // 2][1], feature) for node, feature, _ in trees.splits if node}
+
+    assert in_turn == {(0, 1), (1, 0)}
+    assert {value for _, value, _ in trees.leaves} == {0, 0.5, 1, 1.5, 2}
+
+
+def test_a_task_with_millions_of_rows_in_one_bin_counts_them_exactly(spark):
+    block = forest.Block(PackedBins.of(np.zeros((250_000, 1), np.uint8)), np.ones(250_000), np.zeros(250_000))
+    blocks = spark.sparkContext.parallelize([block], 1).flatMap(lambda one: [one] * 9)
+
+    sums = forest._sums(blocks, Objective.AMOUNT.derivatives, Binning(["only"], [[0.5]], []), [], {0})
+
+    assert sums[0].tolist() == [[2_250_000, 0]] * 3
+
+
+def test_a_step_takes_one_pass_per_level_and_one_to_validate(rows, monkeypatch):
+    collect, passes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda rdd: passes.append(rdd.id()) or collect(rdd))
+
+    def n_passes(n_steps):
+        passes.clear()
+        fit(rows, max_rounds=n_steps, trees_per_step=1)
+        return len(passes)
+
+    assert n_passes(3) - n_passes(1) == 2 * (4 + 1)
+
+
+def test_resting_rows_need_fewer_codes_and_no_row_or_label_is_lost():
+    random = np.random.default_rng(3)
+    records = np.zeros(200_000, [("bins", np.uint8, (10,)), ("y", float)])
+    records["bins"], records["y"] = random.integers(1, 64, (200_000, 10)), random.integers(0, 21, 200_000)
+    records["bins"][random.random(200_000) < 0.8, 1:] = 0
+    records[1] = [9, 0, 0, 0, 0, 0, 0, 0, 0, 7], 0.1
+
+    blocks = list(packed_blocks(records))
+
+    unpacked = np.concatenate([np.column_stack([*(bins[feature] for feature in range(10)), y]) for bins, y in blocks])
+    assert sum(bins.codes.size for bins, _ in blocks) < records["bins"].size / 3
+    assert sorted(unpacked.tolist()) == sorted(np.column_stack([records["bins"], records["y"]]).tolist())
+
+
 def test_a_model_in_the_older_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="train it again"):
         BoostedTrees.load(spark, {"objective": "rmse", "base_margin": 0.0, "has_trees": True}, str(tmp_path))
