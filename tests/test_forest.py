@@ -148,6 +148,17 @@ def test_resting_rows_need_fewer_codes_and_no_row_or_label_is_lost():
     assert sorted(unpacked.tolist()) == sorted(np.column_stack([records["bins"], records["y"]]).tolist())
 
 
+def test_inputs_are_scored_as_one_array_and_a_null_among_them_is_named(spark):
+    binning = Binning(["whole", "part"], [[0.5, 1.5], [0.25]], [])
+    table = spark.createDataFrame([(0, None), (2, 0.0), (1, 0.5)], "whole bigint, part double")
+
+    values = table.select(binning.values()).toArrow()[0].combine_chunks()
+
+    assert binning.apply(values[1:]).tolist() == [[2, 0], [1, 1]]
+    with pytest.raises(ValueError, match="part has a null"):
+        binning.apply(values)
+
+
 def test_a_model_in_the_older_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="train it again"):
         BoostedTrees.load(spark, {"objective": "rmse", "base_margin": 0.0, "has_trees": True}, str(tmp_path))
