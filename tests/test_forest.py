@@ -190,3 +190,14 @@ def test_a_rolling_cache_survives_the_loss_of_its_rows_and_leaves_nothing_behind
         assert [version.is_cached for version in versions] == [False, False, False, True]
         assert state.rows.unpersist(blocking=True).collect() == [3, 13]
     assert [count_files(spark, version.getCheckpointFile()) for version in versions[::2]] == [0, 0]
+
+
+def test_the_nodes_of_a_level_are_cut_together_and_as_each_would_be_alone(rows, monkeypatch):
+    cuts, n_nodes = forest._cuts, []
+    monkeypatch.setattr(forest, "_cuts", lambda sums, *given: n_nodes.append(len(sums)) or cuts(sums, *given))
+
+    together = fit(rows, max_rounds=1).trees
+
+    assert len(n_nodes) == 4 and max(n_nodes) > 2
+    monkeypatch.setattr(forest, "_CUT_NODES", 1)
+    assert fit(rows, max_rounds=1).trees == together
