@@ -201,3 +201,30 @@ def test_the_nodes_of_a_level_are_cut_together_and_as_each_would_be_alone(rows,
     assert len(n_nodes) == 4 and max(n_nodes) > 2
     monkeypatch.setattr(forest, "_CUT_NODES", 1)
     assert fit(rows, max_rounds=1).trees == together
+
+
+def walked(trees, row):
+    """One row's weighted value in each tree, found split by split."""
+    nodes = {0}
+    for number, (parent, feature, goes_left) in enumerate(trees.splits):
+        if parent in nodes:
+            nodes.add(2 * number + 2 - goes_left[row[feature]])
+    values = {tree: value for node, value, ending in trees.leaves if node in nodes for tree in ending}
+    return [values[tree] * weight for tree, weight in enumerate(trees.weights)]
+
+
+@pytest.mark.parametrize("leaves, min_leaf_rows", [(2, 5000), (16, 20), (1024, 5)])
+def test_trees_applied_level_by_level_give_every_row_its_own_leaf(spark, monkeypatch, leaves, min_leaf_rows):
+    monkeypatch.setattr("shelfcast.models.layout._ROUTED_ROWS", 128)
+    random = np.random.default_rng(4)
+    bins, binning = random.integers(0, 8, (1000, 4), np.uint8), Binning(list("abcd"), [list(range(7))] * 4, [1])
+    blocks = spark.sparkContext.parallelize([forest.Block(PackedBins.of(bins), random.random(1000), np.zeros(1000))], 1)
+    chosen = BoostingSettings(leaves=leaves, min_leaf_rows=min_leaf_rows, feature_share=0.5)
+    grown = forest.grow_forest(blocks, Objective.AMOUNT.derivatives, binning, chosen, [0.5, 0.3, 0.2, 0.1, 0.1], 1)
+    trees, some = grown.forest.first(4), bins[bins[:, 0] > 4]
+
+    values, totals = trees.layout().by_tree(PackedBins.of(some))
+
+    assert values.T.tolist() == [walked(trees, row) for row in some]
+    assert totals == pytest.approx(values.sum(axis=0), abs=1e-11)
+    assert np.array_equal(trees.layout().total(PackedBins.ungrouped(some)), totals)
