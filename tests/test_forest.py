@@ -228,3 +228,21 @@ def test_trees_applied_level_by_level_give_every_row_its_own_leaf(spark, monkeyp
     assert values.T.tolist() == [walked(trees, row) for row in some]
     assert totals == pytest.approx(values.sum(axis=0), abs=1e-11)
     assert np.array_equal(trees.layout().total(PackedBins.ungrouped(some)), totals)
+
+
+@pytest.mark.parametrize("objective", list(Objective))
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_equal_rows_are_held_once_and_all_of_them_count(spark, monkeypatch, objective, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(forest, "_HASH_FACTOR", np.uint64(0))
+    *bins, labels, margins = np.random.default_rng(5).integers(0, 2, (4, 250_000), np.uint8)
+    block = forest.Block(PackedBins.of(np.column_stack(bins)), labels, margins / 3)
+    binning, splits = Binning(["first", "second"], [[0.5]] * 2, []), [(0, 0, b"\1\0")]
+
+    def sums(one):
+        blocks = spark.sparkContext.parallelize([one], 1).flatMap(lambda same: [same] * 40)
+        found = forest._sums(blocks, objective.derivatives, binning, splits, {0, 2})
+        return {node: own.tolist() for node, own in found.items()}
+
+    assert hashes_collide or block.distinct().bins.n_rows == 16
+    assert sums(block.distinct()) == sums(block)
