@@ -9,7 +9,7 @@ from pyspark import RDD
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from shelfcast.columns import BLOCK
-from shelfcast.models import forest
+from shelfcast.models import forest, routing
 from shelfcast.models.binning import Binning, PackedBins, gathered, packed_blocks
 from shelfcast.models.boosting import BoostedTrees, Objective
 from shelfcast.models.stage import FittedStage, Stage
@@ -246,3 +246,21 @@ def test_equal_rows_are_held_once_and_all_of_them_count(spark, monkeypatch, obje
 
     assert hashes_collide or block.distinct().bins.n_rows == 16
     assert sums(block.distinct()) == sums(block)
+
+
+def test_nodes_with_nearly_the_same_rows_are_summed_exactly_from_their_difference(monkeypatch):
+    random = np.random.default_rng(6)
+    first, labels = random.integers(0, 2, (2, 50_000), np.uint8)
+    bins = first[:, None] ^ (random.random((50_000, 5)) < 0.01)
+    splits, sums = [(0, feature, b"\1\0") for feature in range(5)], np.zeros((5, 10), complex)
+    places, listed = routing._places, []
+    monkeypatch.setattr(routing, "_places", lambda sets: listed.extend(places(sets)) or places(sets))
+    block = forest.Block(PackedBins.of(bins), labels, np.zeros(50_000))
+
+    forest._add_block(Objective.AMOUNT.derivatives, range(0, 10, 2), splits, block, dict(zip(range(1, 10, 2), sums)))
+
+    assert sum(map(len, listed)) < 0.3 * np.count_nonzero(bins == 0)
+    for own, is_left in zip(sums, bins.T == 0):
+        cells = (bins[is_left] + np.arange(0, 10, 2)).ravel()
+        assert np.array_equal(own.real, np.bincount(cells, labels[is_left].repeat(5), 10))
+        assert np.array_equal(own.imag % (1 << forest._COUNT_BITS), np.bincount(cells, minlength=10))
