@@ -283,3 +283,15 @@ def test_workers_that_sum_do_not_search_their_modules_for_garbage(spark):
     sums = forest._sums(spark.sparkContext.parallelize([block], 1), n_exempt, Binning(["only"], [[]], []), [], {0})
 
     assert sums[0][0, 0] > 10_000 > gc.get_freeze_count()
+
+
+def test_scoring_makes_each_test_once_for_the_trees_of_all_steps(rows):
+    model = fit(rows, max_rounds=6, trees_per_step=2).trees.model
+    of_steps = [trees.layout() for trees in model.forests]
+    bins = np.random.default_rng(7).integers(0, np.diff(model.binning.starts), (500, len(FEATURES)), np.uint8)
+    columns = PackedBins.ungrouped(bins)
+
+    tests = [test for layout in of_steps for test in layout.tests]
+
+    assert sorted(model.layout.tests) == sorted(set(tests)) != sorted(tests)
+    assert np.array_equal(model.layout.total(columns), sum(layout.total(columns) for layout in of_steps))
