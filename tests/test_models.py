@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -237,3 +238,16 @@ def test_a_backtest_forecast_knows_nothing_of_its_own_month(spark, planted_dir):
     assert set(column(before, BLOCK)) == {23}
     assert sum(column(after, "y")) == 2 * sum(column(before, "y"))
     assert_same_rows(after.drop("y"), before.drop("y"))
+
+
+def test_training_and_validation_rows_are_binned_side_by_side(features, monkeypatch):
+    binned_blocks, both_begun = boosting.binned_blocks, Barrier(2, timeout=20)
+
+    def once_both_have_begun(*given):
+        both_begun.wait()
+        return binned_blocks(*given)
+
+    monkeypatch.setattr(boosting, "binned_blocks", once_both_have_begun)
+    stage = hurdle_stages(QUICK_MODELS.override(max_rounds=2))["units"]
+
+    assert len(stage.fit(features.labelled("train"), features.labelled("valid"), ["mean_6"]).trees.losses) == 2
