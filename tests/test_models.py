@@ -19,6 +19,7 @@ from shelfcast.models.importance import feature_importance
 from shelfcast.operators.evaluation import stage_metrics
 from shelfcast.operators.panel import Demand
 from shelfcast.plans.forecasting import batch_forecast, prepare_features, prepare_forecast_month
+from shelfcast.plans.orders import plan_orders_from_model
 from shelfcast.rows import constant_table
 from shelfcast.settings import QUICK_MODELS, BoostingSettings, FeatureSettings, ModelSettings
 from shelfcast.sources import tables
@@ -251,3 +252,18 @@ def test_training_and_validation_rows_are_binned_side_by_side(features, monkeypa
     stage = hurdle_stages(QUICK_MODELS.override(max_rounds=2))["units"]
 
     assert len(stage.fit(features.labelled("train"), features.labelled("valid"), ["mean_6"]).trees.losses) == 2
+
+
+def test_an_order_plan_scores_both_months_at_once_and_spares_its_input(spark, features, model, tmp_path, monkeypatch):
+    model.save(spark, f"{tmp_path}/model")
+    valid, coming = (hurdle_predict(model, rows) for rows in (features.labelled("valid"), features.test_features()))
+    score, scored = Bundle.score, []
+    monkeypatch.setattr(Bundle, "score", lambda *given: scored.append(given) or score(*given))
+
+    orders = plan_orders_from_model(spark, features.folder, f"{tmp_path}/model", f"{tmp_path}/orders")
+
+    assert len(scored) == 1
+    assert_same_rows(orders.select("shop_id", "item_id", "yhat"), coming.select("shop_id", "item_id", "yhat"))
+    assert orders.first().sigma == pytest.approx(valid.selectExpr("stddev_pop(y - yhat)").first()[0])
+    with pytest.raises(FileExistsError, match="an input"):
+        plan_orders_from_model(spark, features.folder, f"{tmp_path}/model", f"{features.folder}/test_features")
