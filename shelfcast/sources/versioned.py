@@ -84,6 +84,13 @@ class VersionedTable:
             return constant_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def read_appended(self, version: int) -> DataFrame | None:
+        """The rows that step ``version`` has just appended, or None if it was due to compact them with earlier ones."""
+        if (version + 1) % COMPACTED_STEPS == 0:
+            return None
+        data = self._commit_before(version + 1).parts[f"step-{version}"]
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{data}")
+
     def replace_months(self, version: int, rows: DataFrame, bookmark: dict | None = None, only: bool = False) -> None:
         """Replace the months that occur in ``rows``. Other months are not rewritten; with ``only`` they are dropped."""
         data = self._new_data_folder(version)

@@ -67,12 +67,11 @@ class PairHistoryStream:
 
     def apply(self, sales: DataFrame, batch_id: int) -> None:
         """Merge one batch and publish its pairs. After a stop between the two steps, a replay does only the second."""
-        ledger = PairLedger(sales.sparkSession, f"{self.folder}/ledger", self.limits)
-        ledger.merge(batch_id, sales)
         pairs = self._pairs(sales.sparkSession)
         if pairs.is_applied(batch_id):
             return
-        changed = lifetime_totals(ledger.read(clean_sales(sales, self.limits)))
+        ledger = PairLedger(sales.sparkSession, f"{self.folder}/ledger", self.limits)
+        changed = lifetime_totals(ledger.merge(batch_id, sales))
         stamped = changed.withColumn("changed_in_batch", F.lit(batch_id).cast("long"))
         pairs.append(batch_id, stamped, compact=_newest_histories)
 

@@ -104,6 +104,38 @@ def test_a_late_return_undoes_a_selling_month_and_only_its_pair_is_published(spa
     assert tuples(job.read(spark, since_batch=1)) == [(1, 10, 1, 0, 2.0, 7.0)]
 
 
+def test_pair_history_reads_each_batch_once(spark, tmp_path):
+    job, feed = PairHistoryStream(str(tmp_path / "out")), Feed(spark, str(tmp_path / "landing"), files_per_batch=1)
+    for month in range(2):
+        rows = [sale(month, 1, item, 1.0) for item in range(5)]
+        write_table(tmp_path / "landing" / f"{month}.parquet", "daily_sales", rows)
+
+    query = job.start(feed)
+    query.awaitTermination()
+
+    assert [progress.numInputRows for progress in query.recentProgress] == [5, 5]
+
+
+def test_odd_empty_and_compacted_batches_publish_only_their_own_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.versioned.COMPACTED_STEPS", 4)
+    job, feed = PairHistoryStream(str(tmp_path / "out")), Feed(spark, str(tmp_path / "landing"))
+    unusable = [sale(0, None, 10, 1.0), sale(0, 1, None, 1.0), sale(0, 1, 11, None)]
+    batches = [
+        (unusable, []),
+        ([sale(0, 1, 10, 2.0)] * 2 + [sale(1, 1, 11, 1.0)], [(1, 10, 1, 0, 4.0, 10.0), (1, 11, 1, 1, 1.0, 10.0)]),
+        ([], []),
+        ([sale(2, 1, 10, 30.0, 7.0), *unusable], [(1, 10, 2, 2, 24.0, 7.0)]),
+        ([sale(1, 1, 11, -1.0, 6.0)], [(1, 11, 0, None, 0.0, 8.0)]),
+        (unusable, []),
+    ]
+    for number, (rows, changed) in enumerate(batches):
+        write_table(tmp_path / "landing" / f"{number}.parquet", "daily_sales", rows)
+        job.start(feed).awaitTermination()
+        assert tuples(job.read(spark, since_batch=number)) == changed
+
+    assert tuples(job.read(spark)) == [(1, 10, 2, 2, 24.0, 7.0), (1, 11, 0, None, 0.0, 8.0)]
+
+
 def test_tracking_follows_scores_that_are_issued_changed_or_withdrawn_after_the_sales(spark, tmp_path):
     scores = tmp_path / "scores" / "issued.parquet"
     job = ForecastTrackingStream(str(tmp_path / "out"), str(scores))
