sales_profile_report: compute shared roll-ups once for all tables

Symptom: The report scanned the parsed sales 16 times, rebuilding the same roll-ups for one table after another.
Evidence: On 1.6 million lines it read 42,162,825 rows in 117 stages and shuffled 91 MB. Sales were grouped by pair and month three times, months by pair five times, and the 99th price percentile was searched twice.
Fix: Store the pair-month totals, the per-pair totals and the value counts once, and feed the same operators from them. The headline takes its percentile from the stored histogram. All 19 tables are still written.
Effect: at 1 GB of input CPU 1002 -> 516 s, shuffle 1.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.87 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3601 -> 2276 s, shuffle 7.00 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 22.29 -> 18.70 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 503 -> 604 MB; with hot keys, at 1 GB of input CPU 785 -> 844 s, shuffle 1.12 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.87 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,4 +1,8 @@
-"""Profiles of sales as they arrive, outliers and repeats included: the tables behind the usual first charts."""
+"""Profiles of sales as they arrive, outliers and repeats included: the tables behind the usual first charts.
+
+Many profiles start from the same roll-up: ``value_counts``, ``pair_month_totals`` or ``selling_months``. To make
+several, store the roll-up and pass it in place of its input. A ``weight`` is the number of records a row stands for.
+"""
 
 from __future__ import annotations
 
@@ -80,10 +84,21 @@ def preview(table: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return table.orderBy(order).limit(n).select(F.row_number().over(Window.orderBy(order)).alias("row_no"), "*")
 
 
-def date_coverage(sales: DataFrame) -> DataFrame:
+def value_counts(sales: DataFrame) -> DataFrame:
+    """From one scan, ``n_records`` per price, per daily units, and per date and month (the rows marked ``is_date``).
+
+    The columns that a row does not count by are null.
+    """
+    sets = [[SALE_DATE, BLOCK], [DAILY_PRICE], [DAILY_UNITS]]
+    return sales.groupingSets(sets, SALE_DATE, BLOCK, DAILY_PRICE, DAILY_UNITS).agg(
+        (F.grouping(SALE_DATE) == 0).alias("is_date"), F.count("*").alias("n_records")
+    )
+
+
+def date_coverage(sales: DataFrame, weight: int | Column = 1) -> DataFrame:
     """The span of dates and months, and the number of unreadable dates. Each distinct text is parsed once a month."""
-    dates = sales.groupBy(SALE_DATE, BLOCK).count().withColumn("day", parse_sale_date(SALE_DATE))
-    return dates.agg(
+    dates = sales.groupBy(SALE_DATE, BLOCK).agg(F.sum(F.lit(weight)).alias("count"))
+    return dates.withColumn("day", parse_sale_date(SALE_DATE)).agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         or_zero(F.sum(F.when(F.col("day").isNull(), F.col("count")))).alias("n_bad_dates"),
@@ -93,40 +108,49 @@ def date_coverage(sales: DataFrame) -> DataFrame:
     )
 
 
-def price_histogram(sales: DataFrame) -> DataFrame:
+def price_histogram(sales: DataFrame, weight: int | Column = 1) -> DataFrame:
     """The distribution of raw prices."""
-    return histogram(sales, DAILY_PRICE, bins=100)
+    return histogram(sales, DAILY_PRICE, bins=100, weight=weight)
 
 
-def daily_units_histogram(sales: DataFrame) -> DataFrame:
+def daily_units_histogram(sales: DataFrame, weight: int | Column = 1) -> DataFrame:
     """The distribution of daily units, with returns beyond 5 and sales beyond 20 pulled in."""
-    return histogram(sales, clip(finite(DAILY_UNITS), -5, 20), bins=80)
+    return histogram(sales, clip(finite(DAILY_UNITS), -5, 20), bins=80, weight=weight)
 
 
 def _net_units() -> Column:
     return or_zero(F.sum(finite(DAILY_UNITS)))
 
 
+def _rolled_up(rows: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """The measures per key. Rows that already have just these columns are such a roll-up and stay as they are."""
+    if rows.columns == [*keys, *measures]:
+        return rows
+    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def pair_month_totals(sales: DataFrame) -> DataFrame:
+    """Per month, shop and item, null ones included: records, readable units, returns, net units and mean price."""
+    units = finite(DAILY_UNITS)
+    measures = {
+        "n_rows": F.count("*"),
+        "n_values": F.count(units),
+        "n_returns": F.count_if(units < 0),
+        UNITS: _net_units(),
+        PRICE: F.avg(finite(DAILY_PRICE)),
+    }
+    return _rolled_up(sales, PAIR_MONTH, measures)
+
+
 def monthly_sales_raw(sales: DataFrame) -> DataFrame:
     """Per observed pair-month: net units as they are and clipped, and the mean of the prices that are present."""
-    return (
-        sales.where(has_pair_month())
-        .groupBy(PAIR_MONTH)
-        .agg(
-            _net_units().alias(UNITS),
-            clip_units(_net_units()).alias(CLIPPED_UNITS),
-            F.avg(finite(DAILY_PRICE)).alias(PRICE),
-        )
-    )
+    observed = pair_month_totals(sales).where(has_pair_month())
+    return observed.select(*PAIR_MONTH, UNITS, clip_units(UNITS).alias(CLIPPED_UNITS), PRICE)
 
 
 def return_and_zero_shares(sales: DataFrame) -> DataFrame:
     """The share of records that are returns, and of observed pair-months that net no demand, from one scan."""
-    units = finite(DAILY_UNITS)
-    groups = sales.groupBy(PAIR_MONTH).agg(
-        F.count(units).alias("n_values"), F.count_if(units < 0).alias("n_returns"), _net_units().alias(UNITS)
-    )
-    return groups.agg(
+    return pair_month_totals(sales).agg(
         or_zero(F.sum("n_values")).alias("n_values"),
         F.try_divide(F.sum("n_returns"), F.sum("n_values")).alias("return_share"),
         F.count_if(has_pair_month()).alias("n_pair_months"),
@@ -174,15 +198,11 @@ def estimated_pair_coverage(sales: DataFrame) -> DataFrame:
 
 def monthly_activity(sales: DataFrame) -> DataFrame:
     """Per month: records, pairs with a record, and the sum of those pairs' clipped units."""
-    groups = (
-        sales.where(F.col(BLOCK).isNotNull())
-        .groupBy(PAIR_MONTH)
-        .agg(F.count("*").alias("n_rows"), clip_units(_net_units()).alias(CLIPPED_UNITS))
-    )
+    groups = pair_month_totals(sales).where(F.col(BLOCK).isNotNull())
     return groups.groupBy(BLOCK).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count_if(has_pair()).alias("n_pairs"),
-        F.sum(F.when(has_pair(), F.col(CLIPPED_UNITS)).otherwise(0.0)).alias("total_units"),
+        F.sum(F.when(has_pair(), clip_units(UNITS)).otherwise(0.0)).alias("total_units"),
     )
 
 
@@ -201,11 +221,15 @@ def seasonality_matrix(monthly_raw: DataFrame) -> DataFrame:
     return matrix.select("measure", "year", *(f"m{month}" for month in range(MONTHS_PER_YEAR)))
 
 
-def _selling_months(monthly_raw: DataFrame) -> DataFrame:
+def selling_months(monthly_raw: DataFrame) -> DataFrame:
+    """Per observed pair: its latest observed month, the months in which it netted a sale, and the last of those."""
     selling = F.col(UNITS) > 0
-    return monthly_raw.groupBy(PAIR).agg(
-        F.count_if(selling).alias("months_sold"), F.max(F.when(selling, F.col(BLOCK))).alias("last_sale_month")
-    )
+    measures = {
+        BLOCK: F.max(BLOCK),
+        "months_sold": F.count_if(selling),
+        "last_sale_month": F.max(F.when(selling, F.col(BLOCK))),
+    }
+    return _rolled_up(monthly_raw, PAIR, measures)
 
 
 def _months_idle(latest: int | None) -> Column:
@@ -214,12 +238,12 @@ def _months_idle(latest: int | None) -> Column:
 
 def months_with_sales(monthly_raw: DataFrame) -> DataFrame:
     """Per observed pair: the number of months in which it netted a sale."""
-    return _selling_months(monthly_raw).select(*PAIR, "months_sold")
+    return selling_months(monthly_raw).select(*PAIR, "months_sold")
 
 
 def recency_snapshot(monthly_raw: DataFrame, latest: int | None) -> DataFrame:
     """Per observed pair: its last selling month and the months from then to ``latest``; ``latest + 1`` for never."""
-    return _selling_months(monthly_raw).select(*PAIR, "last_sale_month", _months_idle(latest).alias("recency"))
+    return selling_months(monthly_raw).select(*PAIR, "last_sale_month", _months_idle(latest).alias("recency"))
 
 
 def intermittency_percentiles(monthly_raw: DataFrame) -> DataFrame:
@@ -257,9 +281,13 @@ def observed_lag_pairs(monthly_raw: DataFrame, cap: float = 5.0) -> DataFrame:
     ).where(F.col("previous_units").isNotNull())
 
 
-def demand_histograms(monthly_raw: DataFrame) -> DataFrame:
-    """Distributions of monthly units, selling months and idle months. ``monthly_raw`` is read several times."""
-    idle = clip(_months_idle(last_block(monthly_raw)), 0, 24)
+def demand_histograms(monthly_raw: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Distributions of monthly units, selling months and idle months.
+
+    ``monthly_raw`` is read five times, or twice if its stored ``selling_months`` are given as ``pairs``.
+    """
+    pairs = monthly_raw if pairs is None else pairs
+    idle = clip(_months_idle(last_block(pairs)), 0, 24)
     per_month = [Series(F.col(CLIPPED_UNITS), 50, {"measure": "units"})]
     per_pair = [Series(F.col("months_sold"), 40, {"measure": "months_sold"}), Series(idle, 25, {"measure": "recency"})]
-    return histograms(monthly_raw, per_month).unionByName(histograms(_selling_months(monthly_raw), per_pair))
+    return histograms(monthly_raw, per_month).unionByName(histograms(selling_months(pairs), per_pair))

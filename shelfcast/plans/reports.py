@@ -18,9 +18,7 @@ from shelfcast.models.hurdle import hurdle_predict
 from shelfcast.operators import evaluation, profiling, stock
 from shelfcast.operators.histograms import winsorized_histogram
 from shelfcast.operators.monthly import last_block
-from shelfcast.operators.quantiles import quantiles
 from shelfcast.plans.forecasting import train_baseline
-from shelfcast.rows import constant_table
 from shelfcast.settings import ModelSettings, StockSettings
 from shelfcast.sources.csv_files import REQUESTS_LAYOUT, SALES_LAYOUT, read_records
 from shelfcast.sources.feature_tables import FeatureTables
@@ -48,32 +46,35 @@ def profile_sales(spark: SparkSession, sales_csv: str, requests_csv: str, report
         ],
     )
     sales, requests = records.select(SALE_DATE, *SALES_NUMBERS), request_records.select(REQUEST_COLUMNS)
-    monthly = materialize(profiling.monthly_sales_raw(sales), "monthly")
+    counts, n_records = materialize(profiling.value_counts(sales), "value-counts"), F.col("n_records")
+    totals = materialize(profiling.pair_month_totals(sales), "pair-months")
+    monthly = profiling.monthly_sales_raw(totals)
+    pairs = materialize(profiling.selling_months(monthly), "pairs")
     tables = {
         "sales_preview": lambda: profiling.preview(sales, [*SALES_NUMBERS, SALE_DATE]),
         "requests_preview": lambda: profiling.preview(requests, REQUEST_COLUMNS),
         "monthly_preview": lambda: profiling.preview(monthly, PAIR_MONTH),
         "null_profile": lambda: profiling.null_profiles({"sales": sales, "requests": requests}),
         "numeric_ranges": lambda: profiling.numeric_ranges(records.select("as_written.*"), SALES_NUMBERS),
-        "date_coverage": lambda: profiling.date_coverage(sales),
-        "shares": lambda: profiling.return_and_zero_shares(sales),
-        "pair_coverage": lambda: profiling.pair_coverage(monthly, requests),
-        "price_histogram": lambda: profiling.price_histogram(sales),
-        "winsorized_price_histogram": lambda: winsorized_histogram(sales, DAILY_PRICE),
-        "daily_units_histogram": lambda: profiling.daily_units_histogram(sales),
-        "demand_histograms": lambda: profiling.demand_histograms(monthly),
-        "monthly_activity": lambda: profiling.monthly_activity(sales),
+        "date_coverage": lambda: profiling.date_coverage(counts.where("is_date"), n_records),
+        "shares": lambda: profiling.return_and_zero_shares(totals),
+        "pair_coverage": lambda: profiling.pair_coverage(pairs, requests),
+        "price_histogram": lambda: profiling.price_histogram(counts, n_records),
+        "winsorized_price_histogram": lambda: winsorized_histogram(sales, DAILY_PRICE, level=0.99),
+        "daily_units_histogram": lambda: profiling.daily_units_histogram(counts, n_records),
+        "demand_histograms": lambda: profiling.demand_histograms(monthly, pairs),
+        "monthly_activity": lambda: profiling.monthly_activity(totals),
         "monthly_percentiles": lambda: profiling.monthly_percentiles(monthly),
         "seasonality": lambda: profiling.seasonality_matrix(monthly),
-        "intermittency_percentiles": lambda: profiling.intermittency_percentiles(monthly),
-        "recency_snapshot": lambda: profiling.recency_snapshot(monthly, last_block(monthly)),
+        "intermittency_percentiles": lambda: profiling.intermittency_percentiles(pairs),
+        "recency_snapshot": lambda: profiling.recency_snapshot(pairs, last_block(pairs)),
         "observed_lag_pairs": lambda: profiling.observed_lag_pairs(monthly),
     }
     report = _write_report(spark, report_dir, tables)
-    return report | _write_report(spark, report_dir, {"headline": partial(_headline, report, sales)})
+    return report | _write_report(spark, report_dir, {"headline": partial(_headline, report)})
 
 
-def _headline(report: Report, sales: DataFrame) -> DataFrame:
+def _headline(report: Report) -> DataFrame:
     """Rows ``(metric, value)`` picked from the report's stored tables."""
 
     def pick(table: DataFrame, **columns: str) -> DataFrame:
@@ -83,12 +84,11 @@ def _headline(report: Report, sales: DataFrame) -> DataFrame:
     def size_of(name: str) -> DataFrame:
         return report["null_profile"].where(F.col("table_name") == name).agg(F.max("n_rows").alias("n_rows"))
 
-    prices = quantiles(sales, DAILY_PRICE, [0.99])
     parts = [
         pick(size_of("sales"), sales_rows="n_rows"),
         pick(size_of("requests"), request_rows="n_rows"),
         pick(report["date_coverage"], first_month="first_month", last_month="last_month", month_count="n_months"),
-        constant_table(sales.sparkSession, [("price_p99", prices and prices.values[0])], "metric string, value double"),
+        pick(report["winsorized_price_histogram"].agg(F.max("cap").alias("cap")), price_p99="cap"),
         pick(report["shares"], return_share="return_share", pair_months="n_pair_months", zero_share="zero_share"),
         pick(report["pair_coverage"], history_pairs="history_pairs", request_pairs="request_pairs"),
     ]
