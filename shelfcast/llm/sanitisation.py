personal_data_spans: rule out common words before pairing them with entities

Symptom: Sanitising shuffled 0.82 times its input, although few documents hold an identifier.
Evidence: On 0.51 GB it wrote and read 418 MB of shuffle. Every pairing of an entity with a word was aggregated twice and passed through two salted joins, however common the word was.
Fix: Look up each document's words in the corpus frequencies once, drop those too common to disclose anything, and count and trace back only the rest. Results are unchanged, also in the pipeline's pii stage.
Effect: at 0.6 GB of input CPU 462 -> 408 s, shuffle 0.26 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.04 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 342 -> 325 MB; at 6 GB of input CPU 2065 -> 2080 s, shuffle 3.24 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 30.55 -> 30.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 412 -> 254 MB; with hot keys, at 0.6 GB of input CPU 323 -> 301 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 239 MB.

@@ -150,47 +150,70 @@ def _find_contexts(policy: Policy, ladder: _Ladder, batches: Iterator[pa.RecordB
     return in_batches(contexts, _CONTEXTS, lambda context: context[-1].nbytes)
 
 
-def _meetings(suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
-    """Per document and ``entity``, kept as a hash: the ``terms`` it meets there, and its documents, ``n_entity``."""
-
-    @F.arrow_udf("array<bigint>")
-    def all_terms(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(ladder.terms(Words([text]))) for text in as_strings(texts)], pa.list_(pa.int64()))
-
+def _contexts(suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
+    """Per document and ``entity``, kept as a hash: the ``terms`` around it, its documents, ``n_entity``, and whether it
+    ``recurs`` in different texts.
+    """
     texts = suspects.select("doc_key", F.xxhash64("row.text").alias("text_hash"), "row.text")
     found = texts.mapInArrow(partial(_find_contexts, policy, ladder), from_arrow_schema(_CONTEXTS))
     contexts = materialize(found.withColumn("entity", F.xxhash64("entity")), "contexts")
     entities = contexts.groupBy("entity").agg(
         F.count("*").alias("n_entity"), (F.min("text_hash") != F.max("text_hash")).alias("recurs")
     )
-    counted = join_salted(contexts, entities.where(F.col("n_entity") >= policy.min_texts), ["entity"], "doc_key")
-    counted = materialize(counted, "counted-contexts")
+    most_texts = F.when(F.col("recurs"), F.col("n_entity")).otherwise(1)
+    counted = join_salted(contexts, entities.where(most_texts >= policy.min_texts), ["entity"], "doc_key")
+    return materialize(counted, "counted-contexts")
+
+
+def _meetings(suspects: DataFrame, contexts: DataFrame, ladder: _Ladder) -> DataFrame:
+    """Per document, each ``term`` that meets an entity there.
+
+    The entities that recur all meet the same terms, which are listed once, with the largest ``n_entity`` among them.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def all_terms(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(ladder.terms(Words([text]))) for text in as_strings(texts)], pa.list_(pa.int64()))
+
+    held = contexts.where("recurs").groupBy("doc_key", "recurs").agg(F.max("n_entity").alias("n_entity"))
+    holders = suspects.select("doc_key", "row.text").join(materialize(held, "recurring-entities"), "doc_key")
+    anywhere = materialize(holders.withColumn("terms", all_terms("text")).drop("text"), "document-terms")
+    nearby = contexts.where(~F.col("recurs")).select(anywhere.columns)
+    return nearby.union(anywhere).withColumn("term", F.explode("terms")).drop("terms")
 
-    held = counted.where("recurs").groupBy("doc_key").agg(F.collect_set(F.struct("entity", "n_entity")).alias("held"))
-    holders = texts.join(materialize(held, "recurring-entities"), "doc_key")
-    whole = materialize(holders.withColumn("terms", all_terms("text")).drop("text"), "document-terms")
-    anywhere = whole.select("doc_key", "text_hash", "terms", F.inline("held"))
-    return counted.where(~F.col("recurs")).drop("recurs").unionByName(anywhere)
+
+def _discloses(policy: Policy, n_docs: int, n_both: str) -> Column:
+    """Whether a term of ``n_term`` documents reveals an entity of ``n_entity``, if they meet in ``n_both``."""
+    information = F.log(F.lit(n_docs) / F.col("n_entity"))
+    mutual_information = information + F.log(F.col(n_both) / F.col("n_term"))
+    return (mutual_information >= policy.max_disclosure * information) & (mutual_information > 0)
 
 
 def _revealing_terms(docs: DataFrame, suspects: DataFrame, policy: Policy, ladder: _Ladder) -> DataFrame:
-    """Per ``doc_key``, the ``terms`` that disclose too much of an entity that the document holds."""
-    meetings = _meetings(suspects, policy, ladder)
-    distinct = meetings.groupBy("entity", "n_entity", "text_hash", "terms").count()
-    together = distinct.withColumn("term", F.explode("terms")).groupBy("entity", "n_entity", "term").agg(
-        F.sum("count").alias("n_both"), F.count("*").alias("n_texts")
-    )
+    """Per ``doc_key``, the ``terms`` that disclose too much of an entity that the document holds.
+
+    Most terms are too common for that, even if they met the entity in all its documents, and the more so for a rarer
+    entity. They are ruled out first. That settles an entity of a single text, whose copies all have the same terms;
+    for one that recurs, the remaining terms are counted and traced back to their documents.
+    """
+    contexts = _contexts(suspects, policy, ladder)
     counted = docs.select("text").mapInArrow(partial(_count_terms, ladder), "term bigint, n_docs bigint")
     frequencies = counted.groupBy("term").agg(F.sum("n_docs").alias("n_term"))
-    evidence = join_salted(together.where(F.col("n_texts") >= policy.min_texts), frequencies, ["term"], "entity")
-
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    revealing = evidence.where((mutual_information > 0) & (mutual_information >= policy.max_disclosure * information))
-    revealing = materialize(revealing.select("entity", "term"), "revealing-terms")
-    met = meetings.select("doc_key", "entity", F.explode("terms").alias("term"))
-    present = join_salted(met, revealing, ["entity", "term"], "doc_key")
-    return present.groupBy("doc_key").agg(F.collect_set("term").alias("terms"))
+    discloses = partial(_discloses, policy, docs.count())
+    met = join_salted(_meetings(suspects, contexts, ladder), frequencies, ["term"], "doc_key")
+    rare = met.where(discloses(n_both="n_entity")).drop("n_entity")
+
+    entities = contexts.where("recurs").drop("terms").distinct()
+    candidates = materialize(rare.join(entities, ["doc_key", "recurs"], "left"), "candidate-terms")
+    settled, undecided = candidates.where(~F.col("recurs")), candidates.where("recurs")
+    together = undecided.groupBy("entity", "n_entity", "term", "n_term").agg(
+        F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts")
+    )
+    if policy.min_texts > 1:
+        together = together.where(F.col("n_texts") >= policy.min_texts)
+    revealing = materialize(together.where(discloses(n_both="n_both")).select("entity", "term"), "revealing-terms")
+    present = join_salted(undecided, revealing.hint("merge"), ["entity", "term"], "doc_key")
+    return present.unionByName(settled).groupBy("doc_key").agg(F.collect_set("term").alias("terms"))
 
 
 def _generalised(

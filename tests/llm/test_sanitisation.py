@@ -13,6 +13,7 @@ import pytest
 from shelfcast.llm.identifiers import MAY_HOLD_IDENTIFIER, find_identifiers
 from shelfcast.llm.queries import personal_data_spans
 from shelfcast.llm.sanitisation import Policy, sanitise
+from shelfcast.operators.skew import join_salted
 from tests.llm.corpora import AWKWARD_ROWS, bag, make_docs, prose
 
 
@@ -150,6 +151,42 @@ def test_copies_of_one_text_are_a_single_witness(spark):
     assert {row.text for row in sanitised.where("doc_id < 20").collect()} == {"rare words beside [IP]"}
 
 
+def test_common_words_are_not_traced_back_to_their_documents(spark, monkeypatch):
+    joined = {}
+
+    def counting(rows, lookup, on, spread_by):
+        joined[tuple(on)] = rows.count()
+        return join_salted(rows, lookup, on, spread_by)
+
+    monkeypatch.setattr("shelfcast.llm.sanitisation.join_salted", counting)
+    body = f"{prose(1, 200)} mail example org"
+    letters = [f"Quixby {body} mail@example.org{'!' * number}" for number in range(3)]
+
+    found = sanitise(make_docs(spark, enumerate(letters + [body] * 40)))
+
+    assert [row.text.split()[0] for row in found.where("doc_id < 3").collect()] == ["[REDACTED]"] * 3
+    # Only the name and its stem, in each letter.
+    assert joined["entity", "term"] == 2 * len(letters)
+
+
+@pytest.mark.parametrize("min_texts", [1, 3])
+def test_repeated_rows_and_null_ids_and_texts_count_as_in_brute_force(spark, min_texts):
+    body = "we met and talked " * 3
+    letter = f"Quixby Zorbitol {body}10.0.0.1"
+    rows = [(1, letter), (1, letter), (1, f"{letter} Vexley"), (None, f"Quixby {body}10.0.0.1 Yarwood 10.0.0.2")]
+    rows += [(2, f"Quixby Ostrander {body}10.0.0.1 10.0.0.3"), (3, f"Ostrander Vexley {body}10.0.0.3")]
+    rows += [(None, None), (4, ""), (5, "Vexley"), *((number, body) for number in range(6, 60))]
+    policy = Policy(min_texts=min_texts)
+    expected = plain_term_spans([text or "" for _, text in rows], policy)
+
+    found = sanitise(make_docs(spark, rows), policy).collect()
+
+    assert any(expected)
+    assert bag((row.doc_id, listed(span for span in row.spans if span.kind == "term")) for row in found) == bag(
+        (doc_id, listed(spans)) for (doc_id, _), spans in zip(rows, expected)
+    )
+
+
 def test_awkward_rows_keep_their_other_columns(spark):
     rows = [(None, "😀 a@b.co", None), (None, "😀 a@b.co", None), (30, "call +4222222222222 now", "en")]
     expected = [(None, "😀 [EMAIL]", None), (None, "😀 [EMAIL]", None), (30, "cal* [PHONE] [REDACTED]", "en")]
